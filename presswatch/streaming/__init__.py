@@ -1,0 +1,8 @@
+"""Streaming.
+
+The analysis works on finite inputs: a fixed grid of searches, a stored
+crawl, raw shard files, stored model replies and returned human codes. None
+of them arrives as a stream, and no step depends on event time, watermarks
+or state across batches, so there is no streaming job. New shards or replies
+are handled by rerunning the batch jobs, which resume from saved stages.
+"""

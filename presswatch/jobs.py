@@ -36,7 +36,12 @@ from presswatch.plans import gold as gold_plan
 from presswatch.plans import harvest as harvest_plan
 from presswatch.plans import label as label_plan
 from presswatch.plans import segment as segment_plan
+from presswatch.plans.clean import CLEAN_ARTICLES_CTE, CLEAN_ARTICLES_SQL, parsed_fields_cte
 from presswatch.plans.end_to_end import attack_reports
+from presswatch.plans.evaluate import CELLS_CTE, METRICS_SELECT
+from presswatch.plans.gold import GOLD_SET_CTE
+from presswatch.plans.label import LABEL_ARTICLES_CTE
+from presswatch.plans.segment import SEGMENT_PARAGRAPHS_CTE
 from presswatch.plans.stages import StageStore
 from presswatch.session import input_fingerprint, run_dir, work_dir
 from presswatch.sources import crawl as crawl_src
@@ -597,3 +602,141 @@ def extract_page_metadata(spark: SparkSession, folder: str) -> DataFrame:
 def extract_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Elements of the default classes on every stored page."""
     return extraction.extract_by_class(_crawl(spark, folder), keys=["page_id"])
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB SQL over the input tables (as views under their table names) stating
+# what some jobs return; the tests compare the jobs with it.
+
+_RAW_PARSED = f"WITH {parsed_fields_cte('raw_articles', 'raw_parsed')} "
+_CHAIN = f"WITH {CLEAN_ARTICLES_CTE}, {SEGMENT_PARAGRAPHS_CTE}"
+_LABELLED = f"{_CHAIN}, {LABEL_ARTICLES_CTE}"
+_GOLDEN = f"{_LABELLED}, {GOLD_SET_CTE}"
+_NOISE_FREE = "line <> '' AND NOT contains(line, 'Galerie') AND NOT contains(line, '****')"
+_SENTENCE = "(contains(line, '.') OR contains(line, ':') OR contains(line, '!'))"
+_PAIRS = "pairs AS (SELECT c.conflict AS pred, g.conflict AS truth FROM classified c JOIN gold g ON c.id_paragraph = g.id_paragraph)"
+
+
+def _cue(expr: str) -> str:
+    return "(" + " OR ".join(f"contains({expr}, '{c}')" for c in K.CUE_STEMS) + ")"
+
+
+def _sample_order(salt: str) -> str:
+    return f"md5(concat_ws(':', '{salt}', CAST(id_paragraph AS VARCHAR))), id_paragraph"
+
+
+_CUE_DRAW = (f"cue_draw AS (SELECT id_paragraph, article FROM topic WHERE {_cue('article')} "
+             f"ORDER BY {_sample_order(f'{K.SAMPLE_SEED}:cue')} LIMIT {K.N_CUE})")
+_REST_DRAW = (f"rest_draw AS (SELECT id_paragraph, article FROM topic "
+              f"WHERE id_paragraph NOT IN (SELECT id_paragraph FROM cue_draw) "
+              f"ORDER BY {_sample_order(f'{K.SAMPLE_SEED}:rest')} LIMIT {K.N_REST})")
+_ENRICHED = (f"{_CUE_DRAW}, {_REST_DRAW}, enriched AS (SELECT *, 'cue' AS stratum FROM cue_draw "
+             f"UNION ALL SELECT *, 'rest' AS stratum FROM rest_draw)")
+_CLASS_LIST = "[" + ", ".join(f"'{c}'" for c in K.HANDCODE_CLASSES) + "]"
+_RESPLIT = (
+    "resplit AS (SELECT * EXCLUDE (rn) FROM (SELECT article_id, pos, text, conflict_improved, "
+    "row_number() OVER (PARTITION BY text ORDER BY article_id, pos, conflict_improved) AS rn FROM ("
+    "SELECT article_id, pos, line, length(line) AS length_par, "
+    "trim(regexp_replace(line, '[\\s\\p{Z}\\x{0B}\\x{85}]+', ' ', 'g')) AS text, conflict_improved FROM ("
+    "SELECT article_id, conflict_improved, unnest(range(len(parts))) AS pos, unnest(parts) AS line FROM ("
+    "SELECT article_id, conflict_improved, coalesce(string_split(article, chr(10)), [NULL]) AS parts FROM final))"
+    f" WHERE {_NOISE_FREE} AND {_SENTENCE}) WHERE length_par > 50) WHERE rn = 1),"
+    " resplit_gold AS (SELECT r.*, CASE WHEN h.conflict_handcode IS NULL THEN NULL "
+    "WHEN h.conflict_handcode IN ('', 'Keine') THEN 0 ELSE 1 END AS conflict_correct "
+    "FROM resplit r LEFT JOIN handcodes h ON r.text = h.texts)"
+)
+
+ORACLE_SQL = {
+    "clean_articles": CLEAN_ARTICLES_SQL,
+    "union_shards": "SELECT shard, shard_row, article, title, commentno, time, links FROM raw_articles",
+    "dedup_articles": f"WITH {CLEAN_ARTICLES_CTE} SELECT shard, shard_row, article, title, commentno, time, links FROM dedup",
+    "number_articles": f"WITH {CLEAN_ARTICLES_CTE} SELECT shard, shard_row, CAST(article_id AS VARCHAR) AS id, article_id FROM numbered",
+    "normalize_month": _RAW_PARSED + "SELECT shard, shard_row, time_norm FROM raw_parsed",
+    "parse_timestamp": _RAW_PARSED + "SELECT shard, shard_row, date FROM raw_parsed",
+    "parse_comment_count": _RAW_PARSED + "SELECT shard, shard_row, comments FROM raw_parsed",
+    "strip_image_placeholder": _RAW_PARSED + "SELECT shard, shard_row, no_placeholder AS article FROM raw_parsed",
+    "strip_photo_credits": _RAW_PARSED + "SELECT shard, shard_row, clean_article AS article FROM raw_parsed",
+    "project_articles": f"WITH {CLEAN_ARTICLES_CTE} SELECT id, article AS texts FROM articles",
+    "checkpoint_stage": f"WITH {CLEAN_ARTICLES_CTE} SELECT id, article_id, article FROM articles",
+    "segment_paragraphs": f"{_CHAIN} SELECT * FROM topic",
+    "split_paragraphs": f"{_CHAIN} SELECT article_id, pos, line FROM lines",
+    "paragraph_length": f"{_CHAIN} SELECT article_id, pos, length(line) AS length_par FROM lines",
+    "drop_noise_lines": f"{_CHAIN} SELECT article_id, pos, line FROM lines WHERE {_NOISE_FREE}",
+    "drop_headlines": f"{_CHAIN} SELECT article_id, pos, line FROM lines WHERE {_NOISE_FREE} AND {_SENTENCE}",
+    "min_length_filter": f"{_CHAIN} SELECT article_id, pos, line, length_par FROM kept",
+    "squish_whitespace": f"{_CHAIN} SELECT article_id, pos, line, text FROM kept",
+    "dedup_paragraphs": f"{_CHAIN} SELECT article_id, pos, line, text FROM uniq",
+    "number_paragraphs": f"{_CHAIN} SELECT article_id, pos, id_paragraph FROM paragraphs",
+    "lowercase_text": f"{_CHAIN} SELECT id_paragraph, lower(article) AS article_small FROM paragraphs",
+    "keyword_filter": f"{_CHAIN} SELECT id_paragraph, article AS text, article_small FROM topic",
+    "cue_filter": f"{_CHAIN} SELECT id_paragraph, article FROM topic WHERE {_cue('article')}",
+    "sample_n": (f"{_CHAIN} SELECT id_paragraph, article FROM topic "
+                 f"ORDER BY {_sample_order(str(K.SAMPLE_SEED))} LIMIT {K.N_REST}"),
+    "enriched_sample": f"{_CHAIN}, {_ENRICHED} SELECT id_paragraph, article, stratum FROM enriched",
+    "exclude_sampled": (f"{_CHAIN}, {_CUE_DRAW} SELECT id_paragraph, article FROM topic "
+                        f"WHERE id_paragraph NOT IN (SELECT id_paragraph FROM cue_draw)"),
+    "gold_task_table": f"{_CHAIN}, {_ENRICHED} SELECT id_paragraph, article AS texts, {_CLASS_LIST} AS classes FROM enriched",
+    "attach_model_replies": f"{_LABELLED} SELECT id_paragraph, reply_id, response_gpt FROM attached",
+    "rollup_article_flag": f"{_LABELLED} SELECT id, conflict FROM flags",
+    "join_flags_to_articles": f"{_LABELLED} SELECT id, article_id, conflict FROM flagged",
+    "review_queue": f"{_LABELLED} SELECT id, article_id, article, date FROM queue",
+    "join_review_by_text": f"{_LABELLED} SELECT review_id, id, article_id, conflict_improved FROM reviewed",
+    "join_review_by_id": f"{_LABELLED} SELECT id, article_id, conflict, conflict_improved FROM joined",
+    "apply_corrections": f"{_LABELLED} SELECT id, article_id, conflict, conflict_improved FROM final",
+    "label_articles": f"{_LABELLED} SELECT * FROM final",
+    "attack_reports_end_to_end": f"{_LABELLED} SELECT * FROM final",
+    "label_counts": f"{_LABELLED} SELECT conflict, count(*) AS n FROM final GROUP BY conflict",
+    "join_annotations_by_text": (
+        f"{_CHAIN} SELECT h.task_id, h.texts, h.conflict_handcode, t.id_paragraph, t.article_id "
+        f"FROM handcodes h LEFT JOIN topic t ON h.texts = t.article"),
+    "join_gold_by_id": f"{_GOLDEN} SELECT id_paragraph, conflict_correct FROM gold_set",
+    "build_gold_set": f"{_GOLDEN} SELECT id_paragraph, article, conflict_handcode, conflict_correct FROM gold_set",
+    "complete_pairs": (
+        f"{_GOLDEN} SELECT c.id_paragraph, c.conflict, g.conflict AS conflict_correct "
+        f"FROM classified c JOIN gold g ON c.id_paragraph = g.id_paragraph "
+        f"WHERE c.conflict IS NOT NULL AND g.conflict IS NOT NULL"),
+    "confusion_matrix": (
+        f"{_GOLDEN}, {_PAIRS}, {CELLS_CTE} SELECT * FROM (VALUES (1, 1), (1, 0), (0, 1), (0, 0)) AS g(prediction, truth), "
+        "LATERAL (SELECT CASE WHEN g.prediction = 1 AND g.truth = 1 THEN tp WHEN g.prediction = 1 THEN fp "
+        "WHEN g.truth = 1 THEN fn ELSE tn END AS n FROM cells)"),
+    "classification_metrics": f"{_GOLDEN}, {_PAIRS}, {CELLS_CTE} {METRICS_SELECT}",
+    "reevaluate_articles": (
+        f"{_GOLDEN}, {_RESPLIT}, pairs AS (SELECT conflict_improved AS pred, conflict_correct AS truth FROM resplit_gold), "
+        f"{CELLS_CTE} {METRICS_SELECT}"),
+    "join_gold_by_text": f"{_GOLDEN}, {_RESPLIT} SELECT article_id, pos, text, conflict_correct FROM resplit_gold",
+    "binarize_review": "SELECT review_id, CAST(conflict = 'yes' AS INTEGER) AS conflict_improved FROM reviews",
+    "binarize_handcode": (
+        "SELECT task_id, conflict_handcode, CASE WHEN conflict_handcode IS NULL THEN NULL "
+        "WHEN conflict_handcode IN ('', 'Keine') THEN 0 ELSE 1 END AS conflict FROM handcodes"),
+    "annotation_exchange": (
+        f"SELECT task_id, texts, conflict_handcode, CASE WHEN conflict_handcode IS NULL OR conflict_handcode = '' "
+        f"THEN 'blank' WHEN list_contains({_CLASS_LIST}, conflict_handcode) THEN 'coded' ELSE 'invalid' END AS status "
+        f"FROM handcodes"),
+    "review_answer_check": (
+        "SELECT review_id, texts, conflict, CASE WHEN conflict IS NULL OR conflict = '' THEN 'blank' "
+        "WHEN conflict = 'yes' THEN 'coded' ELSE 'invalid' END AS status FROM reviews"),
+    "extract_response_text": (
+        "SELECT reply_id, CASE WHEN json_valid(response) THEN CASE WHEN json_type(response, "
+        "'$.choices[0].message.content') = 'VARCHAR' THEN json_extract_string(response, "
+        "'$.choices[0].message.content') END END AS content FROM model_replies"),
+    "latest_fetch_per_url": (
+        "SELECT url, page_id, fetched_at, http_status, html, fetches FROM (SELECT *, "
+        "row_number() OVER (PARTITION BY url ORDER BY html IS NOT NULL DESC, fetched_at DESC, page_id DESC) AS rn, "
+        "count(*) OVER (PARTITION BY url) AS fetches FROM crawl_pages) WHERE rn = 1"),
+    "search_url_grid": (
+        f"SELECT spec_id, page, '{K.SEARCH_BASE_URL}' || '?query=' || query || "
+        "coalesce('&n=' || section, '') || '&fd=' || strftime(from_date, '%Y-%m-%d') || '&td=' || "
+        "strftime(to_date, '%Y-%m-%d') || '&s=date&p=' || CAST(page AS VARCHAR) AS url "
+        "FROM (SELECT *, unnest(range(1, n_pages + 1)) AS page FROM search_specs WHERE n_pages >= 1)"),
+}
+ORACLE_SQL["parse_verdict"] = (
+    "SELECT reply_id, CAST(regexp_matches(content, '[23]\\)\\s?[yY]es|[jJ]a') AS INTEGER) AS conflict FROM ("
+    + ORACLE_SQL["extract_response_text"] + ")"
+)
+ORACLE_SQL["page_lookup"] = (
+    "WITH grid AS (" + ORACLE_SQL["search_url_grid"] + "), ok AS (SELECT url, page_id, html FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn "
+    "FROM crawl_pages WHERE html IS NOT NULL) WHERE rn = 1) "
+    "SELECT g.spec_id, g.page, g.url, ok.page_id, ok.html FROM grid g LEFT JOIN ok ON g.url = ok.url"
+)

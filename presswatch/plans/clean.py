@@ -62,3 +62,56 @@ def article_texts(articles: DataFrame) -> DataFrame:
     return project_articles(articles, keep=["id", "article"], rename={"article": "texts"}).select(
         F.col("id"), F.col("texts")
     )
+
+
+def _month_case(expr: str) -> str:
+    from presswatch.constants import MONTHS
+
+    whens = " ".join(f"WHEN '{name}' THEN {num}" for name, num in MONTHS.items())
+    return f"(CASE lower({expr}) {whens} ELSE try_cast({expr} AS INTEGER) END)"
+
+
+_TS = r"'^[\s.,]*(\d{1,2})[\s.,]+(\pL+|\d{1,2})[\s.,]+(\d{4})[\s.,]+(\d{1,2}):(\d{1,2})[\s.,]*$'"
+
+
+def parsed_fields_cte(source: str, name: str) -> str:
+    """DuckDB CTE ``name`` over ``source`` adding ``time_norm``, ``date``,
+    ``comments`` and the cleaned body ``clean_article``."""
+    return rf"""
+{name}_typed AS (
+  SELECT *, regexp_replace(time, 'Jänner', 'Januar') AS time_norm,
+    regexp_extract(commentno, '-?\d[\d,]*(?:\.\d+)?', 0) AS num_text
+  FROM {source}),
+{name}_parts AS (
+  SELECT *, regexp_matches(time_norm, {_TS}) AS ts_ok,
+    regexp_extract(time_norm, {_TS}, ['d', 'm', 'y', 'h', 'mi']) AS tp,
+    CASE WHEN num_text = '' THEN NULL ELSE try_cast(replace(num_text, ',', '') AS DOUBLE) END AS num
+  FROM {name}_typed),
+{name} AS (
+  SELECT * EXCLUDE (ts_ok, tp, num, num_text),
+    regexp_replace(article, 'BILD NICHT MEHR VERFÜGBAR[^\n]', '', 'g') AS no_placeholder,
+    regexp_replace(regexp_replace(article, 'BILD NICHT MEHR VERFÜGBAR[^\n]', '', 'g'),
+                   '(?:w*-)?(?:Foto|FOTO): [^\n]*\n', '', 'g') AS clean_article,
+    CASE WHEN ts_ok THEN try_strptime(printf('%04d-%02d-%02d %02d:%02d',
+      try_cast(tp.y AS INTEGER), {_month_case('tp.m')}, try_cast(tp.d AS INTEGER),
+      try_cast(tp.h AS INTEGER), try_cast(tp.mi AS INTEGER)), '%Y-%m-%d %H:%M') END AS date,
+    CASE WHEN num > -2147483649 AND num < 2147483648 THEN CAST(trunc(num) AS INTEGER) END AS comments
+  FROM {name}_parts)"""
+
+
+# DuckDB SQL of the cleaning job, as common table expressions over
+# raw_articles; it ends in `dedup`, `numbered` and `articles`.
+CLEAN_ARTICLES_CTE = rf"""
+dedup AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY article ORDER BY shard, shard_row, title, commentno, time, links) AS rn
+    FROM raw_articles) WHERE rn = 1),
+numbered AS (SELECT *, row_number() OVER (ORDER BY shard, shard_row) AS article_id FROM dedup),
+{parsed_fields_cte('numbered', 'numbered_parsed')},
+articles AS (
+  SELECT CAST(article_id AS VARCHAR) AS id, clean_article AS article, title, links, date, article_id, comments
+  FROM numbered_parsed)
+"""
+
+# Reference result of the cleaning job.
+CLEAN_ARTICLES_SQL = f"WITH {CLEAN_ARTICLES_CTE} SELECT id, article, title, links, date, article_id, comments FROM articles"

@@ -41,3 +41,40 @@ def reevaluate_articles(final: DataFrame, handcodes: DataFrame, pred: str = "con
     """Metrics of ``pred`` against gold labels joined by paragraph text."""
     pairs = join_gold_by_text(resplit_paragraphs(final, pred), handcodes)
     return classification_metrics(pairs, pred=pred, truth="conflict_correct")
+
+
+# DuckDB SQL of the confusion cells over a table `pairs(pred, truth)`.
+CELLS_CTE = r"""
+cells AS (
+  SELECT count(*) FILTER (WHERE pred = 1 AND truth = 1) AS tp,
+         count(*) FILTER (WHERE pred = 1 AND truth <> 1) AS fp,
+         count(*) FILTER (WHERE pred <> 1 AND truth = 1) AS fn,
+         count(*) FILTER (WHERE pred <> 1 AND truth <> 1) AS tn
+  FROM pairs WHERE pred IS NOT NULL AND truth IS NOT NULL)
+"""
+
+
+def _ratio(a: str, b: str) -> str:
+    return f"CASE WHEN ({b}) = 0 THEN NULL ELSE CAST({a} AS DOUBLE) / ({b}) END"
+
+
+_N = "(tp + fp + fn + tn)"
+_PE = f"(CAST((tp + fp) * (tp + fn) + (fn + tn) * (fp + tn) AS DOUBLE) / ({_N} * {_N}))"
+
+# DuckDB SELECT of the classification metrics from `cells`.
+METRICS_SELECT = f"""
+SELECT tp, fp, fn, tn,
+  {_ratio('tp + tn', _N)} AS accuracy,
+  CASE WHEN {_N} = 0 OR {_PE} = 1 THEN NULL ELSE ({_ratio('tp + tn', _N)} - {_PE}) / (1 - {_PE}) END AS kappa,
+  {_ratio('greatest(tp + fn, fp + tn)', _N)} AS nir,
+  {_ratio('tp', 'tp + fn')} AS sensitivity,
+  {_ratio('tn', 'tn + fp')} AS specificity,
+  {_ratio('tp', 'tp + fp')} AS precision,
+  {_ratio('tn', 'tn + fn')} AS npv,
+  CASE WHEN tp = 0 THEN NULL ELSE 2.0 * tp / (2.0 * tp + fp + fn) END AS f1,
+  {_ratio('tp + fn', _N)} AS prevalence,
+  {_ratio('tp', _N)} AS detection_rate,
+  {_ratio('tp + fp', _N)} AS detection_prevalence,
+  ({_ratio('tp', 'tp + fn')} + {_ratio('tn', 'tn + fp')}) / 2 AS balanced_accuracy
+FROM cells
+"""

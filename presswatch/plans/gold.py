@@ -48,3 +48,17 @@ def build_gold_set(topic: DataFrame, handcodes: DataFrame, store: StageStore | N
     save(store, "coding_tasks", coding_tasks(topic))
     gold = save(store, "gold", gold_table(topic, handcodes))
     return attach_gold(topic, gold).select("id_paragraph", "article", "conflict_handcode", "conflict_correct")
+
+
+# DuckDB SQL of the gold job over `topic` and handcodes; it ends in `gold`
+# (matched hand codes) and `gold_set` (topic paragraphs with labels).
+GOLD_SET_CTE = r"""
+gold AS (
+  SELECT t.id_paragraph, h.task_id, h.texts, h.conflict_handcode,
+    CASE WHEN h.conflict_handcode IS NULL THEN NULL WHEN h.conflict_handcode IN ('', 'Keine') THEN 0 ELSE 1 END
+      AS conflict
+  FROM handcodes h JOIN topic t ON h.texts = t.article),
+gold_set AS (
+  SELECT t.*, g.conflict_handcode, g.conflict AS conflict_correct
+  FROM topic t LEFT JOIN gold g ON t.id_paragraph = g.id_paragraph)
+"""

@@ -51,3 +51,41 @@ def label_articles(articles: DataFrame, topic: DataFrame, replies: DataFrame, re
     reviewed = join_review_by_text(reviews, queue)
     final = correct(join_review_by_id(flagged, reviewed), mode, start, end).select(*FINAL_COLUMNS)
     return save(store, "final_articles", final)
+
+
+# DuckDB SQL of the labelling job over `articles` and `topic`; it ends in
+# `classified` (verdicts), `flags`, `flagged`, `queue`, `reviewed`, `joined`
+# and `final`.
+LABEL_ARTICLES_CTE = r"""
+replies AS (
+  SELECT paragraph, reply_id, response FROM (
+    SELECT *, row_number() OVER (PARTITION BY paragraph ORDER BY requested_at DESC, reply_id DESC) AS rn
+    FROM model_replies) WHERE rn = 1),
+attached AS (
+  SELECT t.*, r.reply_id,
+    CASE WHEN json_valid(r.response) THEN
+      CASE WHEN json_type(r.response, '$.choices[0].message.content') = 'VARCHAR'
+           THEN json_extract_string(r.response, '$.choices[0].message.content') END END AS response_gpt
+  FROM topic t LEFT JOIN replies r ON t.article = r.paragraph),
+classified AS (SELECT *, CAST(regexp_matches(response_gpt, '[23]\)\s?[yY]es|[jJ]a') AS INTEGER) AS conflict FROM attached),
+flags AS (
+  SELECT id, CASE WHEN count(conflict) = count(*) THEN max(conflict) END AS conflict FROM classified GROUP BY id),
+flagged AS (SELECT a.*, f.conflict FROM articles a LEFT JOIN flags f ON a.id = f.id),
+queue AS (
+  SELECT * FROM flagged
+  WHERE date > TIMESTAMP '2015-01-01 00:00:00' AND date < TIMESTAMP '2022-01-01 00:00:00' AND conflict = 1),
+reviewed AS (
+  SELECT r.review_id, q.id, q.article_id, CAST(r.conflict = 'yes' AS INTEGER) AS conflict_improved
+  FROM reviews r LEFT JOIN queue q ON r.texts IS NOT DISTINCT FROM q.article),
+joined AS (
+  SELECT f.*, r.conflict_improved FROM flagged f
+  LEFT JOIN (SELECT id, conflict_improved FROM reviewed WHERE id IS NOT NULL) r ON f.id = r.id),
+final AS (
+  SELECT id, article_id, article, title, links, date, comments,
+    CASE WHEN (conflict <> conflict_improved AND date > TIMESTAMP '2015-01-01 00:00:00'
+               AND date < TIMESTAMP '2022-01-01 00:00:00') THEN conflict_improved
+         WHEN NOT (conflict <> conflict_improved AND date > TIMESTAMP '2015-01-01 00:00:00'
+               AND date < TIMESTAMP '2022-01-01 00:00:00') THEN conflict END AS conflict,
+    conflict_improved
+  FROM joined)
+"""

@@ -26,3 +26,32 @@ def segment_paragraphs(articles: DataFrame, stems: tuple[str, ...] = K.TOPIC_STE
     paragraphs = save(store, "paragraphs", paragraphs)
     topic = save(store, "topic_paragraphs", keyword_filter(paragraphs, col="article", stems=stems))
     return paragraphs, topic
+
+
+def _any_contains(expr: str, stems: tuple[str, ...]) -> str:
+    return "(" + " OR ".join(f"contains({expr}, '{s}')" for s in stems) + ")"
+
+
+# DuckDB SQL of the segmentation job over the table `articles`; it ends in
+# `lines`, `kept` (after noise, headline and length filters, squished),
+# `paragraphs` (deduplicated and numbered) and `topic`.
+SEGMENT_PARAGRAPHS_CTE = rf"""
+split AS (SELECT *, coalesce(string_split(article, chr(10)), [NULL]) AS parts FROM articles),
+lines AS (SELECT * EXCLUDE (parts), unnest(range(len(parts))) AS pos, unnest(parts) AS line FROM split),
+kept AS (
+  SELECT *, trim(regexp_replace(line, '[\s\p{{Z}}\x{{0B}}\x{{85}}]+', ' ', 'g')) AS text
+  FROM (SELECT *, length(line) AS length_par FROM lines
+        WHERE line <> '' AND NOT contains(line, 'Galerie') AND NOT contains(line, '****')
+          AND (contains(line, '.') OR contains(line, ':') OR contains(line, '!')))
+  WHERE length_par > 50),
+uniq AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY text ORDER BY article_id, pos) AS rn FROM kept) WHERE rn = 1),
+paragraphs AS (
+  SELECT row_number() OVER (ORDER BY article_id, pos) AS id_paragraph, id, article_id, pos, text AS article,
+         title, links, date, comments, length_par
+  FROM uniq),
+topic AS (
+  SELECT *, lower(article) AS article_small FROM paragraphs
+  WHERE {_any_contains('lower(article)', K.TOPIC_STEMS)})
+"""

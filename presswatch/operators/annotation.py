@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from presswatch import constants as K
 from presswatch.functions.labels import binarize_handcode
+from presswatch.operators.textjoin import text_join
 
 
 def task_table(sample: DataFrame, key: str = "id_paragraph", text_col: str = "article",
@@ -56,7 +57,7 @@ def join_annotations_by_text(handcodes: DataFrame, paragraphs: DataFrame,
     """Every hand code with the ids of the paragraphs whose text equals it;
     no match keeps NULL ids, several matches repeat the hand code."""
     p = paragraphs.select(F.col(text_col).alias("_p_text"), "id_paragraph", "article_id")
-    return handcodes.join(p, handcodes["texts"] == p["_p_text"], "left").drop("_p_text")
+    return text_join(handcodes, "texts", p, "_p_text", "left").drop("_p_text")
 
 
 def gold_labels(handcodes: DataFrame, paragraphs: DataFrame, text_col: str = "article") -> DataFrame:
@@ -78,4 +79,4 @@ def join_gold_by_text(paragraphs: DataFrame, handcodes: DataFrame, text_col: str
     h = handcodes.select(
         F.col("texts").alias("_h_text"), binarize_handcode("conflict_handcode").alias("conflict_correct")
     )
-    return paragraphs.join(h, paragraphs[text_col] == h["_h_text"], "left").drop("_h_text")
+    return text_join(paragraphs, text_col, h, "_h_text", "left").drop("_h_text")

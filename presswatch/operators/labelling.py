@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from presswatch import constants as K
 from presswatch.functions.labels import apply_corrections, binarize_review, extract_response_text, in_window
+from presswatch.operators.textjoin import text_join
 
 
 def latest_reply_per_text(replies: DataFrame, text_col: str = "paragraph") -> DataFrame:
     """One stored reply per request text: the latest ``requested_at``, ties
     by larger ``reply_id``. Retried requests therefore count once."""
     best = F.max(F.struct("requested_at", "reply_id", "response")).alias("best")
-    return replies.groupBy(text_col).agg(best).select(
+    hashed = replies.withColumn("_text_hash", F.xxhash64(text_col))
+    return hashed.groupBy("_text_hash", text_col).agg(best).select(
         F.col(text_col).alias("_reply_text"), "best.reply_id", "best.response"
     )
 
@@ -29,7 +31,7 @@ def attach_model_replies(topic: DataFrame, replies: DataFrame, text_col: str = "
     text of its stored reply (NULL when the paragraph has none)."""
     chosen = latest_reply_per_text(replies)
     return (
-        topic.join(chosen, topic[text_col] == chosen["_reply_text"], "left")
+        text_join(topic, text_col, chosen, "_reply_text", "left")
         .drop("_reply_text")
         .withColumn("response_gpt", extract_response_text("response"))
         .drop("response")
@@ -68,7 +70,7 @@ def join_review_by_text(reviews: DataFrame, queue: DataFrame) -> DataFrame:
     (NULL equals NULL); ``conflict_improved`` is the binarized answer."""
     q = queue.select(F.col("article").alias("_q_article"), "id", "article_id")
     return (
-        reviews.join(q, reviews["texts"].eqNullSafe(q["_q_article"]), "left")
+        text_join(reviews, "texts", q, "_q_article", "left", null_equal=True)
         .select("review_id", "id", "article_id", binarize_review("conflict").alias("conflict_improved"))
     )
 

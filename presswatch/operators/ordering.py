@@ -30,7 +30,12 @@ def keep_first(df: DataFrame, key: str | list[str], order: list[str]) -> DataFra
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in order + rest])
-    return df.groupBy(*keys).agg(F.min(packed).alias("_first")).select(
+    # The aggregate buffer holds strings, so Spark aggregates by sorting.
+    # Leading the grouping key with a 64-bit hash makes those sorts compare
+    # one long instead of long, similar texts; the text itself still decides
+    # equality.
+    hashed = df.withColumn("_key_hash", F.xxhash64(*keys))
+    return hashed.groupBy("_key_hash", *keys).agg(F.min(packed).alias("_first")).select(
         *[F.col(c) for c in keys], *[F.col(f"_first.{c}").alias(c) for c in order + rest]
     ).select(*df.columns)
 

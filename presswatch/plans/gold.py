@@ -16,6 +16,7 @@ from presswatch import constants as K
 from presswatch.functions.labels import binarize_handcode
 from presswatch.operators.annotation import task_table
 from presswatch.operators.sampling import enriched_sample
+from presswatch.operators.textjoin import text_join
 from presswatch.plans.stages import StageStore, save
 
 
@@ -29,7 +30,7 @@ def gold_table(topic: DataFrame, handcodes: DataFrame) -> DataFrame:
     """Matched hand codes: ``id_paragraph, texts, conflict_handcode, conflict``."""
     t = topic.select("id_paragraph", F.col("article").alias("_t_text"))
     return (
-        handcodes.join(t, handcodes["texts"] == t["_t_text"], "inner")
+        text_join(handcodes, "texts", t, "_t_text", "inner")
         .select("id_paragraph", "task_id", "texts", "conflict_handcode",
                 binarize_handcode("conflict_handcode").alias("conflict"))
     )

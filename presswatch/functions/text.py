@@ -74,7 +74,7 @@ def parse_timestamp(c: Column | str, months: dict[str, int] | None = None) -> Co
         return F.regexp_extract(text, _TIMESTAMP_RE, i)
 
     month_text = F.lower(part(2))
-    lookup = F.create_map(*[x for k, v in months.items() for x in (F.lit(k), F.lit(v))])
+    lookup = F.expr("map(" + ", ".join(f"'{k}', {v}" for k, v in months.items()) + ")")
     month = F.coalesce(F.try_element_at(lookup, month_text), month_text.try_cast("int"))
     ts = F.try_make_timestamp_ntz(
         part(3).try_cast("int"), month, part(1).try_cast("int"),

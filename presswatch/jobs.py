@@ -80,9 +80,16 @@ def _reviews(spark, folder):
     return _table(spark, folder, "reviews")
 
 
+# Session setting naming the stage scope: runs in one scope share and resume
+# saved stages; a new scope (an experiment, a rerun from scratch) starts clean
+# without deleting anything.
+STAGE_SCOPE_CONF = "presswatch.stage.scope"
+
+
 def _store(spark: SparkSession, job: str, folder: str, tables: list[str]) -> StageStore:
     paths = [f"{folder.rstrip('/')}/{t}.parquet" for t in tables]
-    return StageStore(f"{work_dir(spark)}/presswatch-stages/{job}/{input_fingerprint(spark, paths, job)}")
+    scope = spark.conf.get(STAGE_SCOPE_CONF, "shared")
+    return StageStore(f"{work_dir(spark)}/presswatch-stages/{scope}/{job}/{input_fingerprint(spark, paths, job)}")
 
 
 def _quarantine(df: DataFrame, spark: SparkSession, name: str) -> None:
@@ -495,16 +502,21 @@ def reevaluate_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts at every stage of the chain."""
+    """Row counts at every stage of the chain.
+
+    The chain runs once with its stages saved (and resumed when already
+    complete); the funnel then counts the saved tables, and the two line
+    stages are counted from the saved articles.
+    """
+    tables = ["raw_articles", "model_replies", "reviews"]
+    store = _store(spark, "stage_counts", folder, tables)
     raw = _raw(spark, folder)
-    articles = clean_plan.clean_articles(raw)
+    articles = clean_plan.clean_articles(raw, store)
+    paragraphs, topic = segment_plan.segment_paragraphs(articles, store=store)
+    final = label_plan.label_articles(articles, topic, _replies(spark, folder), _reviews(spark, folder), store=store)
+    queue = spark.read.parquet(store.saved("review_queue"))
     lines = seg.split_paragraphs(articles.select("article_id", "article"))
     kept = seg.min_length_filter(seg.drop_headlines(seg.drop_noise_lines(lines)))
-    paragraphs, topic = segment_plan.segment_paragraphs(articles)
-    final = label_plan.label_articles(articles, topic, _replies(spark, folder), _reviews(spark, folder))
-    queue = labelling.review_queue(
-        label_plan.flag_articles(articles, label_plan.paragraph_verdicts(topic, _replies(spark, folder)))
-    )
     return evaluation.stage_counts({
         "raw_rows": raw,
         "articles": articles,

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from presswatch.sources.stages import stage_checkpoint
+from presswatch.sources.stages import latest_complete, stage_checkpoint
 
 
 @dataclass(frozen=True)
@@ -24,6 +24,13 @@ class StageStore:
     def save(self, name: str, df: DataFrame) -> DataFrame:
         return stage_checkpoint(df, self.path(name), reuse=self.reuse)
 
+    def saved(self, name: str) -> str:
+        """Folder of the newest complete version of a saved stage."""
+        found = latest_complete(SparkSession.getActiveSession(), self.path(name))
+        if found is None:
+            raise FileNotFoundError(f"stage {name!r} has no complete save below {self.root}")
+        return found
+
 
 def save(store: StageStore | None, name: str, df: DataFrame) -> DataFrame:
     """Save through ``store`` when one is given, else keep ``df`` lazy."""

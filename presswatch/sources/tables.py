@@ -22,7 +22,14 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """One Parquet table ``{folder}/{name}.parquet`` cast to its schema."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """One Parquet table ``{folder}/{name}.parquet`` with its declared schema.
+
+    Passing the schema to the reader skips footer-based schema inference
+    (a Spark job per read); a file whose columns cannot be read as declared
+    fails the read instead of being silently reinterpreted.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = schema if schema is not None else TABLES.get(name)
-    return conform(df, schema) if schema is not None else df
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)

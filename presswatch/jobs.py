@@ -47,7 +47,7 @@ from presswatch.session import input_fingerprint, run_dir, work_dir
 from presswatch.sources import crawl as crawl_src
 from presswatch.sources import shards
 from presswatch.sources.stages import stage_checkpoint
-from presswatch.sources.tables import read_table
+from presswatch.sources.tables import read_table, validate_schema
 
 # ---------------------------------------------------------------- inputs
 
@@ -171,6 +171,7 @@ def clean_articles(spark: SparkSession, folder: str) -> DataFrame:
 def scan_raw_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows checked against the declared schema; rows without a unique
     position are quarantined."""
+    validate_schema(spark, folder, "raw_articles")
     rows, rejected = shards.scan_raw_shards(_raw(spark, folder))
     _quarantine(rejected, spark, "raw_shards")
     return rows

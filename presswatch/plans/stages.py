@@ -26,7 +26,7 @@ class StageStore:
 
     def saved(self, name: str) -> str:
         """Folder of the newest complete version of a saved stage."""
-        found = latest_complete(SparkSession.getActiveSession(), self.path(name))
+        found = latest_complete(SparkSession.getActiveSession(), self.path(name), None)
         if found is None:
             raise FileNotFoundError(f"stage {name!r} has no complete save below {self.root}")
         return found

@@ -1,7 +1,8 @@
 """Saved stages: write a costly stage once and resume from it later.
 
-A stage folder holds versions ``v<time>-<id>``; a version counts only when its
-``_SUCCESS`` marker exists, so a save cut short by a lost executor or a killed
+A stage folder holds versions ``v<time>-<id>-<schema tag>``; a version counts
+only when its ``_SUCCESS`` marker exists and its tag matches the plan's
+schema, so a save cut short by a lost executor or a killed
 job is ignored and redone. Nothing is ever deleted: recomputing writes a new
 version and readers take the newest complete one. Paths may live on any
 Hadoop file system (HDFS, object stores, local disk in tests).
@@ -26,8 +27,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def complete_versions(spark: SparkSession, path: str) -> list[str]:
-    """Complete versions of a stage, oldest first."""
+def complete_versions(spark: SparkSession, path: str, tag: str | None = None) -> list[str]:
+    """Complete versions of a stage, oldest first; with ``tag``, only versions
+    saved with that schema tag."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -35,20 +37,29 @@ def complete_versions(spark: SparkSession, path: str) -> list[str]:
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v"):
+        if st.isDirectory() and name.startswith("v") and (tag is None or name.endswith(f"-{tag}")):
             marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
             if fs.exists(marker):
                 out.append(name)
     return [f"{path.rstrip('/')}/{n}" for n in sorted(out)]
 
 
-def latest_complete(spark: SparkSession, path: str) -> str | None:
-    versions = complete_versions(spark, path)
+def latest_complete(spark: SparkSession, path: str, tag: str | None = None) -> str | None:
+    versions = complete_versions(spark, path, tag)
     return versions[-1] if versions else None
 
 
-def new_version_path(path: str) -> str:
-    return f"{path.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def schema_tag(schema) -> str:
+    """Short digest of a schema; a saved stage is resumed only by a plan of
+    the same schema."""
+    import hashlib
+
+    return "s" + hashlib.sha1(schema.json().encode()).hexdigest()[:10]
+
+
+def new_version_path(path: str, tag: str = "") -> str:
+    suffix = f"-{tag}" if tag else ""
+    return f"{path.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}{suffix}"
 
 
 def stage_checkpoint(df: DataFrame, path: str, reuse: bool = True,
@@ -60,13 +71,16 @@ def stage_checkpoint(df: DataFrame, path: str, reuse: bool = True,
     lineage is cut and later actions never re-run the stage.
     """
     spark = df.sparkSession
+    # Reading back with the stage's own schema skips footer inference.
+    reader = spark.read if partition_by else spark.read.schema(df.schema)
+    tag = schema_tag(df.schema)
     if reuse:
-        found = latest_complete(spark, path)
+        found = latest_complete(spark, path, tag)
         if found is not None:
-            return spark.read.parquet(found)
-    target = new_version_path(path)
+            return reader.parquet(found)
+    target = new_version_path(path, tag)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return spark.read.parquet(target)
+    return reader.parquet(target)

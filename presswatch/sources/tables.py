@@ -33,3 +33,21 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     if schema is None:
         return spark.read.parquet(path)
     return spark.read.schema(schema).parquet(path)
+
+
+def validate_schema(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> None:
+    """Raise when the stored table lacks a declared column or stores one with
+    a type that cannot be read as declared (reads the file footers)."""
+    from pyspark.sql.types import IntegerType, LongType
+
+    schema = schema if schema is not None else TABLES[name]
+    stored = {f.name: f.dataType for f in spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema.fields}
+    widening = {(IntegerType(), LongType())}
+    problems = []
+    for f in schema.fields:
+        if f.name not in stored:
+            problems.append(f"missing column {f.name}")
+        elif stored[f.name] != f.dataType and (stored[f.name], f.dataType) not in widening:
+            problems.append(f"{f.name} is {stored[f.name].simpleString()}, declared {f.dataType.simpleString()}")
+    if problems:
+        raise ValueError(f"table {name} does not match its declared schema: {'; '.join(problems)}")

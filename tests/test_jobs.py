@@ -77,3 +77,24 @@ def test_chat_requests(spark, sf001):
     assert body["model"] == "gpt-3.5-turbo" and body["temperature"] == 0 and body["presence_penalty"] == -2
     assert [m["role"] for m in body["messages"]] == ["system", "user"]
     assert len(reqs[0].request_id) == 64
+
+
+def test_cells_sum_to_complete_pairs(spark, sf001):
+    cells = jobs.confusion_matrix(spark, sf001).collect()
+    assert sum(r.n for r in cells) == jobs.complete_pairs(spark, sf001).count()
+
+
+def test_chain_independent_of_input_partitioning(spark, sf001):
+    from presswatch.plans.clean import clean_articles
+    from presswatch.plans.label import label_articles
+    from presswatch.plans.segment import segment_paragraphs
+
+    def final_rows(parts):
+        raw = jobs._raw(spark, sf001).repartition(parts)
+        articles = clean_articles(raw)
+        topic = segment_paragraphs(articles)[1]
+        final = label_articles(articles, topic, jobs._replies(spark, sf001).repartition(parts),
+                               jobs._reviews(spark, sf001))
+        return sorted(map(tuple, final.collect()), key=str)
+
+    assert final_rows(1) == final_rows(11)

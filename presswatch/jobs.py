@@ -115,7 +115,7 @@ def _squished(spark, folder) -> DataFrame:
 
 
 def _numbered(spark, folder) -> DataFrame:
-    unique = seg.dedup_paragraphs(_squished(spark, folder))
+    unique = seg.dedup_paragraphs(_squished(spark, folder).drop("line"))
     return number_paragraphs_op(unique)
 
 

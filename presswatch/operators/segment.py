@@ -80,7 +80,9 @@ def segment(articles: DataFrame, stems: tuple[str, ...] = K.TOPIC_STEMS) -> tupl
     and ``article_small`` its lower-case copy; the other article columns are
     repeated. Numbers are assigned after dedup and before the topic filter.
     """
-    lines = filtered_lines(articles).drop("article")
+    # Only the squished text travels on: the keep-first aggregate carries
+    # every column it is given through the shuffle.
+    lines = filtered_lines(articles).drop("article", "line")
     unique = dedup_paragraphs(lines)
     numbered = number_paragraphs(unique)
     paragraphs = numbered.select(

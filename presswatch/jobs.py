@@ -753,3 +753,34 @@ ORACLE_SQL["page_lookup"] = (
     "FROM crawl_pages WHERE html IS NOT NULL) WHERE rn = 1) "
     "SELECT g.spec_id, g.page, g.url, ok.page_id, ok.html FROM grid g LEFT JOIN ok ON g.url = ok.url"
 )
+
+# Result-page links by regular expressions over the stored HTML: comments,
+# scripts and styles removed, exact teaser blocks cut out, hrefs resolved
+# against the page's host. Valid for the crawl's result pages, whose teaser
+# blocks hold no nested div.
+_LINKS_CTE = (
+    "pl AS (" + ORACLE_SQL["page_lookup"] + "), "
+    "cleaned AS (SELECT spec_id, page, url, regexp_replace(regexp_replace(regexp_replace(html, "
+    "'<!--.*?-->', '', 'gs'), '<script[^>]*>.*?</script>', '', 'gs'), '<style[^>]*>.*?</style>', '', 'gs') AS h "
+    "FROM pl WHERE html IS NOT NULL), "
+    "blocks AS (SELECT spec_id, page, url, "
+    "unnest(regexp_extract_all(h, '<div class=\"teaser-inner\">(.*?)</div>', 1)) AS block, "
+    "generate_subscripts(regexp_extract_all(h, '<div class=\"teaser-inner\">(.*?)</div>', 1), 1) AS b "
+    "FROM cleaned), "
+    "hrefs AS (SELECT spec_id, page, url, b, unnest(regexp_extract_all(block, '<a [^>]*href=\"([^\"]*)\"', 1)) AS href, "
+    "generate_subscripts(regexp_extract_all(block, '<a [^>]*href=\"([^\"]*)\"', 1), 1) AS k FROM blocks), "
+    "links AS (SELECT spec_id, page, "
+    "CAST(row_number() OVER (PARTITION BY spec_id, page ORDER BY b, k) - 1 AS INTEGER) AS pos, "
+    "CASE WHEN starts_with(replace(href, '&amp;', '&'), 'http') THEN replace(href, '&amp;', '&') "
+    "ELSE regexp_extract(url, '^(https?://[^/]+)', 1) || replace(href, '&amp;', '&') END AS link FROM hrefs), "
+    "ordinary AS (SELECT row_number() OVER (ORDER BY spec_id, page, pos) - 1 AS link_pos, link FROM links "
+    f"WHERE NOT contains(link, '{K.LIVE_MARKER}'))"
+)
+ORACLE_SQL["extract_links"] = f"WITH {_LINKS_CTE} SELECT spec_id, page, pos, link FROM links"
+ORACLE_SQL["route_live_links"] = (
+    f"WITH {_LINKS_CTE} SELECT spec_id, page, pos, link, contains(link, '{K.LIVE_MARKER}') AS is_live FROM links")
+ORACLE_SQL["flatten_result_links"] = (
+    f"WITH {_LINKS_CTE} SELECT row_number() OVER (ORDER BY spec_id, page, pos) - 1 AS link_pos, spec_id, page, link "
+    "FROM links")
+ORACLE_SQL["slice_rows"] = f"WITH {_LINKS_CTE} SELECT link_pos, link FROM ordinary"
+ORACLE_SQL["head_rows"] = f"WITH {_LINKS_CTE} SELECT link_pos, link FROM ordinary ORDER BY link_pos LIMIT 5"

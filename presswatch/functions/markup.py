@@ -3,10 +3,9 @@
 Stored crawl pages are not XML (unclosed ``p`` and ``b``, ``</p>`` inside
 scripts, comments holding markup), so Spark's ``xpath`` cannot read them.
 This module builds a light element tree with the standard library's
-``html.parser`` and closes tags roughly as a browser would: a new ``p`` or
-block element ends an open ``p``, an end tag closes everything opened inside
-it, and comments, ``script`` and ``style`` contribute no text. Entities are
-decoded by the parser.
+``html.parser`` and closes unclosed tags: a new ``p`` ends an open ``p``, an
+end tag closes everything opened inside it, and comments, ``script`` and
+``style`` contribute no text. Entities are decoded by the parser.
 
 Only the few queries the extraction jobs need live here; everything else
 (exploding, joining, ordering) is done by Spark.
@@ -23,11 +22,11 @@ from presswatch.constants import BLOCK_TAGS
 _VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
-_CLOSES_P = frozenset(
-    "address article aside blockquote details dialog div dl fieldset figcaption figure "
-    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section "
-    "summary table ul li dd dt".split()
-)
+# Start tags that end an open ``p``. Only another ``p`` does: an unclosed
+# paragraph runs to the next paragraph or to the end of its container, so a
+# figure inside it (and its caption) stays part of its text. Block elements
+# still end lines when text is rendered.
+_CLOSES_P = frozenset(("p",))
 _SKIP_TEXT = frozenset(("script", "style", "template", "noscript"))
 _BLOCK = frozenset(BLOCK_TAGS)
 _ASCII_WS = re.compile(r"[ \t\n\r\f]+")

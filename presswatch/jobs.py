@@ -784,3 +784,45 @@ ORACLE_SQL["flatten_result_links"] = (
     "FROM links")
 ORACLE_SQL["slice_rows"] = f"WITH {_LINKS_CTE} SELECT link_pos, link FROM ordinary"
 ORACLE_SQL["head_rows"] = f"WITH {_LINKS_CTE} SELECT link_pos, link FROM ordinary ORDER BY link_pos LIMIT 5"
+
+# Body paragraphs and page metadata by regular expressions: markup removed
+# from the element text and the entities the crawl uses decoded. Valid for
+# the crawl's article pages, whose body and metadata blocks hold no nested
+# div.
+_CLEAN_HTML = (
+    "regexp_replace(regexp_replace(regexp_replace(html, '<!--.*?-->', '', 'gs'), "
+    "'<script[^>]*>.*?</script>', '', 'gs'), '<style[^>]*>.*?</style>', '', 'gs')"
+)
+_ENTITIES = (
+    ("&quot;", "'\"'"), ("&copy;", "'©'"), ("&middot;", "'·'"), ("&lt;", "'<'"), ("&gt;", "'>'"),
+    ("&#39;", "chr(39)"), ("&nbsp;", "chr(160)"), ("&amp;", "'&'"),
+)
+
+
+def _decoded_text(expr: str) -> str:
+    text = f"regexp_replace({expr}, '<[^>]*>', '', 'g')"
+    for entity, char in _ENTITIES:
+        text = f"replace({text}, '{entity}', {char})"
+    return f"trim({text}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(160))"
+
+
+def _first_text(tag: str, cls: str) -> str:
+    opening = f'<{tag} class="{cls}">'
+    inner = _decoded_text(f"regexp_extract(h, '{opening}(.*?)</{tag}>', 1)")
+    return f"CASE WHEN regexp_matches(h, '{opening}') THEN {inner} ELSE 'N/A' END"
+
+
+_PIECE_TEXT = _decoded_text("regexp_replace(piece, '</p>.*', '', 's')")
+ORACLE_SQL["extract_body_paragraphs"] = (
+    f"WITH c AS (SELECT page_id, {_CLEAN_HTML} AS h FROM crawl_pages WHERE html IS NOT NULL), "
+    "b AS (SELECT page_id, regexp_extract(h, '<div class=\"article-body\">(.*?)</div>', 1) AS block FROM c "
+    "WHERE regexp_matches(h, '<div class=\"article-body\">')), "
+    "p AS (SELECT page_id, unnest(string_split(block, '<p>')[2:]) AS piece, "
+    "generate_subscripts(string_split(block, '<p>')[2:], 1) - 1 AS pos FROM b) "
+    f"SELECT page_id, CAST(pos AS INTEGER) AS pos, {_PIECE_TEXT} AS text FROM p"
+)
+ORACLE_SQL["extract_page_metadata"] = (
+    f"WITH c AS (SELECT page_id, CASE WHEN html IS NULL THEN '' ELSE {_CLEAN_HTML} END AS h FROM crawl_pages) "
+    f"SELECT page_id, {_first_text('h1', 'article-title')} AS title, "
+    f"{_first_text('div', 'article-origins')} AS author, {_first_text('div', 'article-pubdate')} AS pubdate FROM c"
+)

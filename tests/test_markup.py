@@ -75,3 +75,12 @@ def test_extraction_jobs_in_spark(spark):
     by_class = extraction.extract_by_class(pages, keys=["page_id"], classes=("ad", "article-body")).collect()
     assert sorted((r.page_id, r.selector, r.pos) for r in by_class) == [
         (1, "ad", 0), (1, "article-body", 0), (1, "article-body", 1)]
+
+
+def test_unclosed_paragraph_keeps_following_figure():
+    # Made-up body: the last paragraph is unclosed and a captioned figure follows.
+    page = ('<div class="article-body"><p>Erster.<p>Zweiter.<figure><img src="x.jpg">'
+            '<figcaption>Foto: APA/Erfunden</figcaption></figure></div>')
+    root = M.parse(page)
+    assert M.body_paragraphs(root) == ["Erster.", "Zweiter.Foto: APA/Erfunden"]
+    assert M.article_fields(root)["article"] == "Erster.\nZweiter.\nFoto: APA/Erfunden"

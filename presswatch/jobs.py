@@ -826,3 +826,50 @@ ORACLE_SQL["extract_page_metadata"] = (
     f"SELECT page_id, {_first_text('h1', 'article-title')} AS title, "
     f"{_first_text('div', 'article-origins')} AS author, {_first_text('div', 'article-pubdate')} AS pubdate FROM c"
 )
+
+
+def _rendered(expr: str) -> str:
+    """Element text with one line per block element, as the extraction jobs
+    render it (pages without ``br``)."""
+    collapsed = f"regexp_replace({expr}, '[ \\t\\n\\r\\f]+', ' ', 'g')"
+    marked = f"regexp_replace({collapsed}, '</?(p|div|h[1-6]|li|figure|figcaption)(\\s[^>]*)?>', chr(1), 'g')"
+    text = f"regexp_replace({marked}, '<[^>]*>', '', 'g')"
+    for entity, char in _ENTITIES:
+        text = f"replace({text}, '{entity}', {char})"
+    lines = f"list_filter(list_transform(string_split({text}, chr(1)), lambda x: trim(x, ' ')), lambda x: x <> '')"
+    return f"array_to_string({lines}, chr(10))"
+
+
+def _nth_rendered(pattern: str, index: int) -> str:
+    found = f"regexp_extract_all(h, '{pattern}', 1)"
+    return f"CASE WHEN len({found}) > 0 THEN {_rendered(f'{found}[{index}]')} END"
+
+
+_ARTICLE_FIELDS_CTE = (
+    f"fc AS (SELECT page_id, url, CASE WHEN html IS NULL THEN NULL ELSE {_CLEAN_HTML} END AS h "
+    "FROM crawl_pages WHERE contains(url, '/story/')), "
+    "fields AS (SELECT page_id, url, "
+    f"{_nth_rendered('<div class=\"article-postingcount\">(.*?)</div>', 1)} AS commentno, "
+    f"{_nth_rendered('<time[^>]*>(.*?)</time>', 1)} AS time, "
+    f"{_nth_rendered('<div class=\"article-body\">(.*?)</div>', -1)} AS article, "
+    f"{_nth_rendered('<h1 class=\"article-title\">(.*?)</h1>', -1)} AS title FROM fc)"
+)
+ORACLE_SQL["extract_article_fields"] = (
+    f"WITH {_ARTICLE_FIELDS_CTE} SELECT page_id, url, commentno, time, article, title FROM fields")
+ORACLE_SQL["fill_missing_fields"] = (
+    f"WITH {_ARTICLE_FIELDS_CTE} SELECT page_id, coalesce(commentno, 'NA') AS commentno, "
+    "coalesce(time, 'NA') AS time, coalesce(article, 'NA') AS article, coalesce(title, 'NA') AS title FROM fields")
+
+_LINK_FIELDS_CTE = (
+    f"{_LINKS_CTE}, {_ARTICLE_FIELDS_CTE}, "
+    "latest_ok AS (SELECT url, page_id FROM (SELECT *, row_number() OVER (PARTITION BY url "
+    "ORDER BY fetched_at DESC, page_id DESC) AS rn FROM crawl_pages WHERE html IS NOT NULL) WHERE rn = 1), "
+    "by_url AS (SELECT f.* FROM fields f JOIN latest_ok l ON f.page_id = l.page_id), "
+    "link_fields AS (SELECT o.link_pos, o.link AS links, b.article, b.title, b.commentno, b.time "
+    "FROM ordinary o LEFT JOIN by_url b ON o.link = b.url)"
+)
+ORACLE_SQL["join_fields_to_links"] = f"WITH {_LINK_FIELDS_CTE} SELECT * FROM link_fields"
+ORACLE_SQL["harvest_articles"] = (
+    f"WITH {_LINK_FIELDS_CTE} SELECT link_pos, links, coalesce(article, 'NA') AS article, "
+    "coalesce(title, 'NA') AS title, coalesce(commentno, 'NA') AS commentno, coalesce(time, 'NA') AS time "
+    "FROM link_fields")

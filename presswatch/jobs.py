@@ -873,3 +873,22 @@ ORACLE_SQL["harvest_articles"] = (
     f"WITH {_LINK_FIELDS_CTE} SELECT link_pos, links, coalesce(article, 'NA') AS article, "
     "coalesce(title, 'NA') AS title, coalesce(commentno, 'NA') AS commentno, coalesce(time, 'NA') AS time "
     "FROM link_fields")
+
+ORACLE_SQL["stage_counts"] = (
+    f"{_LABELLED} SELECT 'raw_rows' AS stage, count(*) AS n FROM raw_articles "
+    "UNION ALL SELECT 'articles', count(*) FROM articles "
+    "UNION ALL SELECT 'lines', count(*) FROM lines "
+    "UNION ALL SELECT 'filtered_lines', count(*) FROM kept "
+    "UNION ALL SELECT 'paragraphs', count(*) FROM paragraphs "
+    "UNION ALL SELECT 'topic_paragraphs', count(*) FROM topic "
+    f"UNION ALL SELECT 'cue_paragraphs', count(*) FROM topic WHERE {_cue('article')} "
+    "UNION ALL SELECT 'queued', count(*) FROM queue "
+    "UNION ALL SELECT 'final_rows', count(*) FROM final"
+)
+ORACLE_SQL["scan_raw_shards"] = (
+    "WITH d AS (SELECT DISTINCT * FROM raw_articles), "
+    "single AS (SELECT shard, shard_row FROM d WHERE shard IS NOT NULL AND shard_row IS NOT NULL "
+    "GROUP BY shard, shard_row HAVING count(*) = 1) "
+    "SELECT d.shard, d.shard_row, d.article, d.title, d.commentno, d.time, d.links "
+    "FROM d JOIN single s ON d.shard = s.shard AND d.shard_row = s.shard_row"
+)

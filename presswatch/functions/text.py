@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from presswatch import constants as K
+from presswatch.functions.sqltext import any_contains_sql
 
 
 def _col(c: Column | str) -> Column:
@@ -105,7 +106,9 @@ def fill_missing(c: Column | str, marker: str = "NA") -> Column:
 
 def contains_any(c: Column | str, needles: tuple[str, ...] | list[str]) -> Column:
     """True when the text holds any needle as a plain substring; NULL for NULL."""
-    col = _col(c)
+    if isinstance(c, str):
+        return F.expr(any_contains_sql(c, needles))
+    col = c
     cond = None
     for n in needles:
         term = col.contains(n)

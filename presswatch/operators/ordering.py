@@ -19,25 +19,31 @@ Neither operator moves the whole table to one task:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presswatch.functions.sqltext import quote_name
+
 
 def keep_first(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
     """First row per ``key`` by ``order``; all columns kept, NULL keys form
     one group. Ties on ``order`` are broken by the remaining columns, so the
     result never depends on partitioning."""
     keys = [key] if isinstance(key, str) else list(key)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest])
+    columns = df.columns
+    rest = [c for c in columns if c not in keys and c not in order]
+    packed = ", ".join(quote_name(c) for c in order + rest)
     # The aggregate buffer holds strings, so Spark aggregates by sorting.
     # Leading the grouping key with a 64-bit hash makes those sorts compare
     # one long instead of long, similar texts; the text itself still decides
     # equality.
-    hashed = df.withColumn("_key_hash", F.xxhash64(*keys))
-    return hashed.groupBy("_key_hash", *keys).agg(F.min(packed).alias("_first")).select(
-        *[F.col(c) for c in keys], *[F.col(f"_first.{c}").alias(c) for c in order + rest]
-    ).select(*df.columns)
+    key_hash = F.expr(f"xxhash64({', '.join(quote_name(k) for k in keys)})").alias("_key_hash")
+    first = {c: f"_first.{quote_name(c)} AS {quote_name(c)}" for c in order + rest}
+    return (
+        df.groupBy(key_hash, *keys)
+        .agg(F.expr(f"min(struct({packed}))").alias("_first"))
+        .selectExpr(*[first.get(c, quote_name(c)) for c in columns])
+    )
 
 
 def number_rows(df: DataFrame, order: list[str], bucket: Column, out: str = "row_id",
@@ -48,18 +54,17 @@ def number_rows(df: DataFrame, order: list[str], bucket: Column, out: str = "row
     order column divided by a width). Each bucket is numbered in one task, so
     the width bounds the rows a task sorts.
     """
+    columns = df.columns
     b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset")
+    counts = b.groupBy("_bucket").agg(F.expr("count(1) AS _n"))
+    offsets = counts.selectExpr(
+        "_bucket",
+        "coalesce(sum(_n) OVER (ORDER BY _bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _offset",
     )
-    within = Window.partitionBy("_bucket").orderBy(*order)
-    numbered = b.withColumn("_rn", F.row_number().over(within))
-    return (
-        numbered.join(F.broadcast(offsets), "_bucket")
-        .withColumn(out, (F.col("_offset") + F.col("_rn") + F.lit(start - 1)).cast("long"))
-        .drop("_bucket", "_offset", "_rn")
+    order_sql = ", ".join(quote_name(c) for c in order)
+    numbered = b.selectExpr("*", f"row_number() OVER (PARTITION BY _bucket ORDER BY {order_sql}) AS _rn")
+    return numbered.join(F.broadcast(offsets), "_bucket").selectExpr(
+        *[quote_name(c) for c in columns], f"CAST(_offset + _rn + {start - 1} AS BIGINT) AS {quote_name(out)}"
     )
 
 

@@ -35,7 +35,7 @@ def exclude_sampled(df: DataFrame, sample: DataFrame, key: str = "id_paragraph")
 def draw_cue(df: DataFrame, text_col: str = "article", cues: tuple[str, ...] = K.CUE_STEMS,
              n: int = K.N_CUE, seed: int = K.SAMPLE_SEED, key: str = "id_paragraph") -> DataFrame:
     """The first draw of the enriched sample: ``n`` rows holding a cue."""
-    return sample_n(df.where(contains_any(F.col(text_col), cues)), n, key, f"{seed}:cue")
+    return sample_n(df.where(contains_any(text_col, cues)), n, key, f"{seed}:cue")
 
 
 def enriched_sample(df: DataFrame, text_col: str = "article", cues: tuple[str, ...] = K.CUE_STEMS,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presswatch import constants as K
+from presswatch.functions.sqltext import any_contains_sql, quote_name
 from presswatch.functions.text import contains_any, lowercase_text, paragraph_length, squish_whitespace
 from presswatch.operators.ordering import keep_first, number_paragraphs
 
@@ -31,13 +32,12 @@ def drop_noise_lines(df: DataFrame, col: str = "line",
                      substrings: tuple[str, ...] = K.NOISE_SUBSTRINGS) -> DataFrame:
     """Drop empty lines and lines holding a noise substring (case-sensitive).
     NULL lines are dropped; lines of only spaces stay."""
-    line = F.col(col)
-    return df.where((line != "") & ~contains_any(line, substrings))
+    return df.where(F.expr(f"{quote_name(col)} <> '' AND NOT {any_contains_sql(col, substrings)}"))
 
 
 def drop_headlines(df: DataFrame, col: str = "line", marks: tuple[str, ...] = K.SENTENCE_MARKS) -> DataFrame:
     """Keep lines holding a sentence mark ('.', ':' or '!'); '?' does not count."""
-    return df.where(contains_any(F.col(col), marks))
+    return df.where(contains_any(col, marks))
 
 
 def min_length_filter(df: DataFrame, col: str = "line", longer_than: int = K.MIN_PARAGRAPH_LENGTH) -> DataFrame:
@@ -59,12 +59,12 @@ def keyword_filter(df: DataFrame, col: str = "text", stems: tuple[str, ...] = K.
                    out: str = "article_small") -> DataFrame:
     """Keep rows whose lower-cased text contains a stem; the lower-case copy
     is kept as ``out``."""
-    return df.withColumn(out, lowercase_text(col)).where(contains_any(F.col(out), stems))
+    return df.withColumn(out, lowercase_text(col)).where(contains_any(out, stems))
 
 
 def cue_filter(df: DataFrame, col: str = "article", cues: tuple[str, ...] = K.CUE_STEMS) -> DataFrame:
     """Keep rows whose original-case text contains a cue."""
-    return df.where(contains_any(F.col(col), cues))
+    return df.where(contains_any(col, cues))
 
 
 def filtered_lines(articles: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from presswatch import constants as K
+from presswatch.functions.sqltext import quote_name, quote_str
 
 
 def _col(c: Column | str) -> Column:
@@ -47,10 +48,17 @@ def extract_response_text(c: Column | str, path: str = "$.choices[0].message.con
     return F.when(F.schema_of_variant(node) == "STRING", F.try_variant_get(node, "$", "string"))
 
 
+def _in_window_sql(date: str, start: str, end: str) -> str:
+    d = quote_name(date)
+    return (f"({d} > CAST({quote_str(start)} AS TIMESTAMP_NTZ) "
+            f"AND {d} < CAST({quote_str(end)} AS TIMESTAMP_NTZ))")
+
+
 def in_window(date: Column | str, start: str = K.REVIEW_START, end: str = K.REVIEW_END) -> Column:
     """start < date < end on zone-free timestamps; NULL when date is NULL."""
-    d = _col(date)
-    return (d > F.lit(start).cast("timestamp_ntz")) & (d < F.lit(end).cast("timestamp_ntz"))
+    if isinstance(date, str):
+        return F.expr(_in_window_sql(date, start, end))
+    return (date > F.lit(start).cast("timestamp_ntz")) & (date < F.lit(end).cast("timestamp_ntz"))
 
 
 def apply_corrections(
@@ -68,6 +76,14 @@ def apply_corrections(
     ``override``: inside the window (or with no date) the human verdict wins
     when present, else the model's; outside the window the model's.
     """
+    if mode not in ("literal", "override"):
+        raise ValueError(f"unknown correction mode {mode!r}")
+    if all(isinstance(x, str) for x in (conflict, improved, date)):
+        c, i, window = quote_name(conflict), quote_name(improved), _in_window_sql(date, start, end)
+        if mode == "literal":
+            p = f"({c} <> {i} AND {window})"
+            return F.expr(f"CASE WHEN {p} THEN {i} WHEN NOT {p} THEN {c} END")
+        return F.expr(f"CASE WHEN {window} OR {quote_name(date)} IS NULL THEN coalesce({i}, {c}) ELSE {c} END")
     c, i = _col(conflict), _col(improved)
     window = in_window(date, start, end)
     if mode == "literal":

@@ -8,21 +8,23 @@ because the texts are still compared.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presswatch.functions.sqltext import quote_name
+
 
 def with_text_hash(df: DataFrame, text_col: str, out: str) -> DataFrame:
-    return df.withColumn(out, F.xxhash64(F.col(text_col)))
+    return df.selectExpr("*", f"xxhash64({quote_name(text_col)}) AS {quote_name(out)}")
 
 
 def text_join(left: DataFrame, left_text: str, right: DataFrame, right_text: str, how: str = "left",
               null_equal: bool = False) -> DataFrame:
     """``left`` joined to ``right`` where the texts are equal (NULL equal to
-    NULL when ``null_equal``); the helper hash columns are dropped."""
+    NULL when ``null_equal``); the helper hash columns are dropped. The two
+    text columns must have different names."""
     lh, rh = "_lt_hash", "_rt_hash"
-    left_h = with_text_hash(left, left_text, lh)
-    right_h = with_text_hash(right, right_text, rh)
-    text_eq: Column = (left_h[left_text].eqNullSafe(right_h[right_text]) if null_equal
-                       else left_h[left_text] == right_h[right_text])
-    return left_h.join(right_h, (left_h[lh] == right_h[rh]) & text_eq, how).drop(lh, rh)
+    eq = "<=>" if null_equal else "="
+    cond = F.expr(f"{lh} = {rh} AND {quote_name(left_text)} {eq} {quote_name(right_text)}")
+    joined = with_text_hash(left, left_text, lh).join(with_text_hash(right, right_text, rh), cond, how)
+    return joined.drop(lh, rh)

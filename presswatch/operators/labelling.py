@@ -18,11 +18,12 @@ from presswatch.operators.textjoin import text_join
 
 def latest_reply_per_text(replies: DataFrame, text_col: str = "paragraph") -> DataFrame:
     """One stored reply per request text: the latest ``requested_at``, ties
-    by larger ``reply_id``. Retried requests therefore count once."""
+    by larger ``reply_id``. Retried requests therefore count once. The text
+    hash the aggregate groups on is kept as ``_text_hash`` for the join."""
     best = F.max(F.struct("requested_at", "reply_id", "response")).alias("best")
     hashed = replies.withColumn("_text_hash", F.xxhash64(text_col))
     return hashed.groupBy("_text_hash", text_col).agg(best).select(
-        F.col(text_col).alias("_reply_text"), "best.reply_id", "best.response"
+        "_text_hash", F.col(text_col).alias("_reply_text"), "best.reply_id", "best.response"
     )
 
 
@@ -31,7 +32,7 @@ def attach_model_replies(topic: DataFrame, replies: DataFrame, text_col: str = "
     text of its stored reply (NULL when the paragraph has none)."""
     chosen = latest_reply_per_text(replies)
     return (
-        text_join(topic, text_col, chosen, "_reply_text", "left")
+        text_join(topic, text_col, chosen, "_reply_text", "left", right_hash="_text_hash")
         .drop("_reply_text")
         .withColumn("response_gpt", extract_response_text("response"))
         .drop("response")

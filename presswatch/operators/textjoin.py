@@ -19,12 +19,20 @@ def with_text_hash(df: DataFrame, text_col: str, out: str) -> DataFrame:
 
 
 def text_join(left: DataFrame, left_text: str, right: DataFrame, right_text: str, how: str = "left",
-              null_equal: bool = False) -> DataFrame:
+              null_equal: bool = False, right_hash: str | None = None) -> DataFrame:
     """``left`` joined to ``right`` where the texts are equal (NULL equal to
     NULL when ``null_equal``); the helper hash columns are dropped. The two
-    text columns must have different names."""
-    lh, rh = "_lt_hash", "_rt_hash"
+    text columns must have different names.
+
+    ``right_hash`` names a column of ``right`` that already holds
+    ``xxhash64(right_text)`` (for example the key of the aggregate that made
+    ``right``); joining on it lets Spark keep that side's partitioning
+    instead of shuffling it again.
+    """
+    lh = "_lt_hash"
+    rh = right_hash or "_rt_hash"
+    right_h = right if right_hash else with_text_hash(right, right_text, rh)
     eq = "<=>" if null_equal else "="
-    cond = F.expr(f"{lh} = {rh} AND {quote_name(left_text)} {eq} {quote_name(right_text)}")
-    joined = with_text_hash(left, left_text, lh).join(with_text_hash(right, right_text, rh), cond, how)
+    cond = F.expr(f"{lh} = {quote_name(rh)} AND {quote_name(left_text)} {eq} {quote_name(right_text)}")
+    joined = with_text_hash(left, left_text, lh).join(right_h, cond, how)
     return joined.drop(lh, rh)

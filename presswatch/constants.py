@@ -55,6 +55,20 @@ VERDICT = r"(?U)[23]\)\s?[yY]es|[jJ]a"
 # "ja" or "yes" as a whole word, in any case.
 VERDICT_STRICT = r"(?iU)(?:^|\D)[23]\)\s*(?:ja|yes)\b"
 
+# The four questions of the classification prompt, by answer number:
+# criticism of the judiciary, attack on it, considering not to recognise a
+# court decision, and discussion of a past attack.
+QUESTIONS = (
+    (2, "criticism"),
+    (3, "attack"),
+    (4, "non_recognition"),
+    (5, "past_attack"),
+)
+
+# First word of an answer that means yes or no (compared in lower case).
+ANSWER_YES = ("ja", "yes")
+ANSWER_NO = ("nein", "no")
+
 # Review window for human checks of positive articles (zone-free, exclusive).
 REVIEW_START = "2015-01-01 00:00:00"
 REVIEW_END = "2022-01-01 00:00:00"

@@ -38,6 +38,29 @@ def parse_verdict(c: Column | str, strict: bool = False) -> Column:
     return F.regexp_like(_col(c), F.lit(pattern)).cast("int")
 
 
+def answer_pattern(question: int) -> str:
+    """Regex whose group 1 is the first word after answer marker ``question)``.
+
+    The marker must not continue a longer number (``12)`` is not ``2)``).
+    """
+    return rf"(?:^|[^0-9]){int(question)}\)\s*(\p{{L}}+)"
+
+
+def answer_to_question(
+    c: Column | str,
+    question: int,
+    yes: tuple[str, ...] = K.ANSWER_YES,
+    no: tuple[str, ...] = K.ANSWER_NO,
+) -> Column:
+    """1 or 0 for the yes/no word that opens answer ``question)``, in any case.
+
+    NULL when the text is NULL, the answer is missing, or it opens with some
+    other word: an unanswered question is not a "no".
+    """
+    word = F.lower(F.regexp_extract(_col(c), answer_pattern(question), 1))
+    return F.when(word.isin(*yes), F.lit(1)).when(word.isin(*no), F.lit(0))
+
+
 def extract_response_text(c: Column | str, path: str = "$.choices[0].message.content") -> Column:
     """String at ``path`` of a JSON chat response; NULL when absent or malformed.
 

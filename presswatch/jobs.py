@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswatch import constants as K
+from presswatch.functions.labels import answer_pattern
+from presswatch.functions.labels import answer_to_question as answer_to_question_col
 from presswatch.functions.labels import binarize_handcode as binarize_handcode_col
 from presswatch.functions.labels import binarize_review as binarize_review_col
 from presswatch.functions.labels import extract_response_text as response_text_col
@@ -409,6 +411,19 @@ def parse_verdict(spark: SparkSession, folder: str, strict: bool = False) -> Dat
     return _replies(spark, folder).select("reply_id", parse_verdict_col(content, strict).alias("conflict"))
 
 
+def verdict_by_question(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored reply's answer to each prompt question as 1, 0 or NULL.
+
+    The article flag only reads answers 2) and 3); the prompt also asks
+    whether politicians consider not recognising a decision (4) and whether a
+    past attack is discussed (5). Scoring each answer on its own shows which
+    question drives the flag. One narrow pass over the replies, no shuffle.
+    """
+    content = response_text_col("response")
+    answers = [answer_to_question_col(content, q).alias(name) for q, name in K.QUESTIONS]
+    return _replies(spark, folder).select("reply_id", *answers)
+
+
 def rollup_article_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Article flag from paragraph verdicts."""
     return labelling.rollup_article_flag(_verdicts(spark, folder).select("id", "conflict"))
@@ -747,6 +762,16 @@ ORACLE_SQL["parse_verdict"] = (
     "SELECT reply_id, CAST(regexp_matches(content, '[23]\\)\\s?[yY]es|[jJ]a') AS INTEGER) AS conflict FROM ("
     + ORACLE_SQL["extract_response_text"] + ")"
 )
+ORACLE_SQL["verdict_by_question"] = (
+    "SELECT reply_id, "
+    + ", ".join(
+        f"CASE WHEN lower(regexp_extract(content, '{answer_pattern(q)}', 1)) IN "
+        f"({', '.join(repr(w) for w in K.ANSWER_YES)}) THEN 1 "
+        f"WHEN lower(regexp_extract(content, '{answer_pattern(q)}', 1)) IN "
+        f"({', '.join(repr(w) for w in K.ANSWER_NO)}) THEN 0 END AS {name}"
+        for q, name in K.QUESTIONS)
+    + " FROM (" + ORACLE_SQL["extract_response_text"] + ")"
+)
 ORACLE_SQL["page_lookup"] = (
     "WITH grid AS (" + ORACLE_SQL["search_url_grid"] + "), ok AS (SELECT url, page_id, html FROM ("
     "SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn "

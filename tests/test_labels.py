@@ -22,6 +22,48 @@ def test_parse_verdict_default_and_strict(spark):
     assert [(r.d, r.s) for r in rows] == [(c[1], c[2]) for c in cases]
 
 
+def test_answer_to_question_matches_python(spark):
+    # Made-up model answers, including missing, run-together and odd markers.
+    texts = [
+        "2) Nein, es wird keine Kritik geäußert. 3) Nein. 4) Nein. 5) Ja, 2019.",
+        "2) JA. 3) ja 4) nein 5) NEIN",
+        "2) Yes. 3) No. 4) no. 5) yes",
+        "2) Nein. 3) Nein.",
+        "12) Ja. 2) Nein. 13) Ja",
+        "2)Ja 3)\nNein 4)  Vielleicht 5) ",
+        "3) Nein. 2) Ja.",
+        "Keine Antwort.",
+        "",
+        None,
+    ]
+
+    def brute(text, q):
+        if text is None:
+            return None
+        for i in range(len(text)):
+            if text.startswith(f"{q})", i) and (i == 0 or not text[i - 1].isdigit()):
+                rest = text[i + len(f"{q})"):].lstrip()
+                word = ""
+                for ch in rest:
+                    if not ch.isalpha():
+                        break
+                    word += ch
+                if word:
+                    word = word.lower()
+                    return 1 if word in ("ja", "yes") else 0 if word in ("nein", "no") else None
+        return None
+
+    df = spark.createDataFrame([(t,) for t in texts], "r string")
+    cols = [L.answer_to_question("r", q).alias(f"q{q}") for q in (2, 3, 4, 5)]
+    rows = df.select(*cols).collect()
+    got = [tuple(r) for r in rows]
+    want = [tuple(brute(t, q) for q in (2, 3, 4, 5)) for t in texts]
+    assert got == want
+    assert got[0] == (0, 0, 0, 1)
+    assert got[4] == (0, None, None, None)
+    assert got[5] == (1, 0, None, None)
+
+
 def test_binarizers(spark):
     df = spark.createDataFrame([("",), ("Keine",), ("Andere",), (None,), (" Keine",), ("yes",), ("Yes",)], "c string")
     rows = df.select(L.binarize_handcode("c").alias("h"), L.binarize_review("c").alias("r")).collect()

@@ -517,12 +517,13 @@ def reevaluate_articles(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate_plan.reevaluate_articles(_final(spark, folder), _handcodes(spark, folder))
 
 
-def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts at every stage of the chain.
+def _funnel(spark: SparkSession, folder: str, year: bool = False) -> dict[str, DataFrame]:
+    """The stages counted by the funnel jobs, in chain order.
 
     The chain runs once with its stages saved (and resumed when already
-    complete); the funnel then counts the saved tables, and the two line
-    stages are counted from the saved articles.
+    complete), and both funnel jobs share the saves; the two line stages are
+    split again from the saved articles. With ``year`` every stage carries
+    the publication ``year`` of its article (NULL when the date is missing).
     """
     tables = ["raw_articles", "model_replies", "reviews"]
     store = _store(spark, "stage_counts", folder, tables)
@@ -531,9 +532,15 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     paragraphs, topic = segment_plan.segment_paragraphs(articles, store=store)
     final = label_plan.label_articles(articles, topic, _replies(spark, folder), _reviews(spark, folder), store=store)
     queue = spark.read.parquet(store.saved("review_queue"))
-    lines = seg.split_paragraphs(articles.select("article_id", "article"))
+    keep = ["article_id", "article"]
+    if year:
+        raw = raw.select(F.year(parse_timestamp_col("time")).alias("year"))
+        articles, paragraphs, topic, queue, final = (
+            df.withColumn("year", F.year("date")) for df in (articles, paragraphs, topic, queue, final))
+        keep.append("year")
+    lines = seg.split_paragraphs(articles.select(*keep))
     kept = seg.min_length_filter(seg.drop_headlines(seg.drop_noise_lines(lines)))
-    return evaluation.stage_counts({
+    return {
         "raw_rows": raw,
         "articles": articles,
         "lines": lines,
@@ -543,7 +550,22 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
         "cue_paragraphs": seg.cue_filter(topic),
         "queued": queue,
         "final_rows": final,
-    })
+    }
+
+
+def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts at every stage of the chain."""
+    return evaluation.stage_counts(_funnel(spark, folder))
+
+
+def stage_counts_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The funnel of ``stage_counts`` split by publication year.
+
+    Searches and the review window are bounded by year, so a stage losing
+    most rows of one year points at a gap in the crawl or the replies rather
+    than at the filters. Raw rows take the year of their parsed time text.
+    """
+    return evaluation.stage_counts_by(_funnel(spark, folder, year=True), "year")
 
 
 # ---------------------------------------------------------------- harvest
@@ -910,6 +932,17 @@ ORACLE_SQL["stage_counts"] = (
     "UNION ALL SELECT 'queued', count(*) FROM queue "
     "UNION ALL SELECT 'final_rows', count(*) FROM final"
 )
+ORACLE_SQL["stage_counts_by_year"] = (
+    f"{_LABELLED}, {parsed_fields_cte('raw_articles', 'raw_years')} "
+    "SELECT 'raw_rows' AS stage, CAST(year(date) AS INTEGER) AS year, count(*) AS n FROM raw_years GROUP BY 2 "
+    + " ".join(
+        f"UNION ALL SELECT '{stage}', CAST(year(date) AS INTEGER), count(*) FROM {table} GROUP BY 2"
+        for stage, table in (("articles", "articles"), ("lines", "lines"), ("filtered_lines", "kept"),
+                             ("paragraphs", "paragraphs"), ("topic_paragraphs", "topic")))
+    + f" UNION ALL SELECT 'cue_paragraphs', CAST(year(date) AS INTEGER), count(*) FROM topic WHERE {_cue('article')} GROUP BY 2"
+    + " UNION ALL SELECT 'queued', CAST(year(date) AS INTEGER), count(*) FROM queue GROUP BY 2"
+    + " UNION ALL SELECT 'final_rows', CAST(year(date) AS INTEGER), count(*) FROM final GROUP BY 2"
+)
 ORACLE_SQL["scan_raw_shards"] = (
     "WITH d AS (SELECT DISTINCT * FROM raw_articles), "
     "single AS (SELECT shard, shard_row FROM d WHERE shard IS NOT NULL AND shard_row IS NOT NULL "

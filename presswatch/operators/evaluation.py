@@ -61,6 +61,17 @@ def label_counts(df: DataFrame, label: str = "conflict") -> DataFrame:
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
 
 
+def stage_counts_by(stages: dict[str, DataFrame], by: str) -> DataFrame:
+    """One ``(stage, by, n)`` row per named stage and value of ``by`` (NULL
+    is a value of its own). Each stage is a grouped count, so map-side partial
+    counts leave one row per task and value for the shuffle."""
+    parts = [
+        df.groupBy(by).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("stage"), by, "n")
+        for name, df in stages.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def stage_counts(stages: dict[str, DataFrame]) -> DataFrame:
     """One ``(stage, n)`` row per named stage, in the given order."""
     parts = [

@@ -98,3 +98,14 @@ def test_chain_independent_of_input_partitioning(spark, sf001):
         return sorted(map(tuple, final.collect()), key=str)
 
     assert final_rows(1) == final_rows(11)
+
+
+def test_funnel_by_year_sums_to_funnel(spark, data_root):
+    for scale in ("sf0.01", "odd"):
+        folder = os.path.join(data_root, scale)
+        total = {r.stage: r.n for r in jobs.stage_counts(spark, folder).collect()}
+        by_year = {}
+        for r in jobs.stage_counts_by_year(spark, folder).collect():
+            by_year[r.stage] = by_year.get(r.stage, 0) + r.n
+        assert by_year == total
+        assert total["raw_rows"] >= total["articles"] >= total["final_rows"]

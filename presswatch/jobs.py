@@ -512,6 +512,15 @@ def accuracy_significance(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.accuracy_significance(_pairs(spark, folder))
 
 
+def question_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Each prompt question's answers scored against the gold labels.
+
+    The article flag reads answers 2) and 3) together; scoring every
+    question on its own shows which one agrees with the human codes.
+    """
+    return evaluate_plan.question_metrics(_topic(spark, folder), _replies(spark, folder), _handcodes(spark, folder))
+
+
 def reevaluate_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Corrected article verdicts scored on re-split paragraphs."""
     return evaluate_plan.reevaluate_articles(_final(spark, folder), _handcodes(spark, folder))
@@ -784,16 +793,28 @@ ORACLE_SQL["parse_verdict"] = (
     "SELECT reply_id, CAST(regexp_matches(content, '[23]\\)\\s?[yY]es|[jJ]a') AS INTEGER) AS conflict FROM ("
     + ORACLE_SQL["extract_response_text"] + ")"
 )
+def _answer_sql(text: str, question: int) -> str:
+    word = f"lower(regexp_extract({text}, '{answer_pattern(question)}', 1))"
+    return (f"CASE WHEN {word} IN ({', '.join(repr(w) for w in K.ANSWER_YES)}) THEN 1 "
+            f"WHEN {word} IN ({', '.join(repr(w) for w in K.ANSWER_NO)}) THEN 0 END")
+
+
 ORACLE_SQL["verdict_by_question"] = (
     "SELECT reply_id, "
-    + ", ".join(
-        f"CASE WHEN lower(regexp_extract(content, '{answer_pattern(q)}', 1)) IN "
-        f"({', '.join(repr(w) for w in K.ANSWER_YES)}) THEN 1 "
-        f"WHEN lower(regexp_extract(content, '{answer_pattern(q)}', 1)) IN "
-        f"({', '.join(repr(w) for w in K.ANSWER_NO)}) THEN 0 END AS {name}"
-        for q, name in K.QUESTIONS)
+    + ", ".join(f"{_answer_sql('content', q)} AS {name}" for q, name in K.QUESTIONS)
     + " FROM (" + ORACLE_SQL["extract_response_text"] + ")"
 )
+ORACLE_SQL["question_metrics"] = (
+    f"{_GOLDEN}, qpairs AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS question, {_answer_sql('a.response_gpt', q)} AS pred, g.conflict AS truth "
+        "FROM attached a LEFT JOIN gold g ON a.id_paragraph = g.id_paragraph"
+        for q, name in K.QUESTIONS)
+    + "), cells AS (SELECT question, count(*) FILTER (WHERE pred = 1 AND truth = 1) AS tp, "
+    "count(*) FILTER (WHERE pred = 1 AND truth <> 1) AS fp, count(*) FILTER (WHERE pred <> 1 AND truth = 1) AS fn, "
+    "count(*) FILTER (WHERE pred <> 1 AND truth <> 1) AS tn FROM qpairs GROUP BY question) "
+    + METRICS_SELECT.replace("SELECT tp,", "SELECT question, tp,", 1)
+)
 ORACLE_SQL["page_lookup"] = (
     "WITH grid AS (" + ORACLE_SQL["search_url_grid"] + "), ok AS (SELECT url, page_id, html FROM ("
     "SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn "

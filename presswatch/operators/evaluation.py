@@ -44,6 +44,14 @@ def classification_metrics(df: DataFrame, pred: str = "conflict", truth: str = "
     return counts(df, pred, truth, positive).select(*metric_columns())
 
 
+def metrics_by(df: DataFrame, by: str, pred: str = "conflict", truth: str = "conflict_correct",
+               positive: int = 1) -> DataFrame:
+    """``classification_metrics`` per value of ``by``: the four counts are
+    partial per task, so only a few rows per task and group are shuffled.
+    Rows with a NULL side are not counted, but their group still appears."""
+    return df.groupBy(by).agg(*confusion_counts(pred, truth, positive)).select(by, *metric_columns())
+
+
 def accuracy_significance(df: DataFrame, pred: str = "conflict", truth: str = "conflict_correct",
                           level: float = 0.95) -> DataFrame:
     """Exact accuracy interval, accuracy p-value and McNemar p-value."""

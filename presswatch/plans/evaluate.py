@@ -6,8 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presswatch import constants as K
+from presswatch.functions.labels import answer_to_question
 from presswatch.operators.annotation import join_gold_by_text
-from presswatch.operators.evaluation import classification_metrics, full_report
+from presswatch.operators.evaluation import classification_metrics, full_report, metrics_by
+from presswatch.operators.labelling import attach_model_replies
 from presswatch.operators.segment import dedup_paragraphs, filtered_lines
 from presswatch.plans.gold import attach_gold, gold_table
 from presswatch.plans.label import paragraph_verdicts
@@ -29,6 +32,22 @@ def evaluate_classifier(topic: DataFrame, replies: DataFrame, handcodes: DataFra
     return save(store, "evaluation_report", full_report(scored_pairs(topic, replies, handcodes)))
 
 
+def question_pairs(topic: DataFrame, replies: DataFrame, handcodes: DataFrame) -> DataFrame:
+    """``id_paragraph, question, pred, conflict_correct``: every topic
+    paragraph's answer to each prompt question beside its gold label (once
+    per matching hand code). Four narrow rows per paragraph, no extra join."""
+    answers = [answer_to_question("response_gpt", q).alias(name) for q, name in K.QUESTIONS]
+    answered = attach_model_replies(topic, replies).select("id_paragraph", *answers)
+    pairs = attach_gold(answered, gold_table(topic, handcodes))
+    return pairs.unpivot(["id_paragraph", "conflict_correct"], [name for _, name in K.QUESTIONS], "question", "pred")
+
+
+def question_metrics(topic: DataFrame, replies: DataFrame, handcodes: DataFrame) -> DataFrame:
+    """One metrics row per prompt question, each answer scored on its own
+    against the gold labels."""
+    return metrics_by(question_pairs(topic, replies, handcodes), "question", pred="pred")
+
+
 def resplit_paragraphs(final: DataFrame, pred: str = "conflict_improved") -> DataFrame:
     """Final articles split again (no ids, no topic filter), deduplicated on
     text keeping the smallest (article_id, pos), with ``pred`` on every

@@ -46,3 +46,18 @@ def test_label_and_stage_counts(spark):
     assert dict(evaluation.label_counts(df).collect()) == {1: 2, 0: 1, None: 1}
     counts = evaluation.stage_counts({"all": df, "ones": df.where(F.col("conflict") == 1)}).collect()
     assert [(r.stage, r.n) for r in counts] == [("all", 4), ("ones", 2)]
+
+
+def test_metrics_by_matches_ungrouped(spark):
+    rows = [
+        ("a", 1, 1), ("a", 1, 0), ("a", 0, 0), ("a", 0, 0), ("a", None, 1), ("a", 0, None),
+        ("b", 1, 1), ("b", 1, 1), ("b", 0, 1),
+        ("c", None, 0), ("c", 1, None),
+    ]
+    df = spark.createDataFrame(rows, "g string, pred int, truth int")
+    got = {r.g: r.asDict() for r in evaluation.metrics_by(df, "g", pred="pred", truth="truth").collect()}
+    assert set(got) == {"a", "b", "c"}
+    assert (got["c"]["tp"], got["c"]["fp"], got["c"]["fn"], got["c"]["tn"]) == (0, 0, 0, 0)
+    for g in ("a", "b"):
+        want = evaluation.classification_metrics(df.where(f"g = '{g}'"), pred="pred", truth="truth").first().asDict()
+        assert {k: v for k, v in got[g].items() if k != "g"} == want

@@ -521,6 +521,17 @@ def question_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate_plan.question_metrics(_topic(spark, folder), _replies(spark, folder), _handcodes(spark, folder))
 
 
+def attacks_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of articles reporting an attack on the judiciary, per year.
+
+    The study's time series: per publication year, the clean articles, those
+    with a model verdict, those flagged after review and correction, and the
+    flagged share among articles with a verdict (years outside the review
+    window keep the model's verdict).
+    """
+    return evaluation.yearly_attack_share(_final(spark, folder))
+
+
 def reevaluate_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Corrected article verdicts scored on re-split paragraphs."""
     return evaluate_plan.reevaluate_articles(_final(spark, folder), _handcodes(spark, folder))
@@ -964,6 +975,14 @@ ORACLE_SQL["stage_counts_by_year"] = (
     + " UNION ALL SELECT 'queued', CAST(year(date) AS INTEGER), count(*) FROM queue GROUP BY 2"
     + " UNION ALL SELECT 'final_rows', CAST(year(date) AS INTEGER), count(*) FROM final GROUP BY 2"
 )
+ORACLE_SQL["attacks_by_year"] = (
+    f"{_LABELLED}, per_article AS (SELECT article_id, max(CAST(year(date) AS INTEGER)) AS year, "
+    "max(CASE WHEN conflict IS NOT NULL THEN 1 ELSE 0 END) AS has, max(CASE WHEN conflict = 1 THEN 1 ELSE 0 END) AS flag, "
+    "max(CASE WHEN conflict_improved IS NOT NULL THEN 1 ELSE 0 END) AS rev FROM final GROUP BY article_id) "
+    "SELECT year, count(*) AS articles, sum(has) AS with_verdict, sum(flag) AS flagged, sum(rev) AS reviewed, "
+    "CASE WHEN sum(has) = 0 THEN NULL ELSE CAST(sum(flag) AS DOUBLE) / sum(has) END AS share "
+    "FROM per_article GROUP BY year"
+)
 ORACLE_SQL["scan_raw_shards"] = (
     "WITH d AS (SELECT DISTINCT * FROM raw_articles), "
     "single AS (SELECT shard, shard_row FROM d WHERE shard IS NOT NULL AND shard_row IS NOT NULL "

@@ -64,6 +64,31 @@ def full_report(df: DataFrame, pred: str = "conflict", truth: str = "conflict_co
     return counts(df, pred, truth, positive).select(*metric_columns(), *significance_columns(level))
 
 
+def yearly_attack_share(final: DataFrame, key: str = "article_id", date: str = "date",
+                        verdict: str = "conflict", review: str = "conflict_improved") -> DataFrame:
+    """Per publication ``year``: ``articles``, those with a verdict
+    (``with_verdict``), those flagged (``flagged``, verdict 1), those with a
+    human review (``reviewed``) and ``share`` = flagged / with_verdict.
+
+    An article counts once even when shared review texts repeat its row; a
+    repeated article is flagged when any of its rows is. The first grouping
+    (by article) shuffles four narrow columns, the second one row per task and
+    year.
+    """
+    per_article = final.groupBy(key).agg(
+        F.max(F.year(date)).alias("year"),
+        F.max(F.col(verdict).isNotNull().cast("int")).alias("_has"),
+        F.max((F.col(verdict) == 1).cast("int")).alias("_flag"),
+        F.max(F.col(review).isNotNull().cast("int")).alias("_rev"),
+    )
+    return per_article.groupBy("year").agg(
+        F.count(F.lit(1)).alias("articles"),
+        F.sum("_has").alias("with_verdict"),
+        F.sum(F.coalesce(F.col("_flag"), F.lit(0))).alias("flagged"),
+        F.sum("_rev").alias("reviewed"),
+    ).withColumn("share", F.try_divide(F.col("flagged").cast("double"), F.col("with_verdict")))
+
+
 def label_counts(df: DataFrame, label: str = "conflict") -> DataFrame:
     """Row count per label value, NULL as its own group."""
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("n"))

@@ -61,3 +61,26 @@ def test_metrics_by_matches_ungrouped(spark):
     for g in ("a", "b"):
         want = evaluation.classification_metrics(df.where(f"g = '{g}'"), pred="pred", truth="truth").first().asDict()
         assert {k: v for k, v in got[g].items() if k != "g"} == want
+
+
+def test_yearly_attack_share_counts_articles_once(spark):
+    import datetime as dt
+
+    d = dt.datetime
+    rows = [
+        (1, d(2019, 3, 1), 1, None),
+        (2, d(2019, 5, 1), 0, 1),
+        (2, d(2019, 5, 1), 1, 1),      # the same article twice (shared review text)
+        (3, d(2019, 7, 1), None, None),
+        (4, d(2020, 1, 1), 0, None),
+        (5, None, 1, None),
+        (6, None, None, None),
+    ]
+    df = spark.createDataFrame(rows, "article_id long, date timestamp_ntz, conflict int, conflict_improved int")
+    got = {r.year: (r.articles, r.with_verdict, r.flagged, r.reviewed, r.share)
+           for r in evaluation.yearly_attack_share(df).collect()}
+    assert got == {
+        2019: (3, 2, 2, 1, 1.0),
+        2020: (1, 1, 0, 0, 0.0),
+        None: (2, 1, 1, 0, 1.0),
+    }

@@ -75,12 +75,18 @@ BUCKET_WIDTH = 1 << 17
 
 
 def number_articles(df: DataFrame, order: tuple[str, str] = ("shard", "shard_row"),
-                    width: int = BUCKET_WIDTH) -> DataFrame:
+                    width: int = BUCKET_WIDTH, tie_break: tuple[str, ...] = ("article",)) -> DataFrame:
     """``article_id`` 1..N in (shard, shard_row) order, and ``id`` as its
-    decimal string."""
+    decimal string.
+
+    Should a position repeat (a shard written twice), the ``tie_break``
+    columns present in ``df`` order the copies, so numbers never depend on
+    partitioning; with unique positions they cost nothing.
+    """
     first, second = order
     bucket = F.struct(F.col(first).alias("a"), F.floor(F.col(second) / width).alias("b"))
-    numbered = number_rows(df, list(order), bucket, out="article_id")
+    ties = [c for c in tie_break if c in df.columns and c not in order]
+    numbered = number_rows(df, list(order) + ties, bucket, out="article_id")
     return numbered.withColumn("id", F.col("article_id").cast("string"))
 
 

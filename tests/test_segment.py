@@ -52,6 +52,17 @@ def test_number_rows_gap_free_any_partitioning(spark):
         assert all(r.id == str(r.article_id) for r in rows)
 
 
+def test_number_articles_repeated_positions_any_partitioning(spark):
+    # A third of the positions appear twice, with different bodies.
+    df = spark.range(0, 2000).select(
+        (F.col("id") % 3).cast("int").alias("shard"), (F.col("id") % 500).alias("shard_row"),
+        F.concat(F.lit("body "), F.col("id").cast("string")).alias("article"))
+    runs = [sorted((r.article, r.article_id) for r in
+                   ordering.number_articles(df.repartition(parts), width=37).collect()) for parts in (1, 11)]
+    assert runs[0] == runs[1]
+    assert sorted(a for _, a in runs[0]) == list(range(1, 2001))
+
+
 def test_keep_first_independent_of_partitioning(spark):
     # A hot key: one body repeated in a third of all rows.
     df = spark.range(0, 3000).select(

@@ -45,7 +45,7 @@ from presswatch.plans.gold import GOLD_SET_CTE
 from presswatch.plans.label import LABEL_ARTICLES_CTE
 from presswatch.plans.segment import SEGMENT_PARAGRAPHS_CTE
 from presswatch.plans.stages import StageStore
-from presswatch.session import input_fingerprint, run_dir, work_dir
+from presswatch.session import code_digest, input_fingerprint, run_dir, work_dir
 from presswatch.sources import crawl as crawl_src
 from presswatch.sources import shards
 from presswatch.sources.stages import stage_checkpoint
@@ -91,7 +91,8 @@ STAGE_SCOPE_CONF = "presswatch.stage.scope"
 def _store(spark: SparkSession, job: str, folder: str, tables: list[str]) -> StageStore:
     paths = [f"{folder.rstrip('/')}/{t}.parquet" for t in tables]
     scope = spark.conf.get(STAGE_SCOPE_CONF, "shared")
-    return StageStore(f"{work_dir(spark)}/presswatch-stages/{scope}/{job}/{input_fingerprint(spark, paths, job)}")
+    key = input_fingerprint(spark, paths, f"{job}:{code_digest()}")
+    return StageStore(f"{work_dir(spark)}/presswatch-stages/{scope}/{job}/{key}")
 
 
 def _quarantine(df: DataFrame, spark: SparkSession, name: str) -> None:
@@ -99,12 +100,18 @@ def _quarantine(df: DataFrame, spark: SparkSession, name: str) -> None:
     df.write.mode("errorifexists").parquet(f"{run_dir(spark, 'quarantine')}/{name}")
 
 
+# The helpers below read a stage back when its whole job (clean_articles,
+# segment_paragraphs, label_articles) has already saved it for the same
+# inputs and code, and otherwise plan it lazily without writing anything.
+
 def _articles(spark, folder) -> DataFrame:
-    return clean_plan.clean_articles(_raw(spark, folder))
+    store = _store(spark, "clean_articles", folder, ["raw_articles"])
+    return store.resume("articles", clean_plan.clean_articles(_raw(spark, folder)))
 
 
 def _topic(spark, folder) -> DataFrame:
-    return segment_plan.segment_paragraphs(_articles(spark, folder))[1]
+    store = _store(spark, "segment_paragraphs", folder, ["raw_articles"])
+    return store.resume("topic_paragraphs", segment_plan.segment_paragraphs(_articles(spark, folder))[1])
 
 
 def _lines(spark, folder) -> DataFrame:
@@ -139,9 +146,11 @@ def _reviewed_articles(spark, folder) -> DataFrame:
 
 
 def _final(spark, folder) -> DataFrame:
+    store = _store(spark, "label_articles", folder, ["raw_articles", "model_replies", "reviews"])
     articles = _articles(spark, folder)
     topic = segment_plan.segment_paragraphs(articles)[1]
-    return label_plan.label_articles(articles, topic, _replies(spark, folder), _reviews(spark, folder))
+    final = label_plan.label_articles(articles, topic, _replies(spark, folder), _reviews(spark, folder))
+    return store.resume("final_articles", final)
 
 
 def _pairs(spark, folder) -> DataFrame:

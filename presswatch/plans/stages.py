@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presswatch.sources.stages import latest_complete, stage_checkpoint
+from presswatch.sources.stages import latest_complete, schema_tag, stage_checkpoint
 
 
 @dataclass(frozen=True)
@@ -24,6 +24,14 @@ class StageStore:
     def save(self, name: str, df: DataFrame) -> DataFrame:
         return stage_checkpoint(df, self.path(name), reuse=self.reuse)
 
+    def resume(self, name: str, df: DataFrame) -> DataFrame:
+        """The newest complete save of stage ``name`` when one matches ``df``'s
+        schema, else ``df`` itself; nothing is written. Lets a job read what
+        another job already saved for the same inputs instead of recomputing."""
+        spark = df.sparkSession
+        found = latest_complete(spark, self.path(name), schema_tag(df.schema)) if self.reuse else None
+        return spark.read.schema(df.schema).parquet(found) if found else df
+
     def saved(self, name: str) -> str:
         """Folder of the newest complete version of a saved stage."""
         found = latest_complete(SparkSession.getActiveSession(), self.path(name), None)

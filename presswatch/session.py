@@ -65,6 +65,33 @@ def ship_package(spark: SparkSession) -> None:
         _SHIPPED.add(key)
 
 
+_CODE_DIGEST: list[str] = []
+
+
+def code_digest() -> str:
+    """Short digest of this package's source files (computed once).
+
+    Stage folders are keyed by it too, so a changed job never resumes stages
+    saved by an earlier version of the code.
+    """
+    import hashlib
+
+    with _LOCK:
+        if not _CODE_DIGEST:
+            h = hashlib.sha1()
+            pkg_dir = os.path.dirname(os.path.abspath(__file__))
+            for base, dirs, files in os.walk(pkg_dir):
+                dirs[:] = sorted(d for d in dirs if d != "__pycache__")
+                for f in sorted(files):
+                    if f.endswith((".py", ".sql")):
+                        full = os.path.join(base, f)
+                        h.update(os.path.relpath(full, pkg_dir).encode())
+                        with open(full, "rb") as fh:
+                            h.update(fh.read())
+            _CODE_DIGEST.append(h.hexdigest()[:12])
+        return _CODE_DIGEST[0]
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:
     """Short digest of input paths, sizes and modification times.
 

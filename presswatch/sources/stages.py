@@ -49,12 +49,29 @@ def latest_complete(spark: SparkSession, path: str, tag: str | None = None) -> s
     return versions[-1] if versions else None
 
 
+def _as_nullable(node):
+    """Schema JSON with every field, element and value marked nullable."""
+    if isinstance(node, dict):
+        out = {k: _as_nullable(v) for k, v in node.items()}
+        for flag in ("nullable", "containsNull", "valueContainsNull"):
+            if flag in out:
+                out[flag] = True
+        return out
+    if isinstance(node, list):
+        return [_as_nullable(v) for v in node]
+    return node
+
+
 def schema_tag(schema) -> str:
-    """Short digest of a schema; a saved stage is resumed only by a plan of
-    the same schema."""
+    """Short digest of a schema's names and types; a saved stage is resumed
+    only by a plan of the same schema. Nullability is left out: saved stages
+    read back as nullable, so a plan built on a resumed stage and one
+    computed from scratch get the same tag."""
     import hashlib
+    import json
 
-    return "s" + hashlib.sha1(schema.json().encode()).hexdigest()[:10]
+    text = json.dumps(_as_nullable(schema.jsonValue()), sort_keys=True)
+    return "s" + hashlib.sha1(text.encode()).hexdigest()[:10]
 
 
 def new_version_path(path: str, tag: str = "") -> str:

@@ -3,6 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from presswatch.plans.stages import StageStore
 from presswatch.sources import crawl, shards
 from presswatch.sources.stages import complete_versions, stage_checkpoint
 
@@ -25,6 +26,18 @@ def test_stage_checkpoint_reuse_and_incomplete(spark, scratch):
     assert len(complete_versions(spark, path)) == 2
 
 
+def test_stage_store_resume_reads_only_matching_saves(spark, scratch):
+    store = StageStore(os.path.join(scratch, "job"))
+    computed = spark.range(10).withColumn("half", F.col("id") / 2)
+    assert store.resume("stage", computed) is computed
+    store.save("stage", computed.where("id < 3"))
+    resumed = store.resume("stage", computed)
+    assert resumed is not computed and resumed.count() == 3
+    other = spark.range(10).withColumn("half", F.col("id").cast("string"))
+    assert store.resume("stage", other) is other
+    assert StageStore(os.path.join(scratch, "job"), reuse=False).resume("stage", computed) is computed
+
+
 def test_write_raw_shards_round_trip(spark, scratch):
     rows = [(1, i, f"Text {i}\nZeile", "T", "NA", "5. Jänner 2016, 09:07", f"https://n.example/{i}") for i in range(50)]
     rows.append((2, 1, None, None, None, None, None))

@@ -530,6 +530,16 @@ def question_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate_plan.question_metrics(_topic(spark, folder), _replies(spark, folder), _handcodes(spark, folder))
 
 
+def detection_by_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Model detection rate per hand-coded target of the criticism.
+
+    The coders name which part of the judiciary is attacked (courts,
+    prosecutors, the constitutional court, judges, ...); the share of those
+    paragraphs the model flags shows which targets it misses.
+    """
+    return evaluate_plan.detection_by_target(_topic(spark, folder), _replies(spark, folder), _handcodes(spark, folder))
+
+
 def attacks_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Share of articles reporting an attack on the judiciary, per year.
 
@@ -984,6 +994,13 @@ ORACLE_SQL["stage_counts_by_year"] = (
     + " UNION ALL SELECT 'queued', CAST(year(date) AS INTEGER), count(*) FROM queue GROUP BY 2"
     + " UNION ALL SELECT 'final_rows', CAST(year(date) AS INTEGER), count(*) FROM final GROUP BY 2"
 )
+ORACLE_SQL["detection_by_target"] = (
+    f"{_GOLDEN} SELECT g.conflict_handcode AS target, count(*) AS codes, count(c.conflict) AS with_verdict, "
+    "count(*) FILTER (WHERE c.conflict = 1) AS flagged, "
+    "CASE WHEN count(c.conflict) = 0 THEN NULL ELSE CAST(count(*) FILTER (WHERE c.conflict = 1) AS DOUBLE) "
+    "/ count(c.conflict) END AS share "
+    "FROM gold g JOIN classified c ON g.id_paragraph = c.id_paragraph GROUP BY g.conflict_handcode"
+)
 ORACLE_SQL["attacks_by_year"] = (
     f"{_LABELLED}, per_article AS (SELECT article_id, max(CAST(year(date) AS INTEGER)) AS year, "
     "max(CASE WHEN conflict IS NOT NULL THEN 1 ELSE 0 END) AS has, max(CASE WHEN conflict = 1 THEN 1 ELSE 0 END) AS flag, "

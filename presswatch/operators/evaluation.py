@@ -89,6 +89,17 @@ def yearly_attack_share(final: DataFrame, key: str = "article_id", date: str = "
     ).withColumn("share", F.try_divide(F.col("flagged").cast("double"), F.col("with_verdict")))
 
 
+def detection_by(df: DataFrame, by: str, pred: str = "conflict") -> DataFrame:
+    """Per value of ``by`` (NULL is a value of its own): ``codes`` (rows),
+    ``with_verdict`` (non-NULL ``pred``), ``flagged`` (``pred`` = 1) and
+    ``share`` = flagged / with_verdict. Counts are partial per task."""
+    return df.groupBy(by).agg(
+        F.count(F.lit(1)).alias("codes"),
+        F.count(pred).alias("with_verdict"),
+        F.count_if(F.col(pred) == 1).alias("flagged"),
+    ).withColumn("share", F.try_divide(F.col("flagged").cast("double"), F.col("with_verdict")))
+
+
 def label_counts(df: DataFrame, label: str = "conflict") -> DataFrame:
     """Row count per label value, NULL as its own group."""
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("n"))

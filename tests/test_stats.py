@@ -84,3 +84,10 @@ def test_yearly_attack_share_counts_articles_once(spark):
         2020: (1, 1, 0, 0, 0.0),
         None: (2, 1, 1, 0, 1.0),
     }
+
+
+def test_detection_by_keeps_null_groups_and_unjudged_rows(spark):
+    rows = [("VfGH", 1), ("VfGH", 0), ("VfGH", None), ("Keine", 0), ("Keine", 1), (None, None), ("", 0)]
+    df = spark.createDataFrame(rows, "target string, conflict int")
+    got = {r.target: (r.codes, r.with_verdict, r.flagged, r.share) for r in evaluation.detection_by(df, "target").collect()}
+    assert got == {"VfGH": (3, 2, 1, 0.5), "Keine": (2, 2, 1, 0.5), None: (1, 0, 0, None), "": (1, 1, 0, 0.0)}

@@ -1,6 +1,7 @@
 import os
 import sys
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -22,6 +23,8 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="presswatch-test-work-"))
+    # Stages saved by earlier test sessions in a shared work folder are never resumed.
+    session.conf.set("presswatch.stage.scope", f"tests-{uuid.uuid4().hex[:12]}")
     yield session
 
 

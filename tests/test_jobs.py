@@ -109,3 +109,20 @@ def test_funnel_by_year_sums_to_funnel(spark, data_root):
             by_year[r.stage] = by_year.get(r.stage, 0) + r.n
         assert by_year == total
         assert total["raw_rows"] >= total["articles"] >= total["final_rows"]
+
+
+def test_helpers_read_saved_whole_job_stages(spark, sf001):
+    import uuid
+
+    before = spark.conf.get("presswatch.stage.scope", "shared")
+    spark.conf.set("presswatch.stage.scope", f"reuse-{uuid.uuid4().hex[:12]}")
+    try:
+        lazy = jobs._final(spark, sf001)
+        assert not any("/final_articles/" in p for p in lazy.inputFiles())
+        saved = jobs.label_articles(spark, sf001)
+        resumed = jobs._final(spark, sf001)
+        assert any("/final_articles/" in p for p in resumed.inputFiles())
+        assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, saved.collect()), key=repr)
+        assert sorted(map(tuple, lazy.collect()), key=repr) == sorted(map(tuple, saved.collect()), key=repr)
+    finally:
+        spark.conf.set("presswatch.stage.scope", before)

@@ -4,12 +4,24 @@ moved to one partition, and scans read only the columns a job needs."""
 import contextlib
 import io
 import re
+import uuid
+
+import pytest
 
 from presswatch import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "PythonMapInArrow")
 
 
+@pytest.fixture(autouse=True)
+def fresh_stage_scope(spark):
+    """Plan checks look at computed plans, so no saved stage may stand in."""
+    before = spark.conf.get("presswatch.stage.scope", "shared")
+    spark.conf.set("presswatch.stage.scope", f"plans-{uuid.uuid4().hex[:12]}")
+    yield
+    spark.conf.set("presswatch.stage.scope", before)
+
+
 def formatted(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -29,6 +41,10 @@ def test_native_chain_has_no_python(spark, sf001):
         "metrics": jobs.classification_metrics(spark, sf001),
         "reevaluate": jobs.reevaluate_articles(spark, sf001),
         "replies": jobs.attach_model_replies(spark, sf001),
+        "questions": jobs.question_metrics(spark, sf001),
+        "targets": jobs.detection_by_target(spark, sf001),
+        "years": jobs.attacks_by_year(spark, sf001),
+        "funnel": jobs.stage_counts_by_year(spark, sf001),
     }
     for name, df in frames.items():
         plan = formatted(df)

@@ -145,12 +145,19 @@ def _reviewed_articles(spark, folder) -> DataFrame:
     return labelling.join_review_by_id(_flagged(spark, folder), reviewed)
 
 
-def _final(spark, folder) -> DataFrame:
-    store = _store(spark, "label_articles", folder, ["raw_articles", "model_replies", "reviews"])
+def _final_plan(spark, folder) -> DataFrame:
+    """The final article table as one lazy plan (nothing written)."""
     articles = _articles(spark, folder)
     topic = segment_plan.segment_paragraphs(articles)[1]
-    final = label_plan.label_articles(articles, topic, _replies(spark, folder), _reviews(spark, folder))
-    return store.resume("final_articles", final)
+    return label_plan.label_articles(articles, topic, _replies(spark, folder), _reviews(spark, folder))
+
+
+def _final(spark, folder) -> DataFrame:
+    """The final article table for the analyses built on it: the saved
+    stages of ``label_articles`` for these inputs, computed and saved once
+    when missing, so each analysis reads one table instead of re-running the
+    chain in several branches, and a lost executor costs one stage."""
+    return label_articles(spark, folder)
 
 
 def _pairs(spark, folder) -> DataFrame:

@@ -117,12 +117,14 @@ def test_helpers_read_saved_whole_job_stages(spark, sf001):
     before = spark.conf.get("presswatch.stage.scope", "shared")
     spark.conf.set("presswatch.stage.scope", f"reuse-{uuid.uuid4().hex[:12]}")
     try:
-        lazy = jobs._final(spark, sf001)
-        assert not any("/final_articles/" in p for p in lazy.inputFiles())
-        saved = jobs.label_articles(spark, sf001)
-        resumed = jobs._final(spark, sf001)
-        assert any("/final_articles/" in p for p in resumed.inputFiles())
-        assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, saved.collect()), key=repr)
-        assert sorted(map(tuple, lazy.collect()), key=repr) == sorted(map(tuple, saved.collect()), key=repr)
+        assert not any("/articles/" in p for p in jobs._articles(spark, sf001).inputFiles())
+        lazy = jobs._final_plan(spark, sf001)
+        first = jobs._final(spark, sf001)
+        again = jobs._final(spark, sf001)
+        assert any("/final_articles/" in p for p in first.inputFiles())
+        assert sorted(first.inputFiles()) == sorted(again.inputFiles())
+        jobs.clean_articles(spark, sf001)
+        assert any("/articles/" in p for p in jobs._articles(spark, sf001).inputFiles())
+        assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, lazy.collect()), key=repr)
     finally:
         spark.conf.set("presswatch.stage.scope", before)

@@ -37,7 +37,7 @@ def test_native_chain_has_no_python(spark, sf001):
     frames = {
         "articles": jobs._articles(spark, sf001),
         "topic": jobs._topic(spark, sf001),
-        "final": jobs._final(spark, sf001),
+        "final": jobs._final_plan(spark, sf001),
         "metrics": jobs.classification_metrics(spark, sf001),
         "reevaluate": jobs.reevaluate_articles(spark, sf001),
         "replies": jobs.attach_model_replies(spark, sf001),
@@ -52,7 +52,7 @@ def test_native_chain_has_no_python(spark, sf001):
 
 
 def test_single_partition_exchanges_carry_only_bucket_counts(spark, sf001):
-    plan = formatted(jobs._final(spark, sf001))
+    plan = formatted(jobs._final_plan(spark, sf001))
     singles = [d for d in node_details(plan) if d.startswith("Exchange") and "SinglePartition" in d]
     assert singles, "numbering should gather its small bucket table"
     for d in singles:

@@ -53,3 +53,26 @@ def test_verdict_matches_python(spark, values):
     pattern = re.compile(r"[23]\)\s?[yY]es|[jJ]a")
     got = run(spark, values, L.parse_verdict)
     assert got == [int(bool(pattern.search(v))) for v in values]
+
+
+ANSWER_TOKENS = st.sampled_from(
+    ["2)", "3)", "4)", "5)", "12)", "ja", "Ja", "JA", "nein", "Nein", "yes", "No", "Jahr", "ö", "ß", ".", ",",
+     " ", "  ", "\t", "\n", " ", "1", "x"])
+ANSWERS = st.lists(ANSWER_TOKENS, max_size=14).map("".join)
+
+
+def py_answer(text, question):
+    # Java's \s without the Unicode flag is ASCII white space only.
+    m = re.search(rf"(?:^|[^0-9]){question}\)[ \t\n\x0b\f\r]*([^\W\d_]+)", text)
+    if not m:
+        return None
+    word = m.group(1).lower()
+    return 1 if word in ("ja", "yes") else 0 if word in ("nein", "no") else None
+
+
+@SETTINGS
+@given(st.lists(ANSWERS, min_size=1, max_size=20))
+def test_answer_to_question_matches_python(spark, values):
+    for q in (2, 3, 4, 5):
+        got = run(spark, values, lambda c, q=q: L.answer_to_question(c, q))
+        assert got == [py_answer(v, q) for v in values], q

@@ -35,7 +35,8 @@ def evaluate_classifier(topic: DataFrame, replies: DataFrame, handcodes: DataFra
 def question_pairs(topic: DataFrame, replies: DataFrame, handcodes: DataFrame) -> DataFrame:
     """``id_paragraph, question, pred, conflict_correct``: every topic
     paragraph's answer to each prompt question beside its gold label (once
-    per matching hand code). Four narrow rows per paragraph, no extra join."""
+    per matching hand code). The answers are parsed side by side and
+    unpivoted after the gold join, so the join runs once, not per question."""
     answers = [answer_to_question("response_gpt", q).alias(name) for q, name in K.QUESTIONS]
     answered = attach_model_replies(topic, replies).select("id_paragraph", *answers)
     pairs = attach_gold(answered, gold_table(topic, handcodes))

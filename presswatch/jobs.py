@@ -100,9 +100,10 @@ def _quarantine(df: DataFrame, spark: SparkSession, name: str) -> None:
     df.write.mode("errorifexists").parquet(f"{run_dir(spark, 'quarantine')}/{name}")
 
 
-# The helpers below read a stage back when its whole job (clean_articles,
-# segment_paragraphs, label_articles) has already saved it for the same
+# `_articles` and `_topic` read a stage back when its whole job
+# (clean_articles, segment_paragraphs) has already saved it for the same
 # inputs and code, and otherwise plan it lazily without writing anything.
+# `_final` goes through label_articles itself, which saves its stages.
 
 def _articles(spark, folder) -> DataFrame:
     store = _store(spark, "clean_articles", folder, ["raw_articles"])

@@ -548,6 +548,18 @@ def detection_by_target(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate_plan.detection_by_target(_topic(spark, folder), _replies(spark, folder), _handcodes(spark, folder))
 
 
+def coder_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Reliability of the hand coding: Fleiss' kappa over tasks coded more
+    than once, for the chosen target class (``scheme`` = ``class``) and for
+    the attack / no attack label the gold set uses (``attack``). Blank
+    classes count as a class; NULL codes are left out."""
+    codes = _handcodes(spark, folder).select(
+        "task_id", F.col("conflict_handcode").alias("cls"), binarize_handcode_col("conflict_handcode").alias("attack"))
+    by_class = evaluation.fleiss_kappa(codes, "task_id", "cls").select(F.lit("class").alias("scheme"), "*")
+    by_attack = evaluation.fleiss_kappa(codes, "task_id", "attack").select(F.lit("attack").alias("scheme"), "*")
+    return by_class.unionByName(by_attack)
+
+
 def attacks_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Share of articles reporting an attack on the judiciary, per year.
 
@@ -1009,6 +1021,28 @@ ORACLE_SQL["detection_by_target"] = (
     "/ count(c.conflict) END AS share "
     "FROM gold g JOIN classified c ON g.id_paragraph = c.id_paragraph GROUP BY g.conflict_handcode"
 )
+def _fleiss_sql(scheme: str, label: str) -> str:
+    return (
+        f"SELECT '{scheme}' AS scheme, count(*) AS items, coalesce(sum(ni), 0) AS ratings, "
+        "avg(CAST(sq - ni AS DOUBLE) / (ni * (ni - 1))) AS observed, "
+        "(SELECT CAST(sum(nj * nj) AS DOUBLE) FROM (SELECT sum(c.nij) AS nj FROM cells_" + scheme
+        + " c JOIN items_" + scheme + " USING (task_id) GROUP BY c.lbl)) / (sum(ni) * sum(ni)) AS expected "
+        f"FROM items_{scheme}"
+    )
+
+
+ORACLE_SQL["coder_agreement"] = (
+    "WITH coded AS (SELECT task_id, conflict_handcode AS cls, CASE WHEN conflict_handcode IS NULL THEN NULL "
+    "WHEN conflict_handcode IN ('', 'Keine') THEN 0 ELSE 1 END AS attack FROM handcodes), "
+    + ", ".join(
+        f"cells_{scheme} AS (SELECT task_id, {label} AS lbl, count(*) AS nij FROM coded WHERE {label} IS NOT NULL "
+        f"GROUP BY task_id, {label}), items_{scheme} AS (SELECT task_id, sum(nij) AS ni, sum(nij * nij) AS sq "
+        f"FROM cells_{scheme} GROUP BY task_id HAVING sum(nij) >= 2), k_{scheme} AS ({_fleiss_sql(scheme, label)})"
+        for scheme, label in (("class", "cls"), ("attack", "attack")))
+    + " SELECT scheme, items, ratings, observed, expected, "
+    "CASE WHEN expected = 1 THEN NULL ELSE (observed - expected) / (1 - expected) END AS kappa "
+    "FROM (SELECT * FROM k_class UNION ALL SELECT * FROM k_attack)"
+)
 ORACLE_SQL["attacks_by_year"] = (
     f"{_LABELLED}, per_article AS (SELECT article_id, max(CAST(year(date) AS INTEGER)) AS year, "
     "max(CASE WHEN conflict IS NOT NULL THEN 1 ELSE 0 END) AS has, max(CASE WHEN conflict = 1 THEN 1 ELSE 0 END) AS flag, "

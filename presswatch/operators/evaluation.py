@@ -100,6 +100,46 @@ def detection_by(df: DataFrame, by: str, pred: str = "conflict") -> DataFrame:
     ).withColumn("share", F.try_divide(F.col("flagged").cast("double"), F.col("with_verdict")))
 
 
+def fleiss_kappa(ratings: DataFrame, item: str, label: str) -> DataFrame:
+    """Agreement of repeated ratings of the same items: one row ``items``,
+    ``ratings``, ``observed``, ``expected``, ``kappa`` (Fleiss, for any
+    number of ratings per item).
+
+    Only items with two or more non-NULL ratings count. Everything comes from
+    per-item class counts (partial per task, never pairs of ratings): for
+    item i with n_i ratings and n_ij in class j, the observed agreement is the
+    mean of (sum_j n_ij^2 - n_i) / (n_i (n_i - 1)), the expected one is
+    sum_j p_j^2 with p_j the share of all ratings in class j.
+    """
+    cells = ratings.where(F.col(label).isNotNull()).groupBy(item, label).agg(F.count(F.lit(1)).alias("_nij"))
+    per_item = cells.groupBy(item).agg(F.sum("_nij").alias("_ni"), F.sum(F.col("_nij") * F.col("_nij")).alias("_sq"))
+    repeated = per_item.where(F.col("_ni") >= 2)
+    item_part = repeated.agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("_ni").alias("ratings"),
+        F.avg((F.col("_sq") - F.col("_ni")) / (F.col("_ni") * (F.col("_ni") - 1))).alias("observed"),
+        F.lit(None).cast("double").alias("_pj_sq"),
+    )
+    classes = cells.join(repeated.select(item), item).groupBy(label).agg(F.sum("_nij").alias("_nj"))
+    class_part = classes.agg(
+        F.lit(None).cast("long").alias("items"),
+        F.lit(None).cast("long").alias("ratings"),
+        F.lit(None).cast("double").alias("observed"),
+        F.sum(F.col("_nj") * F.col("_nj")).cast("double").alias("_pj_sq"),
+    )
+    one = item_part.unionByName(class_part).agg(
+        F.max("items").alias("items"), F.max("ratings").alias("ratings"),
+        F.max("observed").alias("observed"), F.max("_pj_sq").alias("_pj_sq"))
+    expected = F.try_divide(F.col("_pj_sq"), F.col("ratings").cast("double") * F.col("ratings"))
+    return one.select(
+        F.coalesce("items", F.lit(0)).alias("items"),
+        F.coalesce("ratings", F.lit(0)).alias("ratings"),
+        "observed",
+        expected.alias("expected"),
+        F.try_divide(F.col("observed") - expected, F.lit(1.0) - expected).alias("kappa"),
+    )
+
+
 def label_counts(df: DataFrame, label: str = "conflict") -> DataFrame:
     """Row count per label value, NULL as its own group."""
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("n"))

@@ -91,3 +91,37 @@ def test_detection_by_keeps_null_groups_and_unjudged_rows(spark):
     df = spark.createDataFrame(rows, "target string, conflict int")
     got = {r.target: (r.codes, r.with_verdict, r.flagged, r.share) for r in evaluation.detection_by(df, "target").collect()}
     assert got == {"VfGH": (3, 2, 1, 0.5), "Keine": (2, 2, 1, 0.5), None: (1, 0, 0, None), "": (1, 1, 0, 0.0)}
+
+
+def test_fleiss_kappa_matches_brute_force(spark):
+    codes = [
+        (1, "VfGH"), (1, "VfGH"),
+        (2, "Keine"), (2, "Gericht"),
+        (3, "Keine"), (3, "Keine"), (3, "Gericht"),
+        (4, "Keine"),                      # coded once: left out
+        (5, None), (5, "Richter"),         # one real code: left out
+        (6, ""), (6, ""),
+    ]
+    df = spark.createDataFrame(codes, "task_id long, cls string")
+    got = evaluation.fleiss_kappa(df, "task_id", "cls").first()
+
+    by_task = {}
+    for t, c in codes:
+        if c is not None:
+            by_task.setdefault(t, []).append(c)
+    rated = {t: cs for t, cs in by_task.items() if len(cs) >= 2}
+    n = sum(len(cs) for cs in rated.values())
+    p_i = [sum(cs.count(c) * (cs.count(c) - 1) for c in set(cs)) / (len(cs) * (len(cs) - 1)) for cs in rated.values()]
+    observed = sum(p_i) / len(p_i)
+    shares = {}
+    for cs in rated.values():
+        for c in cs:
+            shares[c] = shares.get(c, 0) + 1 / n
+    expected = sum(v * v for v in shares.values())
+    assert (got.items, got.ratings) == (4, 9)
+    assert got.observed == pytest.approx(observed)
+    assert got.expected == pytest.approx(expected)
+    assert got.kappa == pytest.approx((observed - expected) / (1 - expected))
+
+    empty = evaluation.fleiss_kappa(df.where("task_id = 4"), "task_id", "cls").first()
+    assert (empty.items, empty.ratings, empty.kappa) == (0, 0, None)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from presswatch.session import ship_package, work_dir
 #: Largest number of narrow rows (ids, numbers) that a join may broadcast.
 BROADCAST_ROWS = 1_000_000
 
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+
 ASCII_UPPER, ASCII_LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -42,6 +45,21 @@ def strings(column: pa.Array) -> Iterator[str]:
         yield value.as_py() or ""
 
 
+def word_blocks(text: bytes, again: int = 0, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text (runs of anything but ASCII white space), a block of
+    about ``size`` bytes at a time, so that a very long text needs no list of
+    all its words. Each block after the first starts with the last ``again``
+    words before it."""
+    start, tail = 0, []
+    while start < len(text):
+        gap = _SPACE.search(text, start + size) if start + size < len(text) else None
+        end = gap.start() if gap else len(text)
+        if words := text[start:end].split():
+            yield tail + words
+            tail = (tail + words)[-again:] if again else []
+        start = end
+
+
 def is_held_out(id_column: str) -> Column:
     """One row in five, by its id; models never learn from these rows."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 5 == 0, F.lit(False))

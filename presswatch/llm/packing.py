@@ -48,13 +48,18 @@ class WordTokens:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         new = set(words).difference(self.known)
-        # A stop or comma after a letter is a token of its own.
-        stems = {w: w[:-1] for w in new if w[-1:] in (b".", b",") and w[:-1].decode("utf8", "replace").isalpha()}
-        plain = [w for w in (new.difference(stems) | {*stems.values(), b".", b","}) if w not in self.known]
+        # Case doesn't count, and a stop or comma after a letter is a token of its own.
+        forms = {w: self._plain(w) for w in new}
+        plain = [w for w in {p for p, _ in forms.values()} | {b".", b","} if w not in self.known]
         for word, coded in zip(plain, self.tokenizer.encode_batch_fast([w.decode("utf8", "replace") for w in plain], add_special_tokens=False)):
             self.known[word] = np.array(coded.ids, np.int32).tobytes()
-        for word, stem in stems.items():
-            self.known[word] = self.known[stem] + self.known[word[-1:]]
+        for word, (stem, mark) in forms.items():
+            self.known[word] = self.known[stem] + self.known[mark] if mark else self.known[stem]
+
+    @staticmethod
+    def _plain(word: bytes) -> tuple[bytes, bytes]:
+        stem, mark = (word[:-1], word[-1:]) if word[-1:] in (b".", b",") and word[:-1].decode("utf8", "replace").isalpha() else (word, b"")
+        return stem.lower() if stem.isascii() else stem, mark
 
 
 class OpenSequences:

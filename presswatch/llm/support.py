@@ -27,10 +27,12 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def join_by_size(big: DataFrame, small: DataFrame, on, how: str, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with a saved table of narrow rows. Up to ``limit`` rows are
-    broadcast, so ``big`` stays where it is; a larger table is shuffled."""
-    return big.join(F.broadcast(small) if small.count() <= limit else small, on, how)
+def join_by_size(big: DataFrame, small: DataFrame, on, how: str, values: Column | None = None) -> DataFrame:
+    """Join ``big`` with a saved table of narrow rows. A table of up to
+    ``BROADCAST_ROWS`` values (``values`` in each row, else one) is broadcast, so ``big``
+    stays where it is; a larger one is shuffled."""
+    n = small.agg(F.sum(F.lit(1) if values is None else values)).first()[0] or 0
+    return big.join(F.broadcast(small) if n <= BROADCAST_ROWS else small, on, how)
 
 
 def python_ready(df: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def _bucket_links(distance: int):
         for bucket in buckets:
             values = bucket.values
             prints, nodes = (values.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            near = np.bitwise_count(prints[:, None] ^ prints) <= distance
+            near = np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= distance  # unsigned: else it counts the bits of the absolute value
             left, out = np.ones(len(prints), bool), []
             for start in range(len(prints)):
                 if left[start]:

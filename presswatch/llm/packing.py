@@ -22,7 +22,7 @@ from presswatch.llm.support import python_ready, word_blocks
 SEQUENCE_TOKENS, OPEN_SEQUENCES, END_OF_TEXT = 2048, 8192, 0
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose tokens a worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 PIECES = "doc_id long, piece int, start long, length long, tokens array<int>, sequence_id long, offset long"
 _TOKENS: dict[str, "WordTokens"] = {}
 

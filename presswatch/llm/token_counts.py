@@ -21,7 +21,7 @@ from presswatch.llm.support import python_ready, word_blocks
 
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 _COUNTERS: dict[str, "TokenCounter"] = {}
 
 

@@ -30,7 +30,7 @@ PRIOR_SHARE, TOKEN_COST = 0.05, 0.5
 STEM, STEM_TEXTS = 4, 3
 #: Segments this likely in a harmless text don't count.
 SIGNIFICANT = 0.05
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 

@@ -14,7 +14,7 @@ PLACEHOLDER = "BILD NICHT MEHR VERFÜGBAR[^\n]"
 
 # Photo credit through its newline: an optional run of 'w' and a hyphen, then
 # "Foto: " or "FOTO: ", the rest of the line and the newline itself.
-CREDIT = "(?:w*-)?(?:Foto|FOTO): .*\n"
+CREDIT = "(?:w*-)?(?:Foto|FOTO): [^\n]*\n"
 
 # A line is noise when it is empty, mentions a picture gallery or is a
 # separator of four asterisks.

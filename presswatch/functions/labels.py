@@ -67,8 +67,11 @@ def extract_response_text(c: Column | str, path: str = "$.choices[0].message.con
     Invalid JSON, an error object, an empty choice list or a non-string
     content all give NULL. JSON escapes are decoded.
     """
-    node = F.try_variant_get(F.try_parse_json(_col(c)), path, "variant")
-    return F.when(F.schema_of_variant(node) == "STRING", F.try_variant_get(node, "$", "string"))
+    # As the only element of a list, a response with text after it is invalid too.
+    listed = F.try_parse_json(F.concat(F.lit("["), _col(c), F.lit("]")))
+    node = F.try_variant_get(listed, f"$[0]{path[1:]}", "variant")
+    single = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(single & (F.schema_of_variant(node) == "STRING"), F.try_variant_get(node, "$", "string"))
 
 
 def _in_window_sql(date: str, start: str, end: str) -> str:

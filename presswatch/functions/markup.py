@@ -27,8 +27,11 @@ _VOID = frozenset(
 # figure inside it (and its caption) stays part of its text. Block elements
 # still end lines when text is rendered.
 _CLOSES_P = frozenset(("p",))
-_SKIP_TEXT = frozenset(("script", "style", "template", "noscript"))
+_SKIP_TEXT = frozenset(("script", "style"))
 _BLOCK = frozenset(BLOCK_TAGS)
+# Containers that an implied end tag never reaches over.
+_HOLDS_P = frozenset(BLOCK_TAGS) - {"p"} | {"td", "th", "button"}
+_HOLDS_ITEMS = frozenset(("ul", "ol", "menu", "dl"))
 _ASCII_WS = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -63,23 +66,34 @@ class _TreeBuilder(HTMLParser):
     def _close_through(self, index: int) -> None:
         del self.stack[index:]
 
-    def _open_index(self, tag: str) -> int:
+    def _open_index(self, tag: str, within: frozenset[str] = frozenset()) -> int:
+        """Index of the nearest open ``tag``, not looking past the containers
+        ``within``; -1 if there is none."""
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 return i
+            if self.stack[i].tag in within:
+                break
         return -1
 
+    def parse_marked_section(self, i, report=1):
+        """Sections such as ``<![ if IE]>`` that the parser rejects count as comments."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
+
     def handle_starttag(self, tag, attrs):
         if tag in _CLOSES_P:
-            i = self._open_index("p")
+            i = self._open_index("p", _HOLDS_P)
             if i > 0:
                 self._close_through(i)
         if tag == "li":
-            i = self._open_index("li")
+            i = self._open_index("li", _HOLDS_ITEMS)
             if i > 0:
                 self._close_through(i)
         if tag in ("dd", "dt"):
-            i = max(self._open_index("dd"), self._open_index("dt"))
+            i = max(self._open_index("dd", _HOLDS_ITEMS), self._open_index("dt", _HOLDS_ITEMS))
             if i > 0:
                 self._close_through(i)
         parent = self.stack[-1]
@@ -141,22 +155,20 @@ def rendered_text(node: Element) -> str:
             lines.append(line)
         cur.clear()
 
-    def walk(el: Element) -> None:
-        for child in el.children:
-            if isinstance(child, str):
-                cur.append(child)
-            elif child.tag in _SKIP_TEXT:
-                continue
-            elif child.tag == "br":
-                flush(True)
-            elif child.tag in _BLOCK:
-                flush(False)
-                walk(child)
+    left: list = list(reversed(node.children))  # None: a block ends here
+    while left:
+        child = left.pop()
+        if isinstance(child, str):
+            cur.append(child)
+        elif child is None:
+            flush(False)
+        elif child.tag == "br":
+            flush(True)
+        elif child.tag not in _SKIP_TEXT:
+            if child.tag in _BLOCK:
                 flush(False)
-            else:
-                walk(child)
-
-    walk(node)
+                left.append(None)
+            left.extend(reversed(child.children))
     flush(False)
     while lines and not lines[0]:
         lines.pop(0)
@@ -184,6 +196,14 @@ def find_all(root: Element, tag: str | None = None, class_token: str | None = No
     return out
 
 
+def absolute_url(base_url: str, href: str) -> str:
+    """``href`` made absolute; as written when it is no valid URL."""
+    try:
+        return urljoin(base_url, href)
+    except ValueError:
+        return href
+
+
 def links_below(root: Element, base_url: str, container_tag: str = "div",
                 container_class: str = "teaser-inner") -> list[str]:
     """Absolute ``href`` of every ``a`` below a container whose class attribute
@@ -195,7 +215,7 @@ def links_below(root: Element, base_url: str, container_tag: str = "div",
         p = el.parent
         while p is not None:
             if p.tag == container_tag and p.attrs.get("class") == container_class:
-                out.append(urljoin(base_url, el.attrs["href"].strip()))
+                out.append(absolute_url(base_url, el.attrs["href"].strip()))
                 break
             p = p.parent
     return out

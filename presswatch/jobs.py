@@ -45,10 +45,9 @@ from presswatch.plans.gold import GOLD_SET_CTE
 from presswatch.plans.label import LABEL_ARTICLES_CTE
 from presswatch.plans.segment import SEGMENT_PARAGRAPHS_CTE
 from presswatch.plans.stages import StageStore
-from presswatch.session import code_digest, input_fingerprint, run_dir, work_dir
+from presswatch.session import run_dir, work_dir
 from presswatch.sources import crawl as crawl_src
 from presswatch.sources import shards
-from presswatch.sources.stages import stage_checkpoint
 from presswatch.sources.tables import read_table, validate_schema
 
 # ---------------------------------------------------------------- inputs
@@ -88,11 +87,10 @@ def _reviews(spark, folder):
 STAGE_SCOPE_CONF = "presswatch.stage.scope"
 
 
-def _store(spark: SparkSession, job: str, folder: str, tables: list[str]) -> StageStore:
-    paths = [f"{folder.rstrip('/')}/{t}.parquet" for t in tables]
-    scope = spark.conf.get(STAGE_SCOPE_CONF, "shared")
-    key = input_fingerprint(spark, paths, f"{job}:{code_digest()}")
-    return StageStore(f"{work_dir(spark)}/presswatch-stages/{scope}/{job}/{key}")
+def _store(spark: SparkSession) -> StageStore:
+    """The stages that all jobs share: each is saved once for the same inputs,
+    parameters and code."""
+    return StageStore(f"{work_dir(spark)}/presswatch-stages/{spark.conf.get(STAGE_SCOPE_CONF, 'shared')}")
 
 
 def _quarantine(df: DataFrame, spark: SparkSession, name: str) -> None:
@@ -100,19 +98,15 @@ def _quarantine(df: DataFrame, spark: SparkSession, name: str) -> None:
     df.write.mode("errorifexists").parquet(f"{run_dir(spark, 'quarantine')}/{name}")
 
 
-# `_articles` and `_topic` read a stage back when its whole job
-# (clean_articles, segment_paragraphs) has already saved it for the same
-# inputs and code, and otherwise plan it lazily without writing anything.
-# `_final` goes through label_articles itself, which saves its stages.
+# `_articles`, `_topic` and `_final` go through the jobs that save these
+# stages, so the corpus is cleaned, split and labelled once for all jobs.
 
 def _articles(spark, folder) -> DataFrame:
-    store = _store(spark, "clean_articles", folder, ["raw_articles"])
-    return store.resume("articles", clean_plan.clean_articles(_raw(spark, folder)))
+    return clean_articles(spark, folder)
 
 
 def _topic(spark, folder) -> DataFrame:
-    store = _store(spark, "segment_paragraphs", folder, ["raw_articles"])
-    return store.resume("topic_paragraphs", segment_plan.segment_paragraphs(_articles(spark, folder))[1])
+    return segment_paragraphs(spark, folder)
 
 
 def _lines(spark, folder) -> DataFrame:
@@ -148,7 +142,7 @@ def _reviewed_articles(spark, folder) -> DataFrame:
 
 def _final_plan(spark, folder) -> DataFrame:
     """The final article table as one lazy plan (nothing written)."""
-    articles = _articles(spark, folder)
+    articles = clean_plan.clean_articles(_raw(spark, folder))
     topic = segment_plan.segment_paragraphs(articles)[1]
     return label_plan.label_articles(articles, topic, _replies(spark, folder), _reviews(spark, folder))
 
@@ -183,7 +177,7 @@ def _article_pages(spark, folder) -> DataFrame:
 
 def clean_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Raw shards to deduplicated, numbered, typed articles (saved stage)."""
-    store = _store(spark, "clean_articles", folder, ["raw_articles"])
+    store = _store(spark)
     return clean_plan.clean_articles(_raw(spark, folder), store)
 
 
@@ -245,9 +239,9 @@ def strip_photo_credits(spark: SparkSession, folder: str) -> DataFrame:
 
 def checkpoint_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Clean articles saved once and read back on later runs."""
-    store = _store(spark, "checkpoint_stage", folder, ["raw_articles"])
+    store = _store(spark)
     stage = _articles(spark, folder).select("id", "article_id", "article")
-    return stage_checkpoint(stage, store.path("articles"), reuse=True)
+    return store.save("article_texts", stage)
 
 
 def project_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,7 +254,7 @@ def project_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     """Numbered, deduplicated topic paragraphs (saved stages)."""
-    store = _store(spark, "segment_paragraphs", folder, ["raw_articles"])
+    store = _store(spark)
     articles = clean_plan.clean_articles(_raw(spark, folder), store)
     return segment_plan.segment_paragraphs(articles, store=store)[1]
 
@@ -330,7 +324,7 @@ def cue_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_gold_set(spark: SparkSession, folder: str) -> DataFrame:
     """Coding tasks and gold table saved; topic paragraphs with gold labels."""
-    store = _store(spark, "build_gold_set", folder, ["raw_articles", "handcodes"])
+    store = _store(spark)
     articles = clean_plan.clean_articles(_raw(spark, folder), store)
     topic = segment_plan.segment_paragraphs(articles, store=store)[1]
     return gold_plan.build_gold_set(topic, _handcodes(spark, folder), store)
@@ -479,7 +473,7 @@ def apply_corrections(spark: SparkSession, folder: str, mode: str = "literal") -
 
 def label_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The final article table (saved stages)."""
-    store = _store(spark, "label_articles", folder, ["raw_articles", "model_replies", "reviews"])
+    store = _store(spark)
     articles = clean_plan.clean_articles(_raw(spark, folder), store)
     topic = segment_plan.segment_paragraphs(articles, store=store)[1]
     return label_plan.label_articles(articles, topic, _replies(spark, folder), _reviews(spark, folder), store=store)
@@ -492,8 +486,7 @@ def label_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def attack_reports_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """The whole analysis with every stage saved and resumable."""
-    tables = ["raw_articles", "model_replies", "handcodes", "reviews"]
-    store = _store(spark, "attack_reports_end_to_end", folder, tables)
+    store = _store(spark)
     return attack_reports(_raw(spark, folder), _replies(spark, folder), _handcodes(spark, folder),
                           _reviews(spark, folder), store)
 
@@ -503,7 +496,7 @@ def attack_reports_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 
 def evaluate_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Verdicts scored against gold labels (saved report)."""
-    store = _store(spark, "evaluate_classifier", folder, ["raw_articles", "model_replies", "handcodes"])
+    store = _store(spark)
     articles = clean_plan.clean_articles(_raw(spark, folder), store)
     topic = segment_plan.segment_paragraphs(articles, store=store)[1]
     return evaluate_plan.evaluate_classifier(topic, _replies(spark, folder), _handcodes(spark, folder), store)
@@ -552,9 +545,10 @@ def coder_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Reliability of the hand coding: Fleiss' kappa over tasks coded more
     than once, for the chosen target class (``scheme`` = ``class``) and for
     the attack / no attack label the gold set uses (``attack``). Blank
-    classes count as a class; NULL codes are left out."""
-    codes = _handcodes(spark, folder).select(
-        "task_id", F.col("conflict_handcode").alias("cls"), binarize_handcode_col("conflict_handcode").alias("attack"))
+    classes count as a class; NULL codes are left out. A coder who saved a
+    task again counts once, with the latest code."""
+    latest = _handcodes(spark, folder).groupBy("task_id", "coder").agg(F.max_by("conflict_handcode", F.struct("coded_at", "conflict_handcode")).alias("cls"))
+    codes = latest.select("task_id", "cls", binarize_handcode_col("cls").alias("attack"))
     by_class = evaluation.fleiss_kappa(codes, "task_id", "cls").select(F.lit("class").alias("scheme"), "*")
     by_attack = evaluation.fleiss_kappa(codes, "task_id", "attack").select(F.lit("attack").alias("scheme"), "*")
     return by_class.unionByName(by_attack)
@@ -565,10 +559,13 @@ def attacks_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
     The study's time series: per publication year, the clean articles, those
     with a model verdict, those flagged after review and correction, and the
-    flagged share among articles with a verdict (years outside the review
-    window keep the model's verdict).
+    flagged share among articles with a verdict. A human verdict replaces the
+    model's inside the review window; articles without a review keep the model's.
     """
-    return evaluation.yearly_attack_share(_final(spark, folder))
+    store = _store(spark)
+    final = label_plan.label_articles(_articles(spark, folder), _topic(spark, folder), _replies(spark, folder), _reviews(spark, folder),
+                                      mode="override", store=store)
+    return evaluation.yearly_attack_share(final)
 
 
 def reevaluate_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -584,13 +581,12 @@ def _funnel(spark: SparkSession, folder: str, year: bool = False) -> dict[str, D
     split again from the saved articles. With ``year`` every stage carries
     the publication ``year`` of its article (NULL when the date is missing).
     """
-    tables = ["raw_articles", "model_replies", "reviews"]
-    store = _store(spark, "stage_counts", folder, tables)
+    store = _store(spark)
     raw = _raw(spark, folder)
     articles = clean_plan.clean_articles(raw, store)
     paragraphs, topic = segment_plan.segment_paragraphs(articles, store=store)
     final = label_plan.label_articles(articles, topic, _replies(spark, folder), _reviews(spark, folder), store=store)
-    queue = spark.read.parquet(store.saved("review_queue"))
+    queue = store.saved("review_queue")
     keep = ["article_id", "article"]
     if year:
         raw = raw.select(F.year(parse_timestamp_col("time")).alias("year"))
@@ -632,7 +628,7 @@ def stage_counts_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def harvest_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Search specs to one raw field row per article link (saved stages)."""
-    store = _store(spark, "harvest_articles", folder, ["search_specs", "crawl_pages"])
+    store = _store(spark)
     return harvest_plan.harvest_articles(_specs(spark, folder), _crawl(spark, folder), store)
 
 
@@ -1015,11 +1011,11 @@ ORACLE_SQL["stage_counts_by_year"] = (
     + " UNION ALL SELECT 'final_rows', CAST(year(date) AS INTEGER), count(*) FROM final GROUP BY 2"
 )
 ORACLE_SQL["detection_by_target"] = (
-    f"{_GOLDEN} SELECT g.conflict_handcode AS target, count(*) AS codes, count(c.conflict) AS with_verdict, "
+    f"{_LABELLED} SELECT h.conflict_handcode AS target, count(*) AS codes, count(c.conflict) AS with_verdict, "
     "count(*) FILTER (WHERE c.conflict = 1) AS flagged, "
     "CASE WHEN count(c.conflict) = 0 THEN NULL ELSE CAST(count(*) FILTER (WHERE c.conflict = 1) AS DOUBLE) "
     "/ count(c.conflict) END AS share "
-    "FROM gold g JOIN classified c ON g.id_paragraph = c.id_paragraph GROUP BY g.conflict_handcode"
+    "FROM handcodes h LEFT JOIN classified c ON h.texts = c.article GROUP BY h.conflict_handcode"
 )
 def _fleiss_sql(scheme: str, label: str) -> str:
     return (
@@ -1032,8 +1028,10 @@ def _fleiss_sql(scheme: str, label: str) -> str:
 
 
 ORACLE_SQL["coder_agreement"] = (
-    "WITH coded AS (SELECT task_id, conflict_handcode AS cls, CASE WHEN conflict_handcode IS NULL THEN NULL "
-    "WHEN conflict_handcode IN ('', 'Keine') THEN 0 ELSE 1 END AS attack FROM handcodes), "
+    "WITH latest AS (SELECT * FROM handcodes QUALIFY row_number() OVER "
+    "(PARTITION BY task_id, coder ORDER BY coded_at DESC, conflict_handcode DESC NULLS LAST) = 1), "
+    "coded AS (SELECT task_id, conflict_handcode AS cls, CASE WHEN conflict_handcode IS NULL THEN NULL "
+    "WHEN conflict_handcode IN ('', 'Keine') THEN 0 ELSE 1 END AS attack FROM latest), "
     + ", ".join(
         f"cells_{scheme} AS (SELECT task_id, {label} AS lbl, count(*) AS nij FROM coded WHERE {label} IS NOT NULL "
         f"GROUP BY task_id, {label}), items_{scheme} AS (SELECT task_id, sum(nij) AS ni, sum(nij * nij) AS sq "
@@ -1044,9 +1042,12 @@ ORACLE_SQL["coder_agreement"] = (
     "FROM (SELECT * FROM k_class UNION ALL SELECT * FROM k_attack)"
 )
 ORACLE_SQL["attacks_by_year"] = (
-    f"{_LABELLED}, per_article AS (SELECT article_id, max(CAST(year(date) AS INTEGER)) AS year, "
+    f"{_LABELLED}, overridden AS (SELECT article_id, date, conflict_improved, CASE WHEN date IS NULL OR "
+    "(date > TIMESTAMP '2015-01-01 00:00:00' AND date < TIMESTAMP '2022-01-01 00:00:00') "
+    "THEN coalesce(conflict_improved, conflict) ELSE conflict END AS conflict FROM joined), "
+    "per_article AS (SELECT article_id, max(CAST(year(date) AS INTEGER)) AS year, "
     "max(CASE WHEN conflict IS NOT NULL THEN 1 ELSE 0 END) AS has, max(CASE WHEN conflict = 1 THEN 1 ELSE 0 END) AS flag, "
-    "max(CASE WHEN conflict_improved IS NOT NULL THEN 1 ELSE 0 END) AS rev FROM final GROUP BY article_id) "
+    "max(CASE WHEN conflict_improved IS NOT NULL THEN 1 ELSE 0 END) AS rev FROM overridden GROUP BY article_id) "
     "SELECT year, count(*) AS articles, sum(has) AS with_verdict, sum(flag) AS flagged, sum(rev) AS reviewed, "
     "CASE WHEN sum(has) = 0 THEN NULL ELSE CAST(sum(flag) AS DOUBLE) / sum(has) END AS share "
     "FROM per_article GROUP BY year"

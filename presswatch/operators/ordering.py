@@ -63,7 +63,7 @@ def number_rows(df: DataFrame, order: list[str], bucket: Column, out: str = "row
     )
     order_sql = ", ".join(quote_name(c) for c in order)
     numbered = b.selectExpr("*", f"row_number() OVER (PARTITION BY _bucket ORDER BY {order_sql}) AS _rn")
-    return numbered.join(F.broadcast(offsets), "_bucket").selectExpr(
+    return numbered.join(offsets, "_bucket").selectExpr(
         *[quote_name(c) for c in columns], f"CAST(_offset + _rn + {start - 1} AS BIGINT) AS {quote_name(out)}"
     )
 

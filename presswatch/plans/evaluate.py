@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from presswatch import constants as K
 from presswatch.functions.labels import answer_to_question
-from presswatch.operators.annotation import join_gold_by_text
+from presswatch.operators.annotation import join_annotations_by_text, join_gold_by_text
 from presswatch.operators.evaluation import classification_metrics, detection_by, full_report, metrics_by
 from presswatch.operators.labelling import attach_model_replies
 from presswatch.operators.segment import dedup_paragraphs, filtered_lines
@@ -51,13 +51,13 @@ def question_metrics(topic: DataFrame, replies: DataFrame, handcodes: DataFrame)
 
 def detection_by_target(topic: DataFrame, replies: DataFrame, handcodes: DataFrame) -> DataFrame:
     """Per hand-coded target (``Gericht``, ``VfGH``, ..., ``Keine``): how
-    many codes there are, how many of their paragraphs have a model verdict,
+    many codes there are (also of texts that match no paragraph), how many of their paragraphs have a model verdict,
     and how many the model flags. One count per hand code, so a paragraph
     coded twice counts twice; for ``Keine`` the share is the false alarm rate.
     """
     verdicts = paragraph_verdicts(topic, replies).select("id_paragraph", "conflict")
-    coded = gold_table(topic, handcodes).select("id_paragraph", F.col("conflict_handcode").alias("target"))
-    return detection_by(coded.join(verdicts, "id_paragraph"), "target")
+    coded = join_annotations_by_text(handcodes, topic).select("id_paragraph", F.col("conflict_handcode").alias("target"))
+    return detection_by(coded.join(verdicts, "id_paragraph", "left"), "target")
 
 
 def resplit_paragraphs(final: DataFrame, pred: str = "conflict_improved") -> DataFrame:

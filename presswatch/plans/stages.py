@@ -1,43 +1,34 @@
-"""Where a job keeps its stages, and how it saves them."""
+"""Where jobs keep their stages, and how they save them."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from presswatch.sources.stages import latest_complete, schema_tag, stage_checkpoint
+from presswatch.sources.stages import stage_checkpoint
 
 
 @dataclass(frozen=True)
 class StageStore:
-    """Saves named stages below ``root``; with ``reuse`` a complete saved
-    stage is read back instead of recomputed, so a job stopped half way
-    resumes from its last complete stage."""
+    """Saves named stages below ``root``; with ``reuse`` a complete saved stage
+    of the same plan, parameters, code and input files is read back instead of
+    recomputed, whichever job saved it."""
 
     root: str
     reuse: bool = True
+    stages: dict[str, DataFrame] = field(default_factory=dict, compare=False)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
-        return stage_checkpoint(df, self.path(name), reuse=self.reuse)
-
-    def resume(self, name: str, df: DataFrame) -> DataFrame:
-        """The newest complete save of stage ``name`` when one matches ``df``'s
-        schema, else ``df`` itself; nothing is written. Lets a job read what
-        another job already saved for the same inputs instead of recomputing."""
-        spark = df.sparkSession
-        found = latest_complete(spark, self.path(name), schema_tag(df.schema)) if self.reuse else None
-        return spark.read.schema(df.schema).parquet(found) if found else df
-
-    def saved(self, name: str) -> str:
-        """Folder of the newest complete version of a saved stage."""
-        found = latest_complete(SparkSession.getActiveSession(), self.path(name), None)
-        if found is None:
-            raise FileNotFoundError(f"stage {name!r} has no complete save below {self.root}")
-        return found
+        self.stages[name] = stage_checkpoint(df, self.path(name), reuse=self.reuse)
+        return self.stages[name]
+
+    def saved(self, name: str) -> DataFrame:
+        """The stage that this store has saved or read back under ``name``."""
+        return self.stages[name]
 
 
 def save(store: StageStore | None, name: str, df: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import threading
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
 _LOCK = threading.Lock()
@@ -92,23 +92,24 @@ def code_digest() -> str:
         return _CODE_DIGEST[0]
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:
-    """Short digest of input paths, sizes and modification times.
-
-    Stage folders are keyed by it, so saved stages are resumed only for the
-    same inputs and recomputed when an input changes.
-    """
+def plan_digest(df: DataFrame) -> str:
+    """Short digest of all that decides a DataFrame's rows: its plan with every
+    parameter, this package's code, and path, length and modification time of
+    each file it reads (those of a saved stage have paths of their own, so a
+    stage also depends on the ones before it)."""
     import hashlib
 
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha1(extra.encode())
-    for path in paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        h.update(path.encode())
-        if fs.exists(p):
-            st = fs.getFileStatus(p)
-            h.update(str(fs.getContentSummary(p).getLength()).encode())
-            h.update(str(st.getModificationTime()).encode())
+    spark, limit = df.sparkSession, "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "100000")  # else long lists are cut short
+    try:
+        plan = df._jdf.queryExecution().analyzed().canonicalized().toString()
+    finally:
+        spark.conf.set(limit, before)
+    h = hashlib.sha1(f"{code_digest()}:{plan}".encode())
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for name in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        h.update(f"{name}:{status.getLen()}:{status.getModificationTime()}\n".encode())
     return h.hexdigest()[:16]

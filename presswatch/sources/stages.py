@@ -1,8 +1,8 @@
 """Saved stages: write a costly stage once and resume from it later.
 
-A stage folder holds versions ``v<time>-<id>-<schema tag>``; a version counts
-only when its ``_SUCCESS`` marker exists and its tag matches the plan's
-schema, so a save cut short by a lost executor or a killed
+A stage folder holds versions ``v<time>-<id>-<tag>``; a version counts only
+when its ``_SUCCESS`` marker exists and its tag matches the schema, plan and
+input files of the stage asked for, so a save cut short by a lost executor or a killed
 job is ignored and redone. Nothing is ever deleted: recomputing writes a new
 version and readers take the newest complete one. Paths may live on any
 Hadoop file system (HDFS, object stores, local disk in tests).
@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from presswatch.session import plan_digest
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -22,11 +24,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def complete_versions(spark: SparkSession, path: str, tag: str | None = None) -> list[str]:
     """Complete versions of a stage, oldest first; with ``tag``, only versions
     saved with that schema tag."""
@@ -83,14 +80,14 @@ def stage_checkpoint(df: DataFrame, path: str, reuse: bool = True,
                      partition_by: list[str] | None = None) -> DataFrame:
     """Save ``df`` under ``path`` as Parquet and return the saved rows.
 
-    With ``reuse`` and a complete saved version, the saved rows are returned
+    With ``reuse`` and a complete version saved for the same plan and inputs, the saved rows are returned
     without recomputing ``df``. The returned DataFrame reads the files, so its
     lineage is cut and later actions never re-run the stage.
     """
     spark = df.sparkSession
     # Reading back with the stage's own schema skips footer inference.
     reader = spark.read if partition_by else spark.read.schema(df.schema)
-    tag = schema_tag(df.schema)
+    tag = f"{schema_tag(df.schema)}-{plan_digest(df)}"
     if reuse:
         found = latest_complete(spark, path, tag)
         if found is not None:

@@ -109,22 +109,3 @@ def test_funnel_by_year_sums_to_funnel(spark, data_root):
             by_year[r.stage] = by_year.get(r.stage, 0) + r.n
         assert by_year == total
         assert total["raw_rows"] >= total["articles"] >= total["final_rows"]
-
-
-def test_helpers_read_saved_whole_job_stages(spark, sf001):
-    import uuid
-
-    before = spark.conf.get("presswatch.stage.scope", "shared")
-    spark.conf.set("presswatch.stage.scope", f"reuse-{uuid.uuid4().hex[:12]}")
-    try:
-        assert not any("/articles/" in p for p in jobs._articles(spark, sf001).inputFiles())
-        lazy = jobs._final_plan(spark, sf001)
-        first = jobs._final(spark, sf001)
-        again = jobs._final(spark, sf001)
-        assert any("/final_articles/" in p for p in first.inputFiles())
-        assert sorted(first.inputFiles()) == sorted(again.inputFiles())
-        jobs.clean_articles(spark, sf001)
-        assert any("/articles/" in p for p in jobs._articles(spark, sf001).inputFiles())
-        assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, lazy.collect()), key=repr)
-    finally:
-        spark.conf.set("presswatch.stage.scope", before)

@@ -84,3 +84,18 @@ def test_unclosed_paragraph_keeps_following_figure():
     root = M.parse(page)
     assert M.body_paragraphs(root) == ["Erster.", "Zweiter.Foto: APA/Erfunden"]
     assert M.article_fields(root)["article"] == "Erster.\nZweiter.\nFoto: APA/Erfunden"
+
+
+def test_containers_keep_what_they_hold():
+    page = M.parse('<p>intro<div class="article-body"><p>One<p>Two</div>')
+    assert M.body_paragraphs(page) == ["One", "Two"]
+    page = M.parse('<ul><li><div class="teaser-inner"><ul><li><a href="/a">a</a><li><a href="/b">b</a></ul><a href="/c">c</a></div></ul>')
+    assert M.links_below(page, "https://x.example/") == [f"https://x.example/{n}" for n in "abc"]
+
+
+def test_no_page_ends_the_job():
+    page = M.parse('<![ if IE]><div class="teaser-inner"><a href="http://[x/">x</a><a href="/y">y</a></div>')
+    assert M.links_below(page, "https://x.example/") == ["http://[x/", "https://x.example/y"]
+    deep = M.parse('<div class="article-body">' + "<b>" * 5000 + "text</div>")
+    assert M.article_fields(deep)["article"] == "text"
+    assert M.article_fields(M.parse('<div class="article-body"><noscript>seen</noscript></div>'))["article"] == "seen"

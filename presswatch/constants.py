@@ -117,3 +117,13 @@ MONTHS = {
 
 # HTML elements that end a line of rendered text.
 BLOCK_TAGS = ("p", "div", "h1", "h2", "h3", "h4", "h5", "h6", "li", "figure", "figcaption")
+
+# Institutions of the judiciary, and the lower-case text that mentions each.
+INSTITUTIONS = {
+    "Staatsanwalt": ("staatsanwalt",),
+    "WKstA": ("wksta",),
+    "Gericht": ("gericht",),
+    "VfGH": ("vfgh", "verfassungsgericht"),
+    "Justiz": ("justiz",),
+    "Richter": ("richter",),
+}

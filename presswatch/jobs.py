@@ -12,6 +12,8 @@ pushes down across the whole chain.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,9 @@ from presswatch.functions.text import strip_image_placeholder as strip_placehold
 from presswatch.functions.text import strip_photo_credits as strip_credits_col
 from presswatch.operators import annotation, evaluation, extraction, harvest, labelling, sampling
 from presswatch.operators import segment as seg
+from presswatch.operators.inference import Client
 from presswatch.operators.inference import build_chat_requests as chat_requests
+from presswatch.operators.inference import classify_paragraphs as classify
 from presswatch.operators.ordering import number_articles as number_articles_op
 from presswatch.operators.ordering import number_paragraphs as number_paragraphs_op
 from presswatch.plans import clean as clean_plan
@@ -37,6 +41,7 @@ from presswatch.plans import evaluate as evaluate_plan
 from presswatch.plans import gold as gold_plan
 from presswatch.plans import harvest as harvest_plan
 from presswatch.plans import label as label_plan
+from presswatch.plans import predict as predict_plan
 from presswatch.plans import segment as segment_plan
 from presswatch.plans.clean import CLEAN_ARTICLES_CTE, CLEAN_ARTICLES_SQL, parsed_fields_cte
 from presswatch.plans.end_to_end import attack_reports
@@ -181,6 +186,24 @@ def clean_articles(spark: SparkSession, folder: str) -> DataFrame:
     return clean_plan.clean_articles(_raw(spark, folder), store)
 
 
+def merge_new_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved article table with the newest shard added: known articles keep
+    their ids, new ones get the next free ids."""
+    store, raw = _store(spark), _raw(spark, folder)
+    newest = raw.agg(F.max("shard")).first()[0]
+    earlier = clean_plan.with_body_key(raw.where(F.col("shard") < newest))
+    known = store.save("known_articles", clean_plan.clean_articles(earlier, keep=("body",)))
+    merged = store.save("merged_articles", clean_plan.merge_shard(known, raw.where(F.col("shard") == newest)))
+    return merged.select("id", "article_id", "article", "title", "links", "date", "comments", "is_new", "batch_rows")
+
+
+def clean_shard_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Clean articles of the scraper's own Feather files, given in shard order,
+    with the place of each article's first row."""
+    cleaned = clean_plan.clean_articles(shards.read_shard_files(spark, paths), _store(spark), keep=("shard", "shard_row"))
+    return cleaned.select("id", "article_id", "shard", "shard_row", "article", "title", "links", "date", "comments")
+
+
 def scan_raw_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows checked against the declared schema; rows without a unique
     position are quarantined."""
@@ -484,6 +507,27 @@ def label_counts(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.label_counts(_final(spark, folder))
 
 
+def attacks_by_institution(spark: SparkSession, folder: str) -> DataFrame:
+    """Which institutions of the judiciary are reported as attacked, per year."""
+    return label_plan.attacks_by_institution(_verdicts(spark, folder), _final(spark, folder))
+
+
+def paragraph_label_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Final article labels counted over the re-split paragraphs."""
+    return evaluate_plan.paragraph_label_counts(_articles(spark, folder), _topic(spark, folder), _replies(spark, folder), _reviews(spark, folder),
+                                                _handcodes(spark, folder), _store(spark))
+
+
+def pending_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Model requests still to send, with failed attempts and the last error."""
+    return label_plan.pending_requests(_topic(spark, folder), _replies(spark, folder), _store(spark))
+
+
+def predict_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdicts learned from text, for every topic paragraph; model and metrics are saved."""
+    return predict_plan.predict_verdicts(_topic(spark, folder), _replies(spark, folder), run_dir(spark, "verdict_model"))
+
+
 def attack_reports_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """The whole analysis with every stage saved and resumable."""
     store = _store(spark)
@@ -522,6 +566,26 @@ def accuracy_significance(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.accuracy_significance(_pairs(spark, folder))
 
 
+def corpus_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Classifier quality over all answered topic paragraphs, without the gold
+    set's surplus of paragraphs with attack cues."""
+    return evaluate_plan.corpus_accuracy(_topic(spark, folder), _replies(spark, folder), _handcodes(spark, folder))
+
+
+def classify_replay_accuracy(spark: SparkSession, folder: str, client_factory: Callable[[], Client] | None = None) -> DataFrame:
+    """Agreement of fresh model answers with the stored ones. With a client, its
+    model is asked again; else the table ``rerun_replies`` holds the answers."""
+    stored = _replies(spark, folder)
+    if client_factory is None:
+        return evaluate_plan.replay_accuracy(stored, _table(spark, folder, "rerun_replies").withColumnRenamed("rerun_id", "reply_id"))
+    texts = stored.select("paragraph").distinct()
+    requests = chat_requests(texts, text_col="paragraph", key="paragraph")
+    answers = classify(requests, client_factory)
+    answers.write.parquet(saved := f"{run_dir(spark, 'replay')}/answers")  # no call is paid twice
+    fresh = spark.read.parquet(saved).select("paragraph", "response", F.lit(0).alias("reply_id"), F.lit(0).alias("requested_at"))
+    return evaluate_plan.replay_accuracy(stored, fresh)
+
+
 def question_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each prompt question's answers scored against the gold labels.
 
@@ -632,6 +696,16 @@ def harvest_articles(spark: SparkSession, folder: str) -> DataFrame:
     return harvest_plan.harvest_articles(_specs(spark, folder), _crawl(spark, folder), store)
 
 
+def recrawl_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages that the harvest needs and the stored crawl lacks, with the reason."""
+    return harvest_plan.recrawl_queue(_specs(spark, folder), _crawl(spark, folder), _store(spark))
+
+
+def search_term_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """What each search term adds to the harvest."""
+    return harvest_plan.search_term_overlap(_specs(spark, folder), _crawl(spark, folder), _store(spark))
+
+
 def search_url_grid(spark: SparkSession, folder: str) -> DataFrame:
     """One search URL per spec and result page."""
     return harvest.search_url_grid(_specs(spark, folder))

@@ -60,20 +60,6 @@ def join_annotations_by_text(handcodes: DataFrame, paragraphs: DataFrame,
     return text_join(handcodes, "texts", p, "_p_text", "left").drop("_p_text")
 
 
-def gold_labels(handcodes: DataFrame, paragraphs: DataFrame, text_col: str = "article") -> DataFrame:
-    """Hand codes matched to paragraphs, with binarized ``conflict``."""
-    return join_annotations_by_text(handcodes, paragraphs, text_col).withColumn(
-        "conflict", binarize_handcode("conflict_handcode")
-    )
-
-
-def join_gold_by_id(paragraphs: DataFrame, gold: DataFrame, key: str = "id_paragraph") -> DataFrame:
-    """Every paragraph with ``conflict_correct`` from the gold table (NULL
-    where not coded; repeated gold ids repeat rows)."""
-    g = gold.where(F.col(key).isNotNull()).select(key, F.col("conflict").alias("conflict_correct"))
-    return paragraphs.join(g, key, "left")
-
-
 def join_gold_by_text(paragraphs: DataFrame, handcodes: DataFrame, text_col: str = "text") -> DataFrame:
     """Paragraphs without ids get ``conflict_correct`` by exact text match."""
     h = handcodes.select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -20,24 +20,29 @@ from presswatch import constants as K
 from presswatch.session import ship_package
 
 
-def build_chat_requests(df: DataFrame, text_col: str = "article", prompt: str = K.DEFAULT_PROMPT,
-                        model: str = K.DEFAULT_MODEL, temperature: float = K.DEFAULT_TEMPERATURE,
-                        presence_penalty: float = K.DEFAULT_PRESENCE_PENALTY,
-                        key: str = "id_paragraph") -> DataFrame:
-    """``(key, request, request_id)``: a chat request per row, system prompt
-    first, then the text as the user message. ``request_id`` is the SHA-256
-    of the request, equal for equal requests, so a retried task can be
-    recognised by the model service."""
+def chat_request(text_col: str = "article", prompt: str = K.DEFAULT_PROMPT, model: str = K.DEFAULT_MODEL,
+                 temperature: float = K.DEFAULT_TEMPERATURE, presence_penalty: float = K.DEFAULT_PRESENCE_PENALTY) -> Column:
+    """A chat request as JSON: system prompt first, then the text as the user message."""
     messages = F.array(
         F.struct(F.lit("system").alias("role"), F.lit(prompt).alias("content")),
         F.struct(F.lit("user").alias("role"), F.col(text_col).alias("content")),
     )
-    request = F.to_json(F.struct(
+    return F.to_json(F.struct(
         F.lit(model).alias("model"),
         F.lit(float(temperature)).alias("temperature"),
         F.lit(float(presence_penalty)).alias("presence_penalty"),
         messages.alias("messages"),
     ))
+
+
+def build_chat_requests(df: DataFrame, text_col: str = "article", prompt: str = K.DEFAULT_PROMPT,
+                        model: str = K.DEFAULT_MODEL, temperature: float = K.DEFAULT_TEMPERATURE,
+                        presence_penalty: float = K.DEFAULT_PRESENCE_PENALTY,
+                        key: str = "id_paragraph") -> DataFrame:
+    """``(key, request, request_id)``: a chat request per row. ``request_id`` is
+    the SHA-256 of the request, equal for equal requests, so a retried task can
+    be recognised by the model service."""
+    request = chat_request(text_col, prompt, model, temperature, presence_penalty)
     return df.select(key, request.alias("request")).withColumn("request_id", F.sha2("request", 256))
 
 

@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presswatch import constants as K
-from presswatch.functions.labels import answer_to_question
+from presswatch.functions.labels import answer_to_question, binarize_review, extract_response_text, parse_verdict
+from presswatch.functions.stats import confusion_counts, metric_columns, significance_columns
+from presswatch.functions.text import contains_any
 from presswatch.operators.annotation import join_annotations_by_text, join_gold_by_text
-from presswatch.operators.evaluation import classification_metrics, detection_by, full_report, metrics_by
-from presswatch.operators.labelling import attach_model_replies
+from presswatch.operators.evaluation import classification_metrics, detection_by, full_report, label_counts, metrics_by
+from presswatch.operators.labelling import attach_model_replies, latest_reply_per_text
 from presswatch.operators.segment import dedup_paragraphs, filtered_lines
+from presswatch.operators.textjoin import text_join
 from presswatch.plans.gold import attach_gold, gold_table
-from presswatch.plans.label import paragraph_verdicts
+from presswatch.plans.label import label_articles, paragraph_verdicts
 from presswatch.plans.stages import StageStore, save
 
 
@@ -74,6 +77,52 @@ def reevaluate_articles(final: DataFrame, handcodes: DataFrame, pred: str = "con
     return classification_metrics(pairs, pred=pred, truth="conflict_correct")
 
 
+def paragraph_label_counts(articles: DataFrame, topic: DataFrame, replies: DataFrame, reviews: DataFrame, handcodes: DataFrame,
+                           store: StageStore | None = None) -> DataFrame:
+    """Rows per final article label over the re-split paragraphs joined to the
+    hand codes. An article reviewed several times takes its first review."""
+    answer = F.coalesce(binarize_review("conflict"), F.lit(2))
+    first = reviews.groupBy("texts").agg(F.min(F.struct("review_id", "reviewed_at", answer.alias("answer"), "conflict")).alias("r"))
+    final = label_articles(articles, topic, replies, first.select("texts", "r.review_id", "r.conflict"), store=store)
+    return label_counts(join_gold_by_text(resplit_paragraphs(final, "conflict"), handcodes))
+
+
+def corpus_accuracy(topic: DataFrame, replies: DataFrame, handcodes: DataFrame) -> DataFrame:
+    """One row: confusion cells and metrics estimated for all answered topic
+    paragraphs.
+
+    The gold set holds more paragraphs with an attack cue than the corpus. Each
+    coded pair therefore weighs as many paragraphs as it stands for among those
+    with, or without, a cue. If one of the two has no pair, nothing can be said.
+    """
+    verdicts = paragraph_verdicts(topic, replies).where("conflict is not null").select(
+        "id_paragraph", "conflict", F.coalesce(contains_any("article", K.CUE_STEMS), F.lit(False)).alias("cue"))
+    sizes = verdicts.groupBy("cue").agg(F.count("*").alias("n"))
+    pairs = attach_gold(verdicts, gold_table(topic, handcodes)).where("conflict_correct is not null")
+    cells = pairs.groupBy("cue").agg(F.count("*").alias("k"), *confusion_counts("conflict", "conflict_correct"))
+    known = F.count_if(F.col("k").isNull()) == 0
+    weighted = [F.when(known, F.coalesce(F.sum(F.col(c) * F.col("n") / F.col("k")), F.lit(0.0))).alias(c) for c in ("tp", "fp", "fn", "tn")]
+    total = sizes.join(cells, "cue", "left").agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(name) for c, name in (("n", "paragraphs"), ("k", "pairs"))), *weighted)
+    return total.select("paragraphs", "pairs", *metric_columns()).select(
+        "paragraphs", "pairs", "tp", "fp", "fn", "tn", "accuracy", "sensitivity", "specificity", "precision", "f1", "prevalence")
+
+
+def replay_accuracy(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """One row: how far fresh answers agree with the stored ones to the same
+    paragraphs (both like ``model_replies``), to detect a model that drifts."""
+    old = latest_reply_per_text(stored).select("_reply_text", extract_response_text("response").alias("old"))
+    new = latest_reply_per_text(fresh).select("_text_hash", F.col("_reply_text").alias("_fresh_text"), extract_response_text("response").alias("new"))
+    both = text_join(old, "_reply_text", new, "_fresh_text", "left", right_hash="_text_hash")
+    both = both.select("old", "new", F.col("_fresh_text").isNotNull().alias("again"), parse_verdict("old").alias("was"), parse_verdict("new").alias("now"))
+    compared = F.col("was").isNotNull() & F.col("now").isNotNull()
+    counts = both.agg(
+        F.count("*").alias("paragraphs"), F.count_if("again").alias("asked_again"), F.count_if(compared).alias("compared"),
+        F.count_if(F.col("was") == F.col("now")).alias("agree"), *confusion_counts("now", "was"), F.count_if(compared & (F.col("old") == F.col("new"))).alias("same_text"))
+    mcnemar = significance_columns()[-1]
+    return counts.select("paragraphs", "asked_again", "compared", "agree", F.col("fp").alias("to_positive"), F.col("fn").alias("to_negative"),
+                         "same_text", F.try_divide("agree", "compared").alias("accuracy"), mcnemar)
+
+
 # DuckDB SQL of the confusion cells over a table `pairs(pred, truth)`.
 CELLS_CTE = r"""
 cells AS (

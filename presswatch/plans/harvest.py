@@ -79,3 +79,36 @@ def harvest_articles(specs: DataFrame, crawl: DataFrame, store: StageStore | Non
     )
     saved = save(store, "raw_shard", raw)
     return saved.select((F.col("shard_row") - 1).alias("link_pos"), "links", "article", "title", "commentno", "time")
+
+
+def recrawl_queue(specs: DataFrame, crawl: DataFrame, store: StageStore | None = None) -> DataFrame:
+    """Search pages and articles that the harvest needs but has no usable stored
+    page for: ``kind``, ``url``, ``reason`` (``missing``: never fetched;
+    ``failed``: no fetch has HTML; ``no_text``: an article page without body
+    text), how often it is ``wanted``, ``tries`` and ``last_try``."""
+    links = route_live_links(save(store, "links", result_links(specs, crawl))).where(~F.col("is_live"))
+    needed = search_url_grid(specs).select(F.lit("search").alias("kind"), "url").unionAll(links.select(F.lit("article").alias("kind"), F.col("link").alias("url")))
+    needed = needed.groupBy("kind", "url").agg(F.count("*").alias("wanted"))
+    tried = crawl.groupBy("url").agg(F.count("*").alias("tries"), F.max("fetched_at").alias("last_try"), F.max(F.col("html").isNotNull()).alias("stored"))
+    fields = article_fields_by_url(crawl, links.select(F.col("link").alias("url")))
+    readable = fields.where(F.col("article").rlike(r"(?U)\S")).select("url", F.lit(True).alias("readable"))
+    reason = (F.when(F.col("tries").isNull(), "missing").when(~F.col("stored"), "failed")
+              .when((F.col("kind") == "article") & F.col("readable").isNull(), "no_text"))
+    queue = needed.join(tried, "url", "left").join(readable, "url", "left").withColumn("reason", reason).where("reason is not null")
+    return save(store, "recrawl_queue", queue.select("kind", "url", "reason", "wanted", F.coalesce("tries", F.lit(0).cast("long")).alias("tries"), "last_try"))
+
+
+def search_term_overlap(specs: DataFrame, crawl: DataFrame, store: StageStore | None = None) -> DataFrame:
+    """Per search term: its searches, result pages (all and stored), links to
+    ordinary articles, distinct articles, and those that no other term finds."""
+    terms = specs.select("spec_id", "query")
+    pages = page_lookup(search_url_grid(specs), crawl).join(terms, "spec_id").groupBy("query").agg(F.count("*").alias("pages"), F.count("html").alias("pages_stored"))
+    links = route_live_links(save(store, "links", result_links(specs, crawl))).where(~F.col("is_live"))
+    found = links.join(terms, "spec_id").groupBy("query", "link").agg(F.count("*").alias("n"))
+    articles = found.groupBy("query").agg(F.sum("n").alias("links"), F.count("*").alias("articles"))
+    single = found.groupBy("link").agg(F.count("*").alias("terms"), F.min("query").alias("query")).where("terms = 1")
+    only = single.groupBy("query").agg(F.count("*").alias("only_here"))
+    counted = specs.groupBy("query").agg(F.count("*").alias("searches"))
+    for part in (pages, articles, only):
+        counted = counted.join(part, "query", "left")
+    return counted.na.fill(0).select("query", "searches", "pages", "pages_stored", "links", "articles", "only_here")

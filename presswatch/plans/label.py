@@ -10,10 +10,15 @@ execution picks broadcast or sort-merge for each join from measured sizes.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from presswatch import constants as K
-from presswatch.functions.labels import parse_verdict
+from presswatch.functions.labels import extract_response_text, parse_verdict
+from presswatch.operators.inference import chat_request
 from presswatch.operators.labelling import (
     attach_model_replies,
     correct,
@@ -23,6 +28,7 @@ from presswatch.operators.labelling import (
     review_queue,
     rollup_article_flag,
 )
+from presswatch.operators.textjoin import text_join
 from presswatch.plans.stages import StageStore, save
 
 FINAL_COLUMNS = ["id", "article_id", "article", "title", "links", "date", "comments", "conflict", "conflict_improved"]
@@ -53,6 +59,36 @@ def label_articles(articles: DataFrame, topic: DataFrame, replies: DataFrame, re
     return save(store, "final_articles", final)
 
 
+def attacks_by_institution(verdicts: DataFrame, final: DataFrame) -> DataFrame:
+    """Per year and institution: topic paragraphs that mention it (with a
+    verdict), those reporting an attack, their articles, and the attacked share.
+
+    A paragraph counts for every institution it mentions. Attacks in articles
+    that a reviewer cleared don't count.
+    """
+    text = F.lower("article")
+    named = [F.when(reduce(or_, (text.contains(part) for part in parts)), name) for name, parts in K.INSTITUTIONS.items()]
+    cleared = final.where("conflict_improved = 0").select("article_id", F.lit(True).alias("cleared")).distinct()
+    mentions = verdicts.where("conflict is not null").select(
+        "article_id", F.year("date").alias("year"), "conflict", F.explode(F.array_compact(F.array(*named))).alias("institution"))
+    attack = (F.col("conflict") == 1) & F.col("cleared").isNull()
+    return mentions.join(cleared, "article_id", "left").groupBy("year", "institution").agg(
+        F.count("*").alias("mentions"), F.count_if(attack).alias("attacks"), F.count_distinct(F.when(attack, F.col("article_id"))).alias("articles"),
+    ).withColumn("share", F.col("attacks") / F.col("mentions"))
+
+
+def pending_requests(topic: DataFrame, replies: DataFrame, store: StageStore | None = None) -> DataFrame:
+    """The requests still to send: each topic paragraph without an answer, with
+    the number of its stored replies and the error of the latest one."""
+    latest = F.max(F.struct("requested_at", "reply_id", "response")).alias("latest")
+    tried = replies.groupBy(F.xxhash64("paragraph").alias("_hash"), F.col("paragraph").alias("_paragraph")).agg(F.count("*").alias("attempts"), latest)
+    joined = text_join(topic.select("id_paragraph", "article_id", "article"), "article", tried, "_paragraph", "left", right_hash="_hash")
+    pending = joined.where(extract_response_text("latest.response").isNull()).select(
+        "id_paragraph", "article_id", F.coalesce("attempts", F.lit(0).cast("long")).alias("attempts"),
+        extract_response_text("latest.response", "$.error.message").alias("last_error"), chat_request("article").alias("request"))
+    return save(store, "pending_requests", pending)
+
+
 # DuckDB SQL of the labelling job over `articles` and `topic`; it ends in
 # `classified` (verdicts), `flags`, `flagged`, `queue`, `reviewed`, `joined`
 # and `final`.

@@ -54,6 +54,15 @@ MODEL_REPLIES = StructType([
     StructField("response", StringType()),
 ])
 
+#: Fresh answers to the paragraphs of ``model_replies``.
+RERUN_REPLIES = StructType([
+    StructField("rerun_id", LongType()),
+    StructField("paragraph", StringType()),
+    StructField("model", StringType()),
+    StructField("requested_at", TimestampNTZType()),
+    StructField("response", StringType()),
+])
+
 REVIEWS = StructType([
     StructField("review_id", LongType()),
     StructField("texts", StringType()),
@@ -90,4 +99,5 @@ TABLES = {
     "handcodes": HANDCODES,
     "model_replies": MODEL_REPLIES,
     "reviews": REVIEWS,
+    "rerun_replies": RERUN_REPLIES,
 }

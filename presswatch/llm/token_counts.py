@@ -21,7 +21,8 @@ from presswatch.llm.support import python_ready, word_blocks
 
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
-REMEMBERED_WORDS = 600_000
+#: Words whose counts a worker remembers, and new ones that share a trie.
+REMEMBERED_WORDS, TOGETHER = 600_000, 200_000
 _COUNTERS: dict[str, "TokenCounter"] = {}
 
 
@@ -41,10 +42,24 @@ class TokenCounter:
     a token for each of its bytes."""
 
     def __init__(self, scores: dict[str, float]):
-        self.scores, self.known = scores, {}
-        self.longest = max(map(len, scores), default=1)
+        # Ends of pieces that aren't pieces themselves are listed too, with no chance.
+        self.scores = {piece[i:]: -math.inf for piece in scores for i in range(len(piece))} | scores
+        self.known = {}
         self.byte_score = min(scores.values(), default=0.0) - math.log(256)
 
+    def counts(self, texts: list[bytes]) -> list[tuple[int, int]]:
+        """Words and tokens of each text. New words of all texts are learned
+        together, as one trie shares more than many."""
+        new: set[bytes] = set()
+        for text in texts:
+            for words in word_blocks(text):
+                new |= set(words).difference(self.known)
+                if len(new) > TOGETHER:
+                    self.learn(new)
+                    new = set()
+        self.learn(new)
+        return [self.count(text) for text in texts]
+
     def count(self, text: bytes) -> tuple[int, int]:
         """Words and tokens of a text."""
         n_words = n_tokens = 0
@@ -61,17 +76,19 @@ class TokenCounter:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         new = sorted((WORD_START + w.decode("utf8", "replace"), w) for w in set(words).difference(self.known))
-        scores, longest, before = self.scores, self.longest, ""
+        scores, byte_score, before = self.scores, self.byte_score, ""
         best, tokens = [0.0], [0]
         for word, key in new:
             shared = len(os.path.commonprefix((before, word)))
             del best[shared + 1 :], tokens[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                size = len(word[end - 1].encode("utf8", "replace"))
-                top, n = best[end - 1] + size * self.byte_score, tokens[end - 1] + size
-                for start in range(max(0, end - longest), end):
+            for end, char in enumerate(word[shared:], shared + 1):
+                size = 1 if char < "\x80" else len(char.encode("utf8"))
+                top, n = best[-1] + size * byte_score, tokens[-1] + size
+                for start in range(end - 1, -1, -1):
                     score = scores.get(word[start:end])
-                    if score is not None and best[start] + score > top:
+                    if score is None:  # no longer piece ends here either
+                        break
+                    if best[start] + score >= top:
                         top, n = best[start] + score, tokens[start] + 1
                 best.append(top)
                 tokens.append(n)
@@ -87,9 +104,11 @@ def token_counts(docs: DataFrame, vocabulary: str, text: str = "text") -> Column
 
     @arrow_udf("struct<n_words long, n_tokens long>")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = _COUNTERS.setdefault(vocabulary, TokenCounter(shared.value))
+        if vocabulary not in _COUNTERS:
+            _COUNTERS[vocabulary] = TokenCounter(shared.value)
+        counter = _COUNTERS[vocabulary]
         for batch in batches:
-            found = [counter.count(x.as_py() or b"") for x in batch.cast(pa.binary())]
+            found = counter.counts([x.as_py() or b"" for x in batch.cast(pa.binary())])
             yield pa.StructArray.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["n_words", "n_tokens"])
 
     return count(F.col(text))

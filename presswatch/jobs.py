@@ -34,6 +34,7 @@ from presswatch.operators import segment as seg
 from presswatch.operators.inference import Client
 from presswatch.operators.inference import build_chat_requests as chat_requests
 from presswatch.operators.inference import classify_paragraphs as classify
+from presswatch.operators.inference import require_answers
 from presswatch.operators.ordering import number_articles as number_articles_op
 from presswatch.operators.ordering import number_paragraphs as number_paragraphs_op
 from presswatch.plans import clean as clean_plan
@@ -580,9 +581,9 @@ def classify_replay_accuracy(spark: SparkSession, folder: str, client_factory: C
         return evaluate_plan.replay_accuracy(stored, _table(spark, folder, "rerun_replies").withColumnRenamed("rerun_id", "reply_id"))
     texts = stored.select("paragraph").distinct()
     requests = chat_requests(texts, text_col="paragraph", key="paragraph")
-    answers = classify(requests, client_factory)
+    answers = classify(requests, client_factory, key="paragraph")
     answers.write.parquet(saved := f"{run_dir(spark, 'replay')}/answers")  # no call is paid twice
-    fresh = spark.read.parquet(saved).select("paragraph", "response", F.lit(0).alias("reply_id"), F.lit(0).alias("requested_at"))
+    fresh = require_answers(spark.read.parquet(saved)).select("paragraph", "response", F.lit(0).alias("reply_id"), F.lit(0).alias("requested_at"))
     return evaluate_plan.replay_accuracy(stored, fresh)
 
 

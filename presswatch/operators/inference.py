@@ -3,7 +3,8 @@
 Requests are built as JSON by Spark. The model is called from a
 ``mapInPandas`` stage, once per request, with a client the caller injects
 (credentials come from the executor's environment, never from a column).
-A failed call gives NULL for that row only. Save the result straight away
+A failed call gives NULL and its error for that row only;
+:func:`require_answers` stops a job whose calls all failed. Save the result straight away
 (:func:`presswatch.sources.stages.stage_checkpoint`): a Python stage is not
 cached, and recomputing it would pay for every call again.
 """
@@ -53,21 +54,23 @@ def _caller(client_factory: Callable[[], Client], key: str):
     def run(frames):
         client = client_factory()
         for pdf in frames:
-            out = []
+            out, errors = [], []
             for request, request_id in zip(pdf["request"], pdf["request_id"]):
                 try:
                     out.append(client(request, request_id))
-                except Exception:
+                    errors.append(None)
+                except Exception as failure:
                     out.append(None)
-            yield pdf[[key, "request_id"]].assign(response=out)
+                    errors.append(f"{type(failure).__name__}: {failure}")
+            yield pdf[[key, "request_id"]].assign(response=out, error=errors)
 
     return run
 
 
 def classify_paragraphs(requests: DataFrame, client_factory: Callable[[], Client],
                         workers: int | None = None, key: str = "id_paragraph") -> DataFrame:
-    """``(key, request_id, response)``: the raw response of one model call
-    per request; NULL where the call failed.
+    """``(key, request_id, response, error)``: the raw response of one model
+    call per request; where the call failed, NULL and what went wrong.
 
     ``client_factory`` runs once per task and returns ``client(request_json,
     request_id) -> response_json``. ``workers`` bounds concurrent calls by
@@ -76,6 +79,15 @@ def classify_paragraphs(requests: DataFrame, client_factory: Callable[[], Client
     ship_package(requests.sparkSession)
     df = requests.repartition(workers) if workers else requests
     schema = StructType([
-        requests.schema[key], StructField("request_id", StringType()), StructField("response", StringType()),
+        requests.schema[key], StructField("request_id", StringType()), StructField("response", StringType()), StructField("error", StringType()),
     ])
     return df.select(key, "request", "request_id").mapInPandas(_caller(client_factory, key), schema)
+
+
+def require_answers(responses: DataFrame) -> DataFrame:
+    """The saved ``responses``. Raises if every call failed, as a wrong key or
+    address would make them: such a table isn't an answer."""
+    calls, answers, error = responses.agg(F.count("*"), F.count("response"), F.min("error")).first()
+    if calls and not answers:
+        raise RuntimeError(f"all {calls} model calls failed, such as with {error}")
+    return responses

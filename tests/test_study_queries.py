@@ -109,6 +109,24 @@ def test_replay_accuracy(spark):
     assert tuple(r)[:8] == (4, 3, 2, 1, 1, 0, 1, 0.5)
 
 
+def test_model_is_asked_again(spark, scratch):
+    replies_of(spark, [("a", answered("2) yes")), ("b", answered("2) no")), ("c", answered("2) no"))]).write.parquet(f"{scratch}/model_replies.parquet")
+
+    def model(broken):
+        def client(request, request_id):
+            text = json.loads(request)["messages"][1]["content"]
+            if text in broken:
+                raise PermissionError("wrong key")
+            return json.dumps({"choices": [{"message": {"content": "2) yes"}}]})
+
+        return lambda: client
+
+    r = jobs.classify_replay_accuracy(spark, scratch, model("c")).first()
+    assert (r.asked_again, r.compared, r.agree, r.to_positive) == (3, 2, 1, 1)
+    with pytest.raises(RuntimeError, match="all 3 model calls failed.*wrong key"):
+        jobs.classify_replay_accuracy(spark, scratch, model("abc"))
+
+
 def test_predicted_verdicts(spark, scratch):
     texts = [f"{'skandal angriff' if i % 2 else 'urteil bericht'} wort{i % 7} nummer{i}" for i in range(300)]
     topic = spark.createDataFrame(list(enumerate(texts + ["angriff skandal", ""])), "id_paragraph long, article string")

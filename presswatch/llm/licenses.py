@@ -1,15 +1,16 @@
 """Licence detection by ordered signature rules.
 
 ``license_rules.txt`` lists licences with hand-written patterns of their names.
-Each gives four rules: its short identifier, a statement that something is under
-the licence, its address on the web and its bare name. A rule is tried only on
-texts that hold its keyword. Where detections overlap, one that lies within
+Each gives several rules: its short identifier, a statement that something is under
+the licence, its addresses on the web and its bare name. A rule is tried only on
+texts that hold all its keywords, words that no match of it can lack. Where detections overlap, one that lies within
 another is dropped; of two at the same place, the rule with the higher priority
 stays.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -18,26 +19,46 @@ from pyspark.sql import Column, DataFrame, functions as F
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that always count, with their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-#: Forms of a rule, by falling priority: pattern around the identifier (``{id}``) or name (``{name}``), and confidence.
+#: Forms of a rule: priority and pattern around the name (``{name}``), the identifier (``{id}``) or the identifier's
+#: part after "cc" (``{cc}``).
 FORMS = (
-    (r"spdx license identifier {id}", 1.0),
-    (r"(?:licen[sc]ed|released|distributed|available|published|provided|made available|covered|work is licen[sc]ed) (?:under|by) (?:the )?(?:terms of )?(?:the )?{name}", 1.0),
-    (r"(?:opensource org licen[sc]es|spdx org licen[sc]es|creativecommons org licen[sc]es) {id}", 0.9),
-    (r"{name}", 0.8),
+    (4, "spdx license identifier {id}"),
+    (3, "(?:licen[sc]ed|released|distributed|available|published|provided|made available|covered|work is licen[sc]ed) (?:under|by) (?:the )?(?:terms of )?(?:the )?{name}"),
+    (2, "opensource org licen[sc]es? {id}"),
+    (2, "spdx org licen[sc]es {id}"),
+    (2, "creativecommons org licen[sc]es {cc}"),
+    (1, "{name}"),
 )
+#: How sure a match is, by the priority of its rule.
+CONFIDENCE = {4: 1.0, 3: 1.0, 2: 0.9, 1: 0.8}
+#: Most keywords of a rule.
+KEYWORDS = 3
 
 
-def license_rules() -> list[tuple[str, str, str, int, float]]:
-    """Label, keyword, pattern, priority and confidence of every rule."""
-    lines = Path(__file__).with_name("license_rules.txt").read_text("utf8").splitlines()
-    licenses = [[x.strip() for x in line.split(" | ")] for line in lines if line and line[0] != "#"]
+def _lines(file: str) -> list[list[str]]:
+    lines = Path(__file__).with_name(file).read_text("utf8").splitlines()
+    return [[x.strip() for x in line.split(" | ")] for line in lines if line and line[0] != "#"]
+
+
+def _keywords(pattern: str) -> list[str]:
+    """The longest words that every match of ``pattern`` holds: those outside of groups."""
+    left = None
+    while left != pattern:
+        left, pattern = pattern, re.sub(r"\(\?:[^()]*\)(?:\?|\{[\d,]+\})?", " ", pattern)
+    words = {w for w in left.replace(" ?", "?").split() if w.isalnum()}
+    return sorted(words, key=lambda w: (-len(w), w))[:KEYWORDS]
+
+
+def license_rules() -> list[tuple[str, list[str], str, int, float]]:
+    """Label, keywords, pattern, priority and confidence of every rule."""
     found = []
-    for order, (form, confidence) in enumerate(FORMS):
-        for label, keyword, name, identifier in licenses:
-            # The name's keyword isn't in every identifier: those rules have keywords of their own.
-            own = keyword if "{name}" in form else form.removeprefix("(?:").split()[0]
-            found.append((label, own, form.format(name=f"(?:{name})", id=f"(?:{identifier})"), len(FORMS) - order, confidence))
-    return found
+    for priority, form in FORMS:
+        for label, name, identifier in _lines("license_rules.txt"):
+            parts = {"{name}": name, "{id}": identifier.strip("-"), "{cc}": identifier.removeprefix("cc ") if identifier.startswith("cc ") else ""}
+            (part, words), = ((p, w) for p, w in parts.items() if p in form)
+            if words:
+                found.append((label, form.replace(part, words), priority))
+    return [(label, _keywords(pattern), pattern, priority, CONFIDENCE[priority]) for label, pattern, priority in found]
 
 
 def _places(text: Column, pattern: Column) -> Column:
@@ -63,19 +84,23 @@ def licenses_in(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     results.
     """
     rules = license_rules()
-    table = F.array(*(F.struct(F.lit(a).alias("label"), F.lit(b).alias("keyword"), F.lit(c).alias("pattern"), F.lit(d).alias("priority"), F.lit(e).alias("confidence")) for a, b, c, d, e in rules))
-    keywords = F.array(*map(F.lit, sorted({r[1] for r in rules})))
+    # As SQL text, the table takes one call instead of thousands.
+    table = F.expr("array({})".format(", ".join(
+        f"named_struct('label', {a!r}, 'keywords', array({', '.join(map(repr, b))}), 'pattern', {c!r}, 'priority', {d}, 'confidence', {e}D)" for a, b, c, d, e in rules)))
+    keywords = F.expr(f"array({', '.join(map(repr, sorted({k for r in rules for k in r[1]})))})")
     words = F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), _GAP), "")
     read = docs.select(F.col(doc_id).alias("doc_id"), words.alias("words"))
     read = read.select("doc_id", "words", F.array_intersect("words", keywords).alias("keywords"))
-    read = read.select("doc_id", F.size("words").cast("long").alias("n_words"), "keywords", F.when(F.size("keywords") > 0, F.array_join("words", " ")).alias("joined"))
+    tried = F.filter(table, lambda r: F.forall(r["keywords"], lambda k: F.array_contains("keywords", k)))
+    read = read.select("doc_id", "words", F.when(F.size("keywords") > 0, tried).alias("tried"))
+    # Each of PHRASES is a match of some rule too, so texts without a rule to try hold none.
+    read = read.select("doc_id", F.size("words").cast("long").alias("n_words"), "tried", F.when(F.size("tried") > 0, F.array_join("words", " ")).alias("joined"))
 
     def detections(rule: Column) -> Column:
         return F.transform(_places(F.col("joined"), rule["pattern"]), lambda p: F.struct(
             p["start"].alias("start"), (-p["end"]).alias("back"), (-rule["priority"]).alias("rank"), rule["label"].alias("label"), rule["confidence"].alias("confidence")))
 
-    tried = F.filter(table, lambda r: F.array_contains("keywords", r["keyword"]))
-    every = F.array_sort(F.flatten(F.transform(tried, detections)))
+    every = F.array_sort(F.flatten(F.transform("tried", detections)))
     base = F.concat(*(_labelled(_places(F.col("joined"), F.lit(phrase)), label) for phrase, label in PHRASES.items()))
     found = read.select("doc_id", "n_words", F.when(F.col("joined").isNotNull(), base).alias("base"), F.when(F.col("joined").isNotNull(), every).alias("every"))
     # Sorted by start, longest first, a detection lies within another if an earlier one reaches as far.

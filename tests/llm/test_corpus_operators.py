@@ -227,3 +227,46 @@ def test_licenses(spark, empty):
     assert [d.label for d in found[3].detections] == ["apache-2", "cc-by-nc"]
     assert [d.label for d in found[4].detections] == ["gpl-3"]
     assert licenses.licenses_in(empty).count() == 0
+
+
+def sample_match(pattern, draw):
+    """A text that ``pattern`` matches, with random choices at every option."""
+    def group(m):
+        body, times = m[1], m[2] or ""
+        if times == "?" and draw.random() < 0.5:
+            return ""
+        return draw.choice(body.split("|")) * (2 if times.startswith("{") else 1)
+
+    pattern = pattern.replace("[^ ]+", "someone")
+    while "(?:" in pattern:
+        pattern = re.sub(r"\(\?:([^()]*)\)(\?|\{[\d,]+\})?", group, pattern, count=1)
+    pattern = re.sub(r"\[0-9\]\+", "7", pattern)
+    return re.sub(r"(\[[\w-]+\]|.)(\??)", lambda m: "" if m[2] and draw.random() < 0.5 else draw.choice(re.sub(r"[][-]", "", m[1])), pattern)
+
+
+def test_every_license_rule_passes_its_own_keywords():
+    draw = random.Random(5)
+    for label, keywords, pattern, *_ in licenses.license_rules():
+        for _ in range(40):
+            text = sample_match(pattern, draw)
+            assert re.fullmatch(pattern, text), (pattern, text)
+            assert keywords and set(keywords) <= set(text.split()), (label, pattern, text)
+    for phrase in licenses.PHRASES:
+        assert any(set(r[1]) <= set(phrase.split()) and re.search(r[2], phrase) for r in licenses.license_rules())
+
+
+@pytest.fixture(scope="module")
+def labels_of(spark):
+    def labels(texts):
+        found = licenses.licenses_in(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+        return {texts[r.doc_id]: {d.label for d in r.detections} for r in found}
+
+    return labels
+
+
+def test_licenses_by_address_and_full_name(labels_of):
+    expected = {
+        "see https://spdx.org/licenses/MIT.html": {"mit"}, "https://opensource.org/license/mit": {"mit"}, "http://creativecommons.org/licenses/by-sa/4.0/": {"cc-by-sa"},
+        "Open Software License 3.0": {"osl-3"}, "GNU Library General Public License version 2": {"lgpl-2"}, "the FreeBSD license": {"bsd-2"}, "0BSD": {"bsd-0"},
+    }
+    assert labels_of(list(expected)) == expected

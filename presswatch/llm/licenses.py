@@ -2,7 +2,9 @@
 
 ``license_rules.txt`` lists licences with hand-written patterns of their names.
 Each gives several rules: its short identifier, a statement that something is under
-the licence, its addresses on the web and its bare name. A rule is tried only on
+the licence, its addresses on the web and its bare name. ``license_sentences.txt``
+has a rule for each of many sentences that licence texts and notices are known by,
+so a text with the terms but not the name is found as well. A rule is tried only on
 texts that hold all its keywords, words that no match of it can lack. Where detections overlap, one that lies within
 another is dropped; of two at the same place, the rule with the higher priority
 stays.
@@ -58,6 +60,7 @@ def license_rules() -> list[tuple[str, list[str], str, int, float]]:
             (part, words), = ((p, w) for p, w in parts.items() if p in form)
             if words:
                 found.append((label, form.replace(part, words), priority))
+    found += [(label, pattern, int(priority)) for label, priority, pattern in _lines("license_sentences.txt")]
     return [(label, _keywords(pattern), pattern, priority, CONFIDENCE[priority]) for label, pattern, priority in found]
 
 

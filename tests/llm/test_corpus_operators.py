@@ -270,3 +270,13 @@ def test_licenses_by_address_and_full_name(labels_of):
         "Open Software License 3.0": {"osl-3"}, "GNU Library General Public License version 2": {"lgpl-2"}, "the FreeBSD license": {"bsd-2"}, "0BSD": {"bsd-0"},
     }
     assert labels_of(list(expected)) == expected
+
+
+def test_licenses_by_their_own_wording(labels_of):
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+    expected = {
+        bsd: {"bsd"}, bsd + " neither the name of the holder nor the names of its contributors may be used to endorse or promote products": {"bsd", "bsd-3"},
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": {"mit"},
+        "Licensed under the GPL": {"gpl"}, "GNU GPL": {"gpl"}, "GPL version 2": {"gpl-2"}, "GPLv3": {"gpl-3"}, "Alle Rechte vorbehalten.": {"proprietary"},
+    }
+    assert labels_of(list(expected)) == expected

@@ -19,12 +19,22 @@ from presswatch.llm.support import join_by_size, saved
 _NAME = r"\p{Lu}[\p{L}'’]{1,30}+(?:-\p{Lu}[\p{L}'’]{1,30}+)?"
 #: Forms of address before a man's and a woman's name.
 MALE, FEMALE = "Mr|Herrn?|Señor|Monsieur|Господин", "Mrs|Ms|Miss|Frau|Señora|Señorita|Madame|Mademoiselle|Госпожа"
+#: Digits of a telephone number after the country code, where all numbers of the country have as many.
+DIGITS = {
+    8: "45|47|65|37[01]|85[23]", 9: "3[34]|4[18]|61|351|380|42[01]", 10: "1|7|44|5[27]|9[0128]",
+}
+#: International telephone numbers. Elsewhere groups count up to 11 digits, and beyond only for a long last group: a
+#: year or an address that follows isn't part of the number.
+_PHONE = r"\+(?:" + "|".join(
+    [rf"(?:{codes})(?:[ .-]?\(0\))?(?:[ .-]?\(?\d\)?){{{n}}}(?![\p{{L}}\d]|\.\d)" for n, codes in DIGITS.items()]
+    + [rf"\d{{1,3}}(?:{sep}\d{{1,8}}){{2,5}}(?<=\d{{4}})(?![\p{{L}}\d]|{sep}\d)" for sep in ("-", r"\.")]
+    + [r"\d{1,3}(?:[ .-]?\(?\d\)?){12,14}(?<=\d{7})(?![\p{L}\d]|\.\d)", r"\d{1,3}(?:[ .-]?\(?\d\)?){5,11}(?![\p{L}\d]|\.\d)"]) + ")"
 #: Kinds of entities and their patterns; where two fit, the first counts.
 PATTERNS = {
     "secret": r"""(?i:\b(?:password|passwd|pwd|token|secret|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9+/_-]{8,}+""",
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){1,8}",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
-    "number": r"(?<![\p{L}\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}|\d{3}-\d{2}-\d{4}"
+    "number": rf"(?<![\p{{L}}\d+])(?:{_PHONE}|" r"\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}|\d{3}-\d{2}-\d{4}"
               r"|\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|[A-Z]{2}\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,3})?)(?![\p{L}\d])",
     "name": rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? {_NAME}(?: {_NAME}){{0,2}}",
 }

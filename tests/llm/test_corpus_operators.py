@@ -280,3 +280,14 @@ def test_licenses_by_their_own_wording(labels_of):
         "Licensed under the GPL": {"gpl"}, "GNU GPL": {"gpl"}, "GPL version 2": {"gpl-2"}, "GPLv3": {"gpl-3"}, "Alle Rechte vorbehalten.": {"proprietary"},
     }
     assert labels_of(list(expected)) == expected
+
+
+def test_telephone_numbers_end_before_what_follows(spark):
+    # Numbers and addresses are made up for this test.
+    numbers = ["+1 (826) 555-4081", "+44 20 7946 0958", "+43 1 234 5678", "+49 30 12345678", "+33 1 23 45 67 89", "+49-30-1234567", "+14155550101", "+49 (0)30 123456"]
+    after = ["", " 190.137.223.204", " 2024", ". 5 men", ", 12"]
+    found = spark.createDataFrame([(n, a, n + a) for n in numbers for a in after], "number string, after string, text string")
+    for r in found.select("number", "after", F.regexp_extract_all("text", F.lit(pii.ANY), F.lit(0)).alias("m")).collect():
+        assert r.m == [r.number] + ([r.after.strip()] if "." in r.after[1:] else []), r
+    masked = pii.with_surrogates(found.select("text"), "test key").where("text like '% 2024'").count()
+    assert masked == len(numbers)

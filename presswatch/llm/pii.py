@@ -1,6 +1,7 @@
 """Personal data replaced by surrogates.
 
-Names after a form of address, e-mail addresses, telephone, card and account
+Names after a form of address or with a common given name, their bare mentions in
+the same document, e-mail addresses, telephone, card and account
 numbers, IP addresses and secrets are found by pattern. A secret key decides what
 replaces each of them: a value of the same kind, gender, script and format, the
 same one wherever the entity occurs. Two entities never share a surrogate, and no
@@ -16,9 +17,24 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from presswatch.llm.support import join_by_size, saved
 
-_NAME = r"\p{Lu}[\p{L}'’]{1,30}+(?:-\p{Lu}[\p{L}'’]{1,30}+)?"
-#: Forms of address before a man's and a woman's name.
-MALE, FEMALE = "Mr|Herrn?|Señor|Monsieur|Господин", "Mrs|Ms|Miss|Frau|Señora|Señorita|Madame|Mademoiselle|Госпожа"
+#: An apostrophe belongs to a name like O'Brien, but not the one of a possessive ending.
+_WORD = r"\p{Lu}(?:\p{L}|['’](?=\p{L}{2})){1,30}+"
+#: Capitalised German nouns that can follow a name.
+_NOUN = (r"(?:Kaffee|Tee|Wasser|Geld|Blumen|Brot|Kuchen|Post|Briefe?|Buch|Bücher|Auto|Haus|Hilfe|Angst|Recht|Zeit|Anfang|Ende|Mitte|Montag|Dienstag|Mittwoch|Donnerstag|Freitag|Samstag|Sonntag"
+         r"|Euro|Prozent|Uhr|Fragen?|Antwort|Unterlagen|Akten?|Bescheid|Dank|Glück|Mut|Platz|Druck|Kritik|Vorwürfe|\p{L}+(?:ung|ungen|heit|keit|schaft|tion|tät|nis))(?!\p{L})")
+_NAME, _MORE = rf"{_WORD}(?:-{_WORD})?", rf"(?: (?!{_NOUN}){_WORD}(?:-{_WORD})?)"
+#: Forms of address before a man's, a woman's and anybody's name.
+MALE, FEMALE = "Mr|Mister|Sir|Herrn?|Señor|Don|Monsieur|Signore?|Господин", "Mrs|Ms|Miss|Madam|Lady|Frau|Fräulein|Señora|Señorita|Doña|Madame|Mme|Mademoiselle|Mlle|Signora|Госпожа"
+TITLES = rf"(?:{MALE}|{FEMALE}|Mx|Dr|Doctor|Doktor|Prof|Professor|Professorin|Доктор|Профессор)\.? "
+#: Given names that show a name without a title.
+MEN = ("Adam|Alexander|Andreas|Andrew|Anthony|Antonio|Benjamin|Bernd|Brian|Carlos|Christian|Christopher|Daniel|David|Dieter|Edward|Eric|Fernando|Florian|François|Franz|George|Giovanni|Günter|Hans|Heinz|Henry|Jacques|James"
+       "|Jan|Jean|Johann|Johannes|John|José|Joseph|Juan|Jürgen|Karl|Kevin|Klaus|Lukas|Manfred|Marco|Mario|Markus|Martin|Matthew|Matthias|Michael|Miguel|Mohammed|Nicholas|Patrick|Paul|Pedro|Peter|Philip|Pierre|Richard|Robert"
+       "|Sebastian|Simon|Stefan|Stephen|Steven|Thomas|Timothy|Tobias|Walter|Werner|William|Wolfgang|Александр|Алексей|Андрей|Борис|Владимир|Дмитрий|Иван|Михаил|Николай|Павел|Сергей")
+WOMEN = ("Alice|Amanda|Andrea|Angela|Anna|Anne|Barbara|Birgit|Carmen|Catherine|Christina|Christine|Claudia|Elena|Elisabeth|Elizabeth|Emily|Emma|Eva|Françoise|Gabriele|Hannah|Helen|Helga|Ingrid|Isabel|Isabelle|Jane|Jennifer"
+         "|Jessica|Julia|Karen|Karin|Katharina|Laura|Linda|Lisa|Lucia|Margaret|Maria|Marie|Martina|Mary|Michelle|Monika|Nancy|Nicole|Patricia|Petra|Rebecca|Renate|Sabine|Sandra|Sarah|Sophie|Stephanie|Susan|Susanne|Teresa|Ursula"
+         "|Анна|Екатерина|Елена|Ирина|Мария|Наталья|Ольга|Светлана|Татьяна")
+#: Surnames after which a German name has ended.
+_ENDS = "Müller|Schmidt|Schneider|Fischer|Weber|Meyer|Wagner|Becker|Schulz|Hoffmann|Schäfer|Koch|Bauer|Richter|Klein|Wolf|Schröder|Neumann|Schwarz|Zimmermann|Braun|Krüger|Hofmann|Hartmann|Lange|Gruber|Huber|Steiner|Moser|Mayer|Maier|Hofer|Berger|Fuchs|Eder"
 #: Digits of a telephone number after the country code, where all numbers of the country have as many.
 DIGITS = {
     8: "45|47|65|37[01]|85[23]", 9: "3[34]|4[18]|61|351|380|42[01]", 10: "1|7|44|5[27]|9[0128]",
@@ -36,7 +52,7 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
     "number": rf"(?<![\p{{L}}\d+])(?:{_PHONE}|" r"\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}|\d{3}-\d{2}-\d{4}"
               r"|\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|[A-Z]{2}\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,3})?)(?![\p{L}\d])",
-    "name": rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? {_NAME}(?: {_NAME}){{0,2}}",
+    "name": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:(?:{TITLES})+(?:(?:{_ENDS})(?![\p{{L}}-])|{_NAME}{_MORE}{{0,2}})|(?:(?:{MEN}|{WOMEN}) ){{1,2}}(?!{_NOUN}){_NAME})",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Surrogate names by script: given names of men and of women, starts and ends of surnames.
@@ -92,28 +108,43 @@ def _surrogate() -> Column:
             .otherwise(F.when(F.col("draw") >= DRAWS, F.concat(made, F.lit("-"), surname)).otherwise(made)))
 
 
-def _parts(match: Column) -> Column:
-    """The parts of a match in order: ``kind`` (null: stays), ``entity`` (its
-    plain form, equal for all ways of writing it) and ``raw``."""
-    def part(kind: Column, entity: Column, raw: Column) -> Column:
-        return F.struct(kind.cast("string").alias("kind"), entity.cast("string").alias("entity"), raw.alias("raw"))
+def _part(kind: Column, entity: Column, raw: Column) -> Column:
+    return F.named_struct(F.lit("kind"), kind.cast("string"), F.lit("entity"), entity.cast("string"), F.lit("raw"), raw)
+
 
+def _name_parts(match: Column) -> Column:
+    """Title, given names and surname of a match of the name pattern, or one bare surname."""
     nothing = F.lit(None)
-    title = F.regexp_extract(match, r"^\S+ ", 0)
-    names = F.regexp_replace(match, r"^\S+ ", "")
-    gender = F.when(match.rlike(f"^(?:{MALE})[. ]"), "male").otherwise("female")
-    script = F.when(match.rlike(r" \p{IsCyrillic}"), " cyrillic").otherwise(" latin")
+    title = F.regexp_extract(match, f"^(?:{TITLES})*", 0)
+    names = F.regexp_replace(match, f"^(?:{TITLES})+", "")
+    man = F.when(title.rlike(rf"(?:^| )(?:{MALE})[. ]"), True).when(title.rlike(rf"(?:^| )(?:{FEMALE})[. ]"), False).otherwise(names.rlike(f"^(?:{MEN}) "))
+    script = F.when(names.rlike(r"^\p{IsCyrillic}"), " cyrillic").otherwise(" latin")
     given, surname = F.regexp_replace(names, r" ?\S+$", ""), F.substring_index(names, " ", -1)
+    last = _part(F.concat(F.lit("surname"), script), F.lower(surname), surname)
+    first = _part(F.concat(F.when(man, "male").otherwise("female"), script), F.lower(given), given)
+    return F.when(names.contains(" "), F.array(_part(nothing, nothing, title), first, _part(nothing, nothing, F.lit(" ")), last)).otherwise(F.array(_part(nothing, nothing, title), last))
+
+
+def _people(matches: Column) -> Column:
+    """Given names and surnames among a document's matches, as parts."""
+    full = F.filter(matches, lambda m: m.rlike(f"^(?:{PATTERNS['name']})$"))
+    return F.array_distinct(F.filter(F.flatten(F.transform(full, _name_parts)), lambda p: p["kind"].isNotNull()))
+
+
+def _parts(match: Column, people: Column) -> Column:
+    """The parts of a match in order: ``kind`` (null: stays), ``entity`` (its
+    plain form, equal for all ways of writing it) and ``raw``. A bare name is
+    the one of that spelling in ``people``."""
+    nothing = F.lit(None)
     lead = F.regexp_extract(match, r"""^[^=:]*[=:]\s*["']?""", 0)
     value = F.regexp_replace(match, r"""^[^=:]*[=:]\s*["']?""", "")
-    named = F.when(names.contains(" "), F.array(part(nothing, nothing, title), part(F.concat(gender, script), F.lower(given), given), part(nothing, nothing, F.lit(" ")),
-                                              part(F.concat(F.lit("surname"), script), F.lower(surname), surname))
-                   ).otherwise(F.array(part(nothing, nothing, title), part(F.concat(F.lit("surname"), script), F.lower(surname), surname)))
-    return (F.when(match.rlike(f"^(?:{PATTERNS['secret']})$"), F.array(part(nothing, nothing, lead), part(F.lit("secret"), value, value)))
-            .when(match.contains("@"), F.array(part(F.lit("email"), F.lower(match), match)))
-            .when(match.rlike(f"^(?:{PATTERNS['ip']})$"), F.array(part(F.lit("ip"), match, match)))
-            .when(match.rlike(r"\d"), F.array(part(F.lit("number"), F.regexp_replace(match, r"\D", ""), match)))
-            .otherwise(named))
+    same = F.filter(people, lambda p: p["raw"] == match)
+    return (F.when(match.rlike(f"^(?:{PATTERNS['secret']})$"), F.array(_part(nothing, nothing, lead), _part(F.lit("secret"), value, value)))
+            .when(match.contains("@"), F.array(_part(F.lit("email"), F.lower(match), match)))
+            .when(match.rlike(f"^(?:{PATTERNS['ip']})$"), F.array(_part(F.lit("ip"), match, match)))
+            .when(match.rlike(r"\d"), F.array(_part(F.lit("number"), F.regexp_replace(match, r"\D", ""), match)))
+            .when(F.size(same) > 0, F.slice(same, 1, 1))
+            .otherwise(_name_parts(match)))
 
 
 def _drawn(entities: DataFrame, secret: str) -> DataFrame:
@@ -146,8 +177,15 @@ def with_surrogates(docs: DataFrame, secret: str, text: str = "text") -> DataFra
     columns = docs.columns
     packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), F.col(text).alias("t"))
     packed = packed.withColumn("matches", F.regexp_extract_all("t", F.lit(ANY), F.lit(0)))
+    packed = packed.withColumn("people", F.when(F.size("matches") > 0, _people(F.col("matches"))))
+    # Names found in a document also count without a title there, the longest first.
+    names = F.array_join(F.reverse(F.array_sort(F.array_distinct(F.col("people.raw")))), "|")
+    packed = packed.withColumn("bare", F.when(F.size("people") > 0, F.concat(F.lit(r"|(?<!\p{L})(?:"), names, F.lit(r")(?=s?(?!\p{L}))")))).drop("people")
+    with_bare = F.concat(F.lit(ANY), F.col("bare"))
+    packed = packed.withColumn("matches", F.when(F.col("bare").isNotNull(), F.regexp_extract_all("t", with_bare, F.lit(0))).otherwise(F.col("matches")))
     lists = saved(packed.where(F.size("matches") > 0).select("matches").distinct().withColumn("key", F.xxhash64("matches")))
-    parts = lists.select("key", "matches", F.posexplode("matches").alias("at", "match")).select("key", "matches", "at", F.posexplode(_parts(F.col("match"))).alias("k", "part")).select("key", "matches", "at", "k", "part.*")
+    parts = lists.select("key", "matches", _people(F.col("matches")).alias("people"), F.posexplode("matches").alias("at", "match"))
+    parts = parts.select("key", "matches", "at", F.posexplode(_parts(F.col("match"), F.col("people"))).alias("k", "part")).select("key", "matches", "at", "k", "part.*")
     found = _drawn(saved(parts.where("kind is not null").select("kind", "entity").distinct()), secret)
     written = F.when(F.col("kind") == "number", _written_like(F.col("raw"), F.col("surrogate"))).otherwise(F.coalesce("surrogate", "raw"))
     fixed, drawn = parts.where("kind is null").withColumn("surrogate", F.lit(None).cast("string")), parts.where("kind is not null").join(found, ["kind", "entity"])
@@ -157,7 +195,7 @@ def with_surrogates(docs: DataFrame, secret: str, text: str = "text") -> DataFra
     # Texts without a match get keys of their own, so that they spread evenly.
     keyed = packed.withColumn("key", F.when(F.size("matches") > 0, F.xxhash64("matches")).otherwise(F.xxhash64("t", F.lit("none"))))
     joined = join_by_size(keyed, news, "key", "left", F.size("p"))
-    between = F.split("t", ANY, -1)
+    between = F.when(F.col("bare").isNotNull(), F.split("t", with_bare, -1)).otherwise(F.split("t", ANY, -1))
     new = lambda i: F.array_join(F.transform(F.filter("p", lambda p: p["at"] == i), lambda p: p["new"]), "")
     rebuilt = F.array_join(F.transform("between", lambda piece, i: F.concat(piece, new(i))), "")
     result = joined.withColumn("between", F.when(F.col("matches") == F.col("old"), between)).withColumn("t", F.when(F.col("between").isNotNull(), rebuilt).otherwise(F.col("t")))

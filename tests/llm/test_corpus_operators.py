@@ -291,3 +291,15 @@ def test_telephone_numbers_end_before_what_follows(spark):
         assert r.m == [r.number] + ([r.after.strip()] if "." in r.after[1:] else []), r
     masked = pii.with_surrogates(found.select("text"), "test key").where("text like '% 2024'").count()
     assert masked == len(numbers)
+
+
+def test_bare_names_get_the_surrogates_of_the_full_ones(spark):
+    # Names are made up for this test.
+    texts = ["Mr Smith met Anna Weber. Smith left.", "Dr. Anna Weber spoke. Anna laughed, Weber's car", "Mr Smith's dog and Mr Smith", "Da brachte Frau Weber Kaffee.", "Smith left.", "Mr O'Brien's hat, Frau Dr. Zeynep Demir"]
+    found = pii.with_surrogates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "test key")
+    new = {r.doc_id: r.text for r in found.collect()}
+    smith, anna, weber = re.fullmatch(r"Mr (\w+) met (\w+) (\w+)\. \1 left\.", new[0]).groups()
+    assert not {smith, anna, weber} & {"Smith", "Anna", "Weber"}
+    assert new[1] == f"Dr. {anna} {weber} spoke. {anna} laughed, {weber}'s car"
+    assert new[2] == f"Mr {smith}'s dog and Mr {smith}" and new[3] == f"Da brachte Frau {weber} Kaffee." and new[4] == texts[4]
+    assert re.fullmatch(r"Mr \w+'s hat, Frau Dr\. \w+ \w+", new[5]) and not re.search("Brien|Zeynep|Demir", new[5])

@@ -99,3 +99,17 @@ def test_latest_fetch_and_lookup(spark):
     urls = spark.createDataFrame([("u1",), ("u2",), ("u9",), ("u1",)], "url string")
     looked = sorted((r.url, r.page_id) for r in crawl.page_lookup(urls, pages).collect())
     assert looked == [("u1", 2), ("u1", 2), ("u2", None), ("u9", None)]
+
+
+def test_shard_files_are_read_by_record_batch(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.feather as feather
+
+    from presswatch.sources.shards import SCRAPED, read_shard_files
+
+    for shard, n in ((1, 95), (2, 7)):
+        feather.write_feather(pa.table({c: [f"{c} {shard} {i}" for i in range(1, n + 1)] for c in SCRAPED}), f"{scratch}/{shard}.feather", chunksize=10)
+    found = read_shard_files(spark, [f"{scratch}/1.feather", f"{scratch}/2.feather"])
+    assert found.rdd.getNumPartitions() > 2 and "binaryFile" not in found._jdf.queryExecution().toString()
+    rows = found.collect()
+    assert len(rows) == 102 and all(r.article == f"article {r.shard} {r.shard_row}" and r.links == f"links {r.shard} {r.shard_row}" for r in rows)

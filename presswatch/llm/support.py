@@ -74,5 +74,5 @@ def sample_per_label(df: DataFrame, id_column: str, label: str, per_label: int)
     counts = df.where(F.col(label).isNotNull()).groupBy(label).count().collect()
     share = F.lit(0)
     for value, n in counts:
-        share = F.when(F.col(label) == F.lit(value), round(min(1, per_label / n) * 2**20)).otherwise(share)
-    return df.where(F.col(label).isNotNull() & (F.pmod(F.xxhash64(F.lit("sample"), id_column), F.lit(2**20)) < share))
+        share = F.when(F.col(label) == F.lit(value), min(2**62, 2**62 * per_label // n)).otherwise(share)
+    return df.where(F.col(label).isNotNull() & (F.pmod(F.xxhash64(F.lit("sample"), id_column), F.lit(2**62)) < share))

@@ -62,7 +62,7 @@ NAMES = {
     "cyrillic": ("Антон Борис Виктор Иван Леонид Максим Олег Павел", "Алла Анна Вера Дарья Елена Нина Ольга Софья",
                  "Анд Бел Вол Гор Зим Кар Лес Мор Нев Сав", "енко ин ов овский ский"),
 }
-#: Draws before a surrogate gets longer, so that there are always enough.
+#: Draws before a name or an address gets longer, and then with every draw: there are always enough.
 DRAWS = 4
 
 
@@ -93,11 +93,14 @@ def _surrogate() -> Column:
     """What replaces ``entity`` of ``kind`` at this ``draw``."""
     made, entity = F.lit(None).cast("string"), F.col("entity")
     seeds = ("secret", "kind", "entity", "draw")
+    grows = F.col("draw") >= DRAWS
     for script, (men, women, starts, ends) in NAMES.items():
-        for kind, name in (("male", _pick(men, *seeds)), ("female", _pick(women, *seeds)), ("surname", F.concat(_pick(starts, *seeds, F.lit("start")), _pick(ends, *seeds, F.lit("end"))))):
+        more = F.array_join(F.transform(F.sequence(F.lit(DRAWS), F.col("draw")), lambda i: F.lower(_pick(starts, *seeds, i))), "")
+        surname = F.concat(_pick(starts, *seeds, F.lit("start")), F.when(grows, more).otherwise(""), _pick(ends, *seeds, F.lit("end")))
+        second = F.when(grows, F.concat(F.lit("-"), surname)).otherwise("")
+        for kind, name in (("male", F.concat(_pick(men, *seeds), second)), ("female", F.concat(_pick(women, *seeds), second)), ("surname", surname)):
             made = F.when(F.col("kind") == f"{kind} {script}", name).otherwise(made)
-    longer = F.when(F.col("draw") >= DRAWS, F.pow(F.lit(10), F.col("draw") - DRAWS + 1).cast("long"))
-    surname = F.concat(_pick(NAMES["latin"][2], *seeds, F.lit("more")), F.lower(_pick(NAMES["latin"][0], *seeds, F.lit("more"))))
+    longer = F.when(grows, F.pow(F.lit(10), F.least(F.col("draw") - DRAWS + 1, F.lit(17))).cast("long"))
     extra = F.coalesce((_digest(*seeds, F.lit("extra")) % longer).cast("string"), F.lit(""))
     host = F.concat(F.lit("mail"), (_digest(*seeds, F.lit("host")) % 1000).cast("string"), F.lit(".example.org"))
     octet = [(_digest(*seeds, F.lit(i)) % 254 + 1).cast("string") for i in range(4)]
@@ -105,7 +108,7 @@ def _surrogate() -> Column:
             .when(F.col("kind") == "ip", F.concat_ws(".", *octet))
             .when(F.col("kind") == "number", _same_format(entity, keep=1))
             .when(F.col("kind") == "secret", _same_format(entity))
-            .otherwise(F.when(F.col("draw") >= DRAWS, F.concat(made, F.lit("-"), surname)).otherwise(made)))
+            .otherwise(made))
 
 
 def _part(kind: Column, entity: Column, raw: Column) -> Column:
@@ -128,22 +131,21 @@ def _name_parts(match: Column) -> Column:
 def _people(matches: Column) -> Column:
     """Given names and surnames among a document's matches, as parts."""
     full = F.filter(matches, lambda m: m.rlike(f"^(?:{PATTERNS['name']})$"))
-    return F.array_distinct(F.filter(F.flatten(F.transform(full, _name_parts)), lambda p: p["kind"].isNotNull()))
+    return F.filter(F.flatten(F.transform(full, _name_parts)), lambda p: p["kind"].isNotNull())
 
 
-def _parts(match: Column, people: Column) -> Column:
+def _parts(match: Column, known: Column) -> Column:
     """The parts of a match in order: ``kind`` (null: stays), ``entity`` (its
-    plain form, equal for all ways of writing it) and ``raw``. A bare name is
-    the one of that spelling in ``people``."""
+    plain form, equal for all ways of writing it) and ``raw``. ``known`` is the
+    part that a bare name stands for."""
     nothing = F.lit(None)
     lead = F.regexp_extract(match, r"""^[^=:]*[=:]\s*["']?""", 0)
     value = F.regexp_replace(match, r"""^[^=:]*[=:]\s*["']?""", "")
-    same = F.filter(people, lambda p: p["raw"] == match)
     return (F.when(match.rlike(f"^(?:{PATTERNS['secret']})$"), F.array(_part(nothing, nothing, lead), _part(F.lit("secret"), value, value)))
             .when(match.contains("@"), F.array(_part(F.lit("email"), F.lower(match), match)))
             .when(match.rlike(f"^(?:{PATTERNS['ip']})$"), F.array(_part(F.lit("ip"), match, match)))
             .when(match.rlike(r"\d"), F.array(_part(F.lit("number"), F.regexp_replace(match, r"\D", ""), match)))
-            .when(F.size(same) > 0, F.slice(same, 1, 1))
+            .when(known.isNotNull(), F.array(known))
             .otherwise(_name_parts(match)))
 
 
@@ -171,8 +173,9 @@ def with_surrogates(docs: DataFrame, secret: str, text: str = "text") -> DataFra
     """``docs`` with every entity in the column ``text`` replaced.
 
     All rows and columns stay, and so does all other text. Null and empty texts
-    stay as they are. The same ``secret`` gives the same surrogates for the same
-    documents.
+    stay as they are, and an empty table stays empty. There is a surrogate for every
+    entity, however many a text or the table holds. The same ``secret`` gives the same
+    surrogates for the same documents.
     """
     columns = docs.columns
     packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), F.col(text).alias("t"))
@@ -183,22 +186,24 @@ def with_surrogates(docs: DataFrame, secret: str, text: str = "text") -> DataFra
     packed = packed.withColumn("bare", F.when(F.size("people") > 0, F.concat(F.lit(r"|(?<!\p{L})(?:"), names, F.lit(r")(?=s?(?!\p{L}))")))).drop("people")
     with_bare = F.concat(F.lit(ANY), F.col("bare"))
     packed = packed.withColumn("matches", F.when(F.col("bare").isNotNull(), F.regexp_extract_all("t", with_bare, F.lit(0))).otherwise(F.col("matches")))
-    lists = saved(packed.where(F.size("matches") > 0).select("matches").distinct().withColumn("key", F.xxhash64("matches")))
-    parts = lists.select("key", "matches", _people(F.col("matches")).alias("people"), F.posexplode("matches").alias("at", "match"))
-    parts = parts.select("key", "matches", "at", F.posexplode(_parts(F.col("match"), F.col("people"))).alias("k", "part")).select("key", "matches", "at", "k", "part.*")
+    # A list of matches is known by its hash, so that no row but its own carries it.
+    packed = packed.withColumn("key", F.when(F.size("matches") > 0, F.sha2(F.array_join("matches", "\0"), 256)))
+    lists = saved(packed.where("key is not null").select("key", "matches").dropDuplicates(["key"]))
+    people = lists.select("key", F.explode(_people(F.col("matches"))).alias("known")).groupBy("key", F.col("known.raw").alias("match")).agg(F.min("known").alias("known"))
+    parts = lists.select("key", F.posexplode("matches").alias("at", "match")).join(people, ["key", "match"], "left")
+    parts = saved(parts.select("key", "at", F.posexplode(_parts(F.col("match"), F.col("known"))).alias("k", "part")).select("key", "at", "k", "part.*"))
     found = _drawn(saved(parts.where("kind is not null").select("kind", "entity").distinct()), secret)
     written = F.when(F.col("kind") == "number", _written_like(F.col("raw"), F.col("surrogate"))).otherwise(F.coalesce("surrogate", "raw"))
     fixed, drawn = parts.where("kind is null").withColumn("surrogate", F.lit(None).cast("string")), parts.where("kind is not null").join(found, ["kind", "entity"])
-    replaced = drawn.unionByName(fixed).select("key", "matches", F.struct("at", "k", written.alias("new")).alias("p"))
-    per_list = replaced.groupBy("key", "matches").agg(F.sort_array(F.collect_list("p")).alias("p"))
-    news = saved(per_list.select("key", F.col("matches").alias("old"), "p"))
+    replaced = drawn.unionByName(fixed).groupBy("key", "at").agg(F.sort_array(F.collect_list(F.struct("k", written.alias("new")))).alias("p"))
+    replaced = replaced.select("key", F.struct("at", F.array_join("p.new", "").alias("new")).alias("p"))
+    news = saved(replaced.groupBy("key").agg(F.sort_array(F.collect_list("p"))["new"].alias("news")))
     # Texts without a match get keys of their own, so that they spread evenly.
-    keyed = packed.withColumn("key", F.when(F.size("matches") > 0, F.xxhash64("matches")).otherwise(F.xxhash64("t", F.lit("none"))))
-    joined = join_by_size(keyed, news, "key", "left", F.size("p"))
+    keyed = packed.withColumn("key", F.coalesce("key", F.xxhash64("t", F.lit("none")).cast("string")))
+    joined = join_by_size(keyed, news, "key", "left", F.size("news"))
     between = F.when(F.col("bare").isNotNull(), F.split("t", with_bare, -1)).otherwise(F.split("t", ANY, -1))
-    new = lambda i: F.array_join(F.transform(F.filter("p", lambda p: p["at"] == i), lambda p: p["new"]), "")
-    rebuilt = F.array_join(F.transform("between", lambda piece, i: F.concat(piece, new(i))), "")
-    result = joined.withColumn("between", F.when(F.col("matches") == F.col("old"), between)).withColumn("t", F.when(F.col("between").isNotNull(), rebuilt).otherwise(F.col("t")))
+    rebuilt = F.array_join(F.zip_with("between", "news", lambda piece, new: F.concat(piece, F.coalesce(new, F.lit("")))), "")
+    result = joined.withColumn("between", F.when(F.col("news").isNotNull(), between)).withColumn("t", F.when(F.col("between").isNotNull(), rebuilt).otherwise(F.col("t")))
     return result.select(*(F.col("t").alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in columns))
 
 

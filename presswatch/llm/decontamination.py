@@ -23,15 +23,15 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), _WORD_GAP), "")
 
 
-def _each_shingle(make) -> Column:
-    """``make`` of each shingle's first position in the column ``words``. Fewer
-    words than a shingle has are one shingle, no words none."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0)))
+def _each_shingle(make, length: int = SHINGLE_WORDS) -> Column:
+    """``make`` of the first position of each run of ``length`` words in the column
+    ``words``. Fewer words are one shingle, no words none."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - length, F.lit(0)))
     return F.when(F.size("words") > 0, F.transform(starts, make)).otherwise(F.array())
 
 
-def _shingle_hashes() -> Column:
-    return _each_shingle(lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(SHINGLE_WORDS))))
+def _shingle_hashes(length: int = SHINGLE_WORDS) -> Column:
+    return _each_shingle(lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(length))), length)
 
 
 def _shingles() -> Column:
@@ -44,23 +44,26 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, text: str = "text"
     ``containment`` of distinct five-word shingles: ``doc_id``, ``item_id``,
     ``containment``.
 
-    Case and punctuation don't count. An item of under five words is found only
-    in a document that has exactly these words. Null and wordless texts match
-    nothing, rows without an id are left out, equal rows give one.
+    Case and punctuation don't count. An item of under five words is found where
+    these words stand in a row. Null and wordless texts match nothing, rows without
+    an id are left out, equal rows give one, and an empty table gives none.
     """
     known = items.select(F.col(item_id).alias("item_id"), _words(item_text).alias("words")).where("item_id is not null and size(words) > 0")
-    known = saved(known.select("item_id", _shingles().alias("item"), F.array_sort(F.array_distinct(_shingle_hashes())).alias("hashes")).distinct())
+    known = saved(known.select("item_id", F.size("words").alias("n"), _shingles().alias("item"), F.array_sort(F.array_distinct(_shingle_hashes())).alias("hashes")).distinct())
     size_class = F.pow(F.lit(2), F.ceil(F.log2(F.size("hashes"))))  # the largest size of the item's class
     missable = F.floor((1 - containment) * size_class + 1e-9).cast("int")
     signatures = saved(known.select("item_id", F.explode(F.slice("hashes", F.lit(1), missable + 1)).alias("hash")))
 
     read = docs.select(F.col(doc_id).alias("doc_id"), _words(text).alias("words")).where("doc_id is not null")
-    hashes = read.select("doc_id", F.explode(_shingle_hashes()).alias("hash"))
+    short = [r.n for r in known.where(F.col("n") < SHINGLE_WORDS).select("n").distinct().collect()]
+    hashes = read.select("doc_id", F.explode(F.concat(_shingle_hashes(), *map(_shingle_hashes, sorted(short)))).alias("hash"))
     pairs = saved(join_by_size(hashes, signatures, "hash", "inner").select("doc_id", "item_id").distinct())
 
-    found = join_by_size(read, pairs, "doc_id", "inner").select("doc_id", "item_id", _shingles().alias("document"))
-    shared = F.size(F.array_intersect("document", "item")) / F.size("item")
-    verified = join_by_size(found, known.select("item_id", "item"), "item_id", "inner", F.size("item"))
+    spaced = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")) if short else F.lit(None).cast("string")
+    found = join_by_size(read, pairs, "doc_id", "inner").select("doc_id", "item_id", spaced.alias("spaced"), _shingles().alias("document"))
+    in_a_row = F.col("spaced").contains(F.concat(F.lit(" "), F.col("item")[0], F.lit(" "))).cast("double")
+    shared = F.when(F.col("n") < SHINGLE_WORDS, in_a_row).otherwise(F.size(F.array_intersect("document", "item")) / F.size("item"))
+    verified = join_by_size(found, known.select("item_id", "n", "item"), "item_id", "inner", F.size("item"))
     return verified.select("doc_id", "item_id", shared.alias("containment")).where(F.col("containment") >= containment).distinct()
 
 

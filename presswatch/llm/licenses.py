@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 #: Words of a text, once it is in lower case: ASCII letters, digits and all that isn't ASCII.
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Detections compared at a time in a text.
+RUN = 256
 #: Phrases that always count, with their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 #: Forms of a rule: priority and pattern around the name (``{name}``), the identifier (``{id}``) or the identifier's
@@ -84,7 +86,7 @@ def licenses_in(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     label, confidence>`` after suppression). Positions count words from 0.
 
     Null and empty texts have no words and no detections; equal rows give equal
-    results.
+    results, and an empty table gives no rows.
     """
     rules = license_rules()
     # As SQL text, the table takes one call instead of thousands.
@@ -106,8 +108,12 @@ def licenses_in(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     every = F.array_sort(F.flatten(F.transform("tried", detections)))
     base = F.concat(*(_labelled(_places(F.col("joined"), F.lit(phrase)), label) for phrase, label in PHRASES.items()))
     found = read.select("doc_id", "n_words", F.when(F.col("joined").isNotNull(), base).alias("base"), F.when(F.col("joined").isNotNull(), every).alias("every"))
-    # Sorted by start, longest first, a detection lies within another if an earlier one reaches as far.
-    reach = "aggregate(every, named_struct('reach', -1, 'kept', filter(every, x -> false)), (a, x) -> if(-x.back <= a.reach, a, named_struct('reach', -x.back, 'kept', concat(a.kept, array(x)))), a -> a.kept)"
+    # Sorted by start, longest first, a detection lies within another if an earlier one reaches as far. In runs of
+    # RUN detections, which start from the reach of all runs before them, no long list is copied for each detection.
+    run = f"slice(every, c * {RUN} + 1, {RUN})"
+    found = found.withColumn("reaches", F.expr(f"transform(sequence(0, size(every) div {RUN}), c -> array_max(transform({run}, x -> -x.back)))"))
+    reach = (f"flatten(transform(sequence(0, size(reaches) - 1), c -> aggregate({run}, named_struct('reach', coalesce(array_max(slice(reaches, 1, c)), -1), 'kept', slice(every, 1, 0)), "
+             "(a, x) -> if(-x.back <= a.reach, a, named_struct('reach', -x.back, 'kept', concat(a.kept, array(x)))), a -> a.kept)))")
     kept = F.transform(F.expr(reach), lambda x: F.struct(x["start"].alias("start"), (-x["back"]).alias("end"), x["label"].alias("label"), x["confidence"].alias("confidence")))
     return found.select("doc_id", "n_words", F.coalesce("base", F.expr("array()")).alias("base"), F.coalesce(kept, F.expr("array()")).alias("detections"))
 

@@ -84,6 +84,9 @@ DEFAULT_MODEL = "gpt-3.5-turbo"
 DEFAULT_TEMPERATURE = 0.0
 DEFAULT_PRESENCE_PENALTY = -2.0
 
+# Stands for a field that a scraped page lacks.
+MISSING_FIELD = "NA"
+
 # Default system prompt: asks four numbered questions about politicians
 # criticising or attacking the judiciary; each answer starts with its number
 # and "ja" or "nein", followed by one sentence of reasoning.

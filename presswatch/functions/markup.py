@@ -7,13 +7,15 @@ This module builds a light element tree with the standard library's
 end tag closes everything opened inside it, and comments, ``script`` and
 ``style`` contribute no text. Entities are decoded by the parser.
 
-Only the few queries the extraction jobs need live here; everything else
-(exploding, joining, ordering) is done by Spark.
+Where a text stands on a site's pages is data (:class:`Place`), so another site
+needs other places, not other code. Exploding, joining and ordering are done by
+Spark.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -36,13 +38,14 @@ _ASCII_WS = re.compile(r"[ \t\n\r\f]+")
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "parent", "has_end")
 
     def __init__(self, tag: str, attrs: dict[str, str], parent: "Element | None"):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
         self.parent = parent
+        self.has_end = False
 
     @property
     def classes(self) -> list[str]:
@@ -110,6 +113,7 @@ class _TreeBuilder(HTMLParser):
     def handle_endtag(self, tag):
         i = self._open_index(tag)
         if i > 0:
+            self.stack[i].has_end = True
             self._close_through(i)
 
     def handle_data(self, data):
@@ -129,14 +133,22 @@ def parse(html: str | None) -> Element | None:
     return builder.root
 
 
+def _ends_at(node: Element, child: Element) -> bool:
+    """Whether the text of ``node`` ends where ``child`` starts: a paragraph without
+    an end tag ends at the next one, even at one inside a container of its own."""
+    return child.tag == "p" and node.tag == "p" and not node.has_end
+
+
 def text_content(node: Element) -> str:
     """All text below the element, script and style excluded."""
     out: list[str] = []
-    stack = [node]
+    stack = list(reversed(node.children)) if node.tag not in _SKIP_TEXT else []
     while stack:
         cur = stack.pop()
         if isinstance(cur, str):
             out.append(cur)
+        elif _ends_at(node, cur):
+            break
         elif cur.tag not in _SKIP_TEXT:
             stack.extend(reversed(cur.children))
     return "".join(out)
@@ -164,6 +176,8 @@ def rendered_text(node: Element) -> str:
             flush(False)
         elif child.tag == "br":
             flush(True)
+        elif _ends_at(node, child):
+            break
         elif child.tag not in _SKIP_TEXT:
             if child.tag in _BLOCK:
                 flush(False)
@@ -177,23 +191,74 @@ def rendered_text(node: Element) -> str:
     return "\n".join(lines)
 
 
-def has_class(el: Element, token: str) -> bool:
-    return token in el.classes
+@dataclass(frozen=True)
+class Place:
+    """Where a text stands on a page: elements of one name (``tag``, case doesn't
+    count), with one class among others (``token``) or a whole class attribute
+    (``classes``), at any depth ``inside`` another place. ``take`` says whether the
+    ``first``, the ``last`` or ``all`` matches count. Text is read as lines, or as it is
+    written (``plain``), or an ``attribute`` is read instead."""
+
+    tag: str | None = None
+    token: str | None = None
+    classes: str | None = None
+    inside: Place | None = None
+    take: str = "first"
+    plain: bool = False
+    attribute: str | None = None
+
+    def __post_init__(self):
+        if self.take not in ("first", "last", "all"):
+            raise ValueError(f"take is first, last or all, not {self.take!r}")
+
+    def fits(self, element: Element) -> bool:
+        return ((self.tag is None or element.tag == self.tag.lower())
+                and (self.token is None or self.token in element.classes)
+                and (self.classes is None or element.attrs.get("class") == self.classes)
+                and (self.attribute is None or self.attribute in element.attrs))
+
+    def read(self, element: Element) -> str:
+        if self.attribute is not None:
+            return element.attrs[self.attribute].strip()
+        return text_content(element).strip() if self.plain else rendered_text(element)
+
+
+def found_at(elements: list[Element], place: Place) -> list[Element]:
+    """The matches of a place among a page's elements, in document order."""
+    found = [e for e in elements if place.fits(e)]
+    if place.inside is not None:
+        outer = {id(e) for e in found_at(elements, place.inside)}
+
+        def within(element: Element | None) -> bool:
+            while (element := element.parent) is not None:
+                if id(element) in outer:
+                    return True
+            return False
 
+        found = [e for e in found if within(e)] if outer else []
+    return found if place.take == "all" else found[:1] if place.take == "first" else found[-1:]
 
-def find_all(root: Element, tag: str | None = None, class_token: str | None = None,
-             class_exact: str | None = None) -> list[Element]:
-    """Elements matching a tag and/or a class token (or exact class value)."""
-    out = []
-    for el in root.iter():
-        if tag is not None and el.tag != tag:
-            continue
-        if class_token is not None and class_token not in el.classes:
-            continue
-        if class_exact is not None and el.attrs.get("class") != class_exact:
-            continue
-        out.append(el)
-    return out
+
+def texts_at(root: Element | None, places: list[Place]) -> list[list[str]]:
+    """The texts at each place, from one walk over the page; none for a missing page."""
+    elements = [] if root is None else list(root.iter())
+    return [[place.read(e) for e in found_at(elements, place)] for place in places]
+
+
+#: Where the newspaper's pages have what the study reads.
+ARTICLE_FIELDS = {
+    "commentno": Place(token="article-postingcount"), "time": Place("time"),
+    "article": Place(token="article-body", take="last"), "title": Place(token="article-title", take="last"),
+}
+BODY_PARAGRAPHS = Place("p", inside=Place(token="article-body"), take="all", plain=True)
+PAGE_METADATA = {
+    "title": Place("h1", "article-title", plain=True), "author": Place("div", "article-origins", plain=True), "pubdate": Place("div", "article-pubdate", plain=True),
+}
+
+
+def result_links(container: str = "teaser-inner") -> Place:
+    """The links in a result page's blocks whose class is exactly ``container``."""
+    return Place("a", inside=Place("div", classes=container, take="all"), take="all", attribute="href")
 
 
 def absolute_url(base_url: str, href: str) -> str:
@@ -202,68 +267,3 @@ def absolute_url(base_url: str, href: str) -> str:
         return urljoin(base_url, href)
     except ValueError:
         return href
-
-
-def links_below(root: Element, base_url: str, container_tag: str = "div",
-                container_class: str = "teaser-inner") -> list[str]:
-    """Absolute ``href`` of every ``a`` below a container whose class attribute
-    is exactly ``container_class``, in document order, repeats kept."""
-    out = []
-    for el in root.iter():
-        if el.tag != "a" or "href" not in el.attrs:
-            continue
-        p = el.parent
-        while p is not None:
-            if p.tag == container_tag and p.attrs.get("class") == container_class:
-                out.append(absolute_url(base_url, el.attrs["href"].strip()))
-                break
-            p = p.parent
-    return out
-
-
-def article_fields(root: Element | None) -> dict[str, str | None]:
-    """First comment count, first ``time``, last body and last title text."""
-    if root is None:
-        return {"commentno": None, "time": None, "article": None, "title": None}
-    counts = find_all(root, class_token="article-postingcount")
-    times = find_all(root, tag="time")
-    bodies = find_all(root, class_token="article-body")
-    titles = find_all(root, class_token="article-title")
-    return {
-        "commentno": rendered_text(counts[0]) if counts else None,
-        "time": rendered_text(times[0]) if times else None,
-        "article": rendered_text(bodies[-1]) if bodies else None,
-        "title": rendered_text(titles[-1]) if titles else None,
-    }
-
-
-def body_paragraphs(root: Element | None, body_class: str = "article-body") -> list[str]:
-    """Trimmed text of every ``p`` inside the first body container."""
-    if root is None:
-        return []
-    bodies = find_all(root, class_token=body_class)
-    if not bodies:
-        return []
-    return [text_content(p).strip() for p in find_all(bodies[0], tag="p")]
-
-
-def page_metadata(root: Element | None, missing: str = "N/A") -> dict[str, str]:
-    """Title, author and publication date text; ``missing`` when absent."""
-    def first(tag: str, token: str) -> str:
-        if root is None:
-            return missing
-        found = find_all(root, tag=tag, class_token=token)
-        return text_content(found[0]).strip() if found else missing
-
-    return {
-        "title": first("h1", "article-title"),
-        "author": first("div", "article-origins"),
-        "pubdate": first("div", "article-pubdate"),
-    }
-
-
-def class_texts(root: Element | None, token: str) -> list[str]:
-    """Trimmed text of every element carrying the class token."""
-    if root is None:
-        return []
-    return [text_content(el).strip() for el in find_all(root, class_token=token)]

@@ -12,6 +12,7 @@ pushes down across the whole chain.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from presswatch.functions.labels import binarize_handcode as binarize_handcode_c
 from presswatch.functions.labels import binarize_review as binarize_review_col
 from presswatch.functions.labels import extract_response_text as response_text_col
 from presswatch.functions.labels import parse_verdict as parse_verdict_col
+from presswatch.functions.markup import Place
 from presswatch.functions.text import normalize_month as normalize_month_col
 from presswatch.functions.text import parse_comment_count as parse_comment_count_col
 from presswatch.functions.text import parse_timestamp as parse_timestamp_col
@@ -37,6 +39,8 @@ from presswatch.operators.inference import classify_paragraphs as classify
 from presswatch.operators.inference import require_answers
 from presswatch.operators.ordering import number_articles as number_articles_op
 from presswatch.operators.ordering import number_paragraphs as number_paragraphs_op
+from presswatch.plans import archive as archive_plan
+from presswatch.plans import attacks as attacks_plan
 from presswatch.plans import clean as clean_plan
 from presswatch.plans import evaluate as evaluate_plan
 from presswatch.plans import gold as gold_plan
@@ -51,7 +55,7 @@ from presswatch.plans.gold import GOLD_SET_CTE
 from presswatch.plans.label import LABEL_ARTICLES_CTE
 from presswatch.plans.segment import SEGMENT_PARAGRAPHS_CTE
 from presswatch.plans.stages import StageStore
-from presswatch.session import run_dir, work_dir
+from presswatch.session import code_digest, run_dir, work_dir
 from presswatch.sources import crawl as crawl_src
 from presswatch.sources import shards
 from presswatch.sources.tables import read_table, validate_schema
@@ -187,17 +191,25 @@ def clean_articles(spark: SparkSession, folder: str) -> DataFrame:
     return clean_plan.clean_articles(_raw(spark, folder), store)
 
 
+def _archive(spark: SparkSession, folder: str, name: str) -> archive_plan.Archive:
+    """The growing tables of the raw shards in a folder, for this package's code."""
+    source = hashlib.sha256(f"{folder}:{code_digest()}".encode()).hexdigest()[:12]
+    return archive_plan.Archive.below(spark, _store(spark).path(f"{name}-{source}"))
+
+
 def merge_new_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The saved article table with the newest shard added: known articles keep
     their ids, new ones get the next free ids."""
-    store, raw = _store(spark), _raw(spark, folder)
-    newest = raw.agg(F.max("shard")).first()[0]
-    earlier = clean_plan.with_body_key(raw.where(F.col("shard") < newest))
-    known = store.save("known_articles", clean_plan.clean_articles(earlier, keep=("body",)))
-    merged = store.save("merged_articles", clean_plan.merge_shard(known, raw.where(F.col("shard") == newest)))
+    merged = archive_plan.merge_newest(_archive(spark, folder, "archive"), _raw(spark, folder))
     return merged.select("id", "article_id", "article", "title", "links", "date", "comments", "is_new", "batch_rows")
 
 
+def extend_study(spark: SparkSession, folder: str) -> DataFrame:
+    """The new topic paragraphs of a harvest, which joins the saved articles and
+    paragraphs of the raw shards without moving an id."""
+    return archive_plan.extend_study(_archive(spark, folder, "study"), _raw(spark, folder), harvest_articles(spark, folder), store=_store(spark))
+
+
 def clean_shard_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Clean articles of the scraper's own Feather files, given in shard order,
     with the place of each article's first row."""
@@ -384,6 +396,14 @@ def annotation_exchange(spark: SparkSession, folder: str) -> DataFrame:
     return checked
 
 
+def coding_status(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left to code: the state of each topic paragraph's hand coding.
+    Answers that match no task are set aside."""
+    ledger, unmatched = annotation.coding_status(_topic(spark, folder), _handcodes(spark, folder))
+    _quarantine(unmatched, spark, "handcodes_without_task")
+    return ledger
+
+
 def binarize_handcode(spark: SparkSession, folder: str) -> DataFrame:
     """Hand-coded class as 0/1."""
     return _handcodes(spark, folder).select(
@@ -513,6 +533,21 @@ def attacks_by_institution(spark: SparkSession, folder: str) -> DataFrame:
     return label_plan.attacks_by_institution(_verdicts(spark, folder), _final(spark, folder))
 
 
+def attack_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that set attack paragraphs apart from other topic paragraphs."""
+    return attacks_plan.attack_vocabulary(_verdicts(spark, folder))
+
+
+def topic_stem_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs and attacks that each stem of the topic filter brings in."""
+    return attacks_plan.topic_stem_yield(_verdicts(spark, folder))
+
+
+def reprinted_attacks(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each attack paragraph spread, and the articles missed for it."""
+    return attacks_plan.reprinted_attacks(_verdicts(spark, folder), _squished(spark, folder), _articles(spark, folder), _store(spark))
+
+
 def paragraph_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Final article labels counted over the re-split paragraphs."""
     return evaluate_plan.paragraph_label_counts(_articles(spark, folder), _topic(spark, folder), _replies(spark, folder), _reviews(spark, folder),
@@ -579,11 +614,10 @@ def classify_replay_accuracy(spark: SparkSession, folder: str, client_factory: C
     stored = _replies(spark, folder)
     if client_factory is None:
         return evaluate_plan.replay_accuracy(stored, _table(spark, folder, "rerun_replies").withColumnRenamed("rerun_id", "reply_id"))
-    texts = stored.select("paragraph").distinct()
+    texts, replay = stored.select("paragraph").distinct(), run_dir(spark, "replay")
     requests = chat_requests(texts, text_col="paragraph", key="paragraph")
-    answers = classify(requests, client_factory, key="paragraph")
-    answers.write.parquet(saved := f"{run_dir(spark, 'replay')}/answers")  # no call is paid twice
-    fresh = require_answers(spark.read.parquet(saved)).select("paragraph", "response", F.lit(0).alias("reply_id"), F.lit(0).alias("requested_at"))
+    classify(requests, client_factory, f"{replay}/journal", key="paragraph").write.parquet(f"{replay}/answers")
+    fresh = require_answers(spark.read.parquet(f"{replay}/answers")).select("paragraph", "response", F.lit(0).alias("reply_id"), F.lit(0).alias("requested_at"))
     return evaluate_plan.replay_accuracy(stored, fresh)
 
 
@@ -702,6 +736,17 @@ def recrawl_queue(spark: SparkSession, folder: str) -> DataFrame:
     return harvest_plan.recrawl_queue(_specs(spark, folder), _crawl(spark, folder), _store(spark))
 
 
+def search_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The dates that each search reached beside those it asked for."""
+    return harvest_plan.search_coverage(_specs(spark, folder), _crawl(spark, folder), _store(spark))
+
+
+def read_other_site(spark: SparkSession, folder: str, places: dict[str, Place] = harvest_plan.USUAL_PLACES) -> DataFrame:
+    """Stored pages of another site (table ``pages``) as raw article rows;
+    ``places`` says where each field stands on them."""
+    return harvest_plan.read_other_site(spark.read.parquet(f"{folder}/pages.parquet"), places, _store(spark))
+
+
 def search_term_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """What each search term adds to the harvest."""
     return harvest_plan.search_term_overlap(_specs(spark, folder), _crawl(spark, folder), _store(spark))

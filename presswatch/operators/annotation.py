@@ -46,6 +46,29 @@ def annotation_exchange(answers: DataFrame, classes: tuple[str, ...] = K.HANDCOD
     return checked, checked.where(F.col("status") == "invalid")
 
 
+def coding_status(tasks: DataFrame, answers: DataFrame, classes: tuple[str, ...] = K.HANDCODE_CLASSES) -> tuple[DataFrame, DataFrame]:
+    """The state of each coding task (``id_paragraph``, ``article``), and the answers
+    that match no task.
+
+    ``answers`` counts a task's answers, ``classes`` are the allowed classes among them.
+    ``status`` is ``open``, ``coded`` (one class), ``contradictory`` (several), or without
+    a class ``invalid`` or ``blank``. A task's only class is its ``conflict_handcode``.
+    """
+    checked = answers.withColumn("_status", answer_status("conflict_handcode", classes))
+    given = checked.groupBy(F.xxhash64("texts").alias("_hash"), "texts").agg(
+        F.count("*").alias("answers"), F.collect_set(F.when(F.col("_status") == "coded", F.col("conflict_handcode"))).alias("_given"),
+        F.max(F.col("_status") == "invalid").alias("_invalid"))
+    joined = text_join(tasks.select("id_paragraph", "article"), "article", given, "texts", "left", right_hash="_hash")
+    found = F.filter(F.array(*map(F.lit, classes)), lambda c: F.coalesce(F.array_contains("_given", c), F.lit(False)))
+    several = F.size("classes")
+    status = (F.when(F.col("answers") == 0, "open").when(several == 1, "coded").when(several > 1, "contradictory")
+              .when(F.col("_invalid"), "invalid").otherwise("blank"))
+    ledger = joined.select("id_paragraph", F.coalesce("answers", F.lit(0).cast("long")).alias("answers"), found.alias("classes"), "_invalid")
+    ledger = ledger.select("id_paragraph", "answers", "classes", status.alias("status"), F.when(several == 1, F.get("classes", 0)).alias("conflict_handcode"))
+    known = tasks.select(F.col("article").alias("_task"))
+    return ledger, text_join(answers, "texts", known, "_task", "left_anti")
+
+
 def review_answer_check(reviews: DataFrame, positive: str = K.REVIEW_POSITIVE) -> tuple[DataFrame, DataFrame]:
     """Mark each returned article review coded ('yes'), blank or invalid."""
     checked = reviews.withColumn("status", answer_status("conflict", (positive,)))

@@ -1,119 +1,88 @@
 """Extraction jobs over a page table ``(…keys, url, html)``.
 
-Each job parses every page once inside a ``mapInArrow`` task (Arrow batches
-in, Arrow batches out) with the helpers in
-:mod:`presswatch.functions.markup`, and returns plain columns; exploding,
+Each job parses every page once inside a ``mapInArrow`` task (Arrow batches in,
+Arrow batches out) and reads the texts at all wanted places
+(:class:`presswatch.functions.markup.Place`) in the same walk; picking, exploding,
 numbering and joining stay in Spark. Select and filter pages *before* calling
 these: Spark cannot push a filter through a Python stage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from presswatch.functions.markup import ARTICLE_FIELDS, BODY_PARAGRAPHS, PAGE_METADATA, Place, result_links
 from presswatch.session import ship_package
 
 
-def _arrow_type(dtype):
-    import pyarrow as pa
-
-    if isinstance(dtype, StringType):
-        return pa.string()
-    if isinstance(dtype, IntegerType):
-        return pa.int32()
-    if isinstance(dtype, ArrayType):
-        return pa.list_(pa.string())
-    raise TypeError(dtype)
-
-
-def _kernel(kind: str, keys: list[str], url_col: str | None, html_col: str,
-            out_fields: list[StructField], params: dict):
-    out_names = [f.name for f in out_fields]
-    out_types = [f.dataType for f in out_fields]
-
-    def produce(markup, html, url):
-        root = markup.parse(html)
-        if kind == "links":
-            return [{"links": markup.links_below(root, url, **params) if root is not None else []}]
-        if kind == "fields":
-            return [markup.article_fields(root)]
-        if kind == "paragraphs":
-            return [{"pos": i, "text": t} for i, t in enumerate(markup.body_paragraphs(root))]
-        if kind == "metadata":
-            return [markup.page_metadata(root)]
-        if kind == "classes":
-            rows = []
-            for token in params["classes"]:
-                for i, t in enumerate(markup.class_texts(root, token)):
-                    rows.append({"selector": token, "pos": i, "text": t})
-            return rows
-        raise ValueError(kind)
-
+def _reader(keys: list[str], html_col: str, url_col: str | None, places: dict[str, Place]):
     def run(batches):
         import pyarrow as pa
 
-        from presswatch.functions import markup
+        from presswatch.functions.markup import absolute_url, parse, texts_at
 
-        types = [_arrow_type(t) for t in out_types]
         for batch in batches:
-            htmls = batch.column(html_col).to_pylist()
-            urls = batch.column(url_col).to_pylist() if url_col else [None] * len(htmls)
-            index: list[int] = []
-            cols: dict[str, list] = {n: [] for n in out_names}
-            for i, (html, url) in enumerate(zip(htmls, urls)):
-                for rec in produce(markup, html, url):
-                    index.append(i)
-                    for n in out_names:
-                        cols[n].append(rec[n])
-            taken = batch.select(keys).take(pa.array(index, type=pa.int64()))
-            arrays = list(taken.columns) + [pa.array(cols[n], type=t) for n, t in zip(out_names, types)]
-            yield pa.RecordBatch.from_arrays(arrays, names=keys + out_names)
+            urls = batch.column(url_col).to_pylist() if url_col else [None] * len(batch)
+            found: list[list] = [[] for _ in places]
+            for html, url in zip(batch.column(html_col), urls):
+                for texts, place, column in zip(texts_at(parse(html.as_py()), list(places.values())), places.values(), found):
+                    column.append([absolute_url(url, t) for t in texts] if place.attribute == "href" and url else texts)
+            arrays = [batch.column(k) for k in keys] + [pa.array(column, pa.list_(pa.string())) for column in found]
+            yield pa.RecordBatch.from_arrays(arrays, names=keys + list(places))
 
     return run
 
 
-def _extract(pages: DataFrame, kind: str, keys: list[str], out_fields: list[StructField],
-             url_col: str | None = "url", html_col: str = "html", **params) -> DataFrame:
+def texts_at(pages: DataFrame, keys: list[str], places: dict[str, Place], url_col: str | None = None, html_col: str = "html") -> DataFrame:
+    """``keys`` and, for each named place, the list of its texts on the page, in
+    document order; empty without a match or a page. One pass serves all places.
+    With ``url_col``, links (``href``) are made absolute."""
     ship_package(pages.sparkSession)
-    inputs = keys + [c for c in (url_col, html_col) if c and c not in keys]
-    schema = StructType([pages.schema[k] for k in keys] + out_fields)
-    return pages.select(*inputs).mapInArrow(_kernel(kind, keys, url_col, html_col, out_fields, params), schema)
+    inputs = list(dict.fromkeys(keys + [c for c in (url_col, html_col) if c]))
+    schema = StructType([pages.schema[k] for k in keys] + [StructField(name, ArrayType(StringType())) for name in places])
+    return pages.select(*inputs).mapInArrow(_reader(keys, html_col, url_col, places), schema)
+
+
+def text_of(name: str, place: Place, missing: str | None = None) -> Column:
+    """One text for the column ``name`` of :func:`texts_at`: its only one, or for a
+    place that takes all matches their texts as lines, empty ones left out;
+    ``missing`` without a match."""
+    one = F.array_join(F.array_remove(name, ""), "\n") if place.take == "all" else F.get(name, 0)
+    return F.when(F.size(name) > 0, one).otherwise(F.lit(missing)).alias(name)
+
+
+def extract_fields(pages: DataFrame, keys: list[str], places: dict[str, Place], missing: str | None = None) -> DataFrame:
+    """One row per page: ``keys`` and the text at each named place."""
+    return texts_at(pages, keys, places).select(*keys, *(text_of(name, place, missing) for name, place in places.items()))
 
 
 def page_links(pages: DataFrame, keys: list[str], container_class: str = "teaser-inner") -> DataFrame:
     """Per page, the ordered list of absolute links inside exact
     ``container_class`` blocks (``links`` array; empty for a missing page)."""
-    return _extract(pages, "links", keys, [StructField("links", ArrayType(StringType()))],
-                    container_class=container_class)
+    return texts_at(pages, keys, {"links": result_links(container_class)}, url_col="url")
 
 
 def extract_links(pages: DataFrame, keys: list[str], container_class: str = "teaser-inner") -> DataFrame:
     """One row per link: keys, ``pos`` (document order) and ``link``."""
-    lists = page_links(pages, keys, container_class)
-    return lists.select(*keys, F.posexplode("links").alias("pos", "link")).withColumn(
-        "pos", F.col("pos").cast("int")
-    )
+    return page_links(pages, keys, container_class).select(*keys, F.posexplode("links").alias("pos", "link"))
 
 
-def extract_article_fields(pages: DataFrame, keys: list[str]) -> DataFrame:
+def extract_article_fields(pages: DataFrame, keys: list[str], places: dict[str, Place] = ARTICLE_FIELDS) -> DataFrame:
     """First comment count, first time, last body and last title, as text
     with one line per block element; NULL where absent."""
-    fields = [StructField(n, StringType()) for n in ("commentno", "time", "article", "title")]
-    return _extract(pages, "fields", keys, fields)
+    return extract_fields(pages, keys, places)
 
 
-def extract_body_paragraphs(pages: DataFrame, keys: list[str]) -> DataFrame:
+def extract_body_paragraphs(pages: DataFrame, keys: list[str], place: Place = BODY_PARAGRAPHS) -> DataFrame:
     """One row per ``p`` inside the first article body: ``pos``, ``text``."""
-    fields = [StructField("pos", IntegerType()), StructField("text", StringType())]
-    return _extract(pages, "paragraphs", keys, fields, url_col=None)
+    return texts_at(pages, keys, {"texts": place}).select(*keys, F.posexplode("texts").alias("pos", "text"))
 
 
-def extract_page_metadata(pages: DataFrame, keys: list[str]) -> DataFrame:
+def extract_page_metadata(pages: DataFrame, keys: list[str], places: dict[str, Place] = PAGE_METADATA, missing: str = "N/A") -> DataFrame:
     """Title, author and publication date text; 'N/A' where absent."""
-    fields = [StructField(n, StringType()) for n in ("title", "author", "pubdate")]
-    return _extract(pages, "metadata", keys, fields, url_col=None)
+    return extract_fields(pages, keys, places, missing)
 
 
 DEFAULT_CLASSES = ("article-title", "article-origins", "article-pubdate", "ad")
@@ -122,6 +91,7 @@ DEFAULT_CLASSES = ("article-title", "article-origins", "article-pubdate", "ad")
 def extract_by_class(pages: DataFrame, keys: list[str], classes: tuple[str, ...] = DEFAULT_CLASSES) -> DataFrame:
     """One row per element carrying a class token: ``selector``, ``pos``
     (order among that class's matches) and trimmed ``text``."""
-    fields = [StructField("selector", StringType()), StructField("pos", IntegerType()),
-              StructField("text", StringType())]
-    return _extract(pages, "classes", keys, fields, url_col=None, classes=list(classes))
+    places = {f"class{i}": Place(token=token, take="all", plain=True) for i, token in enumerate(classes)}
+    named = F.array(*(F.struct(F.lit(token).alias("selector"), F.col(name).alias("texts")) for name, token in zip(places, classes)))
+    found = texts_at(pages, keys, places).select(*keys, F.explode(named).alias("of"))
+    return found.select(*keys, "of.selector", F.posexplode("of.texts").alias("pos", "text"))

@@ -73,6 +73,28 @@ def filtered_lines(articles: DataFrame) -> DataFrame:
     return squish(min_length_filter(drop_headlines(drop_noise_lines(lines))))
 
 
+def first_places(articles: DataFrame) -> DataFrame:
+    """``article_id, pos, digest`` of the first occurrence of each paragraph text.
+    Texts are compared by their SHA-256, so no text is shuffled."""
+    lines = filtered_lines(articles.select("article_id", "article"))
+    return (lines.select(F.unhex(F.sha2("text", 256)).alias("digest"), "article_id", "pos").groupBy("digest")
+            .agg(F.min(F.struct("article_id", "pos")).alias("first")).select("first.article_id", "first.pos", "digest"))
+
+
+def paragraphs_at(articles: DataFrame, numbered: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The paragraphs at ``numbered`` places (``id_paragraph, article_id, pos``, with
+    any other columns) with their articles' columns, and those named by ``keep``. Each
+    article is read once, and an article's places are no more than its lines."""
+    extra = [c for c in numbered.columns if c not in ("id_paragraph", "article_id", "pos")]
+    places = numbered.groupBy("article_id").agg(F.collect_list(F.struct("id_paragraph", "pos", *extra)).alias("places"))
+    found = articles.withColumn("lines", F.split("article", F.lit("\n"), -1)).join(places, "article_id").withColumn("place", F.explode("places"))
+    line = F.get("lines", F.col("place.pos"))
+    return found.select(
+        "place.id_paragraph", "id", "article_id", "place.pos", squish_whitespace(line).alias("article"),
+        "title", "links", "date", "comments", paragraph_length(line).alias("length_par"), *(f"place.{c}" for c in extra), *keep,
+    )
+
+
 def segment(articles: DataFrame, stems: tuple[str, ...] = K.TOPIC_STEMS) -> tuple[DataFrame, DataFrame]:
     """Numbered paragraphs and topic paragraphs of clean articles.
 
@@ -80,14 +102,6 @@ def segment(articles: DataFrame, stems: tuple[str, ...] = K.TOPIC_STEMS) -> tupl
     and ``article_small`` its lower-case copy; the other article columns are
     repeated. Numbers are assigned after dedup and before the topic filter.
     """
-    # Only the squished text travels on: the keep-first aggregate carries
-    # every column it is given through the shuffle.
-    lines = filtered_lines(articles).drop("article", "line")
-    unique = dedup_paragraphs(lines)
-    numbered = number_paragraphs(unique)
-    paragraphs = numbered.select(
-        "id_paragraph", "id", "article_id", "pos", F.col("text").alias("article"),
-        "title", "links", "date", "comments", "length_par",
-    )
-    topic = keyword_filter(paragraphs, col="article", stems=stems)
-    return paragraphs, topic
+    # Places are deduplicated and numbered without their texts, which join them once.
+    paragraphs = paragraphs_at(articles, number_paragraphs(first_places(articles).drop("digest")))
+    return paragraphs, keyword_filter(paragraphs, col="article", stems=stems)

@@ -54,25 +54,6 @@ def with_body_key(raw: DataFrame) -> DataFrame:
     return raw.withColumn("body", F.coalesce(F.sha2("article", 256), F.lit("")))
 
 
-def merge_shard(known: DataFrame, batch: DataFrame) -> DataFrame:
-    """The article table ``known`` (``clean_articles`` of keyed rows, keeping
-    ``body``) with the raw rows of a new shard added.
-
-    Known articles keep their ids and values, so hand codes stay aligned. Each
-    new body is cleaned from its first row and gets the next free ``article_id``.
-    ``is_new`` marks these and ``batch_rows`` counts the shard's rows with the
-    body. Merging the same shard into the result again adds nothing.
-    """
-    columns = ["id", "article_id", "article", "title", "links", "date", "comments", "body"]
-    batch = with_body_key(batch)
-    last = known.agg(F.max("article_id")).first()[0] or 0
-    added = clean_articles(batch.join(known.select("body"), "body", "left_anti"), keep=("body",))
-    added = added.withColumn("article_id", F.col("article_id") + last).withColumn("id", F.col("article_id").cast("string"))
-    merged = known.select(*columns, F.lit(False).alias("is_new")).unionByName(added.select(*columns, F.lit(True).alias("is_new")))
-    counts = batch.groupBy("body").agg(F.count("*").alias("batch_rows"))
-    return merged.join(counts, "body", "left").withColumn("batch_rows", F.coalesce("batch_rows", F.lit(0).cast("long")))
-
-
 def project_articles(articles: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None,
                      rename: dict[str, str] | None = None) -> DataFrame:
     """Keep, drop and rename columns between stages (values unchanged)."""

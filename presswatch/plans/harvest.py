@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presswatch import constants as K
-from presswatch.operators.extraction import extract_article_fields, page_links
+from presswatch.functions.markup import Place
+from presswatch.functions.text import parse_timestamp
+from presswatch.operators.extraction import extract_article_fields, extract_fields, page_links
 from presswatch.operators.harvest import (
     fill_missing_fields,
     join_fields_to_links,
@@ -36,9 +38,7 @@ def result_pages(specs: DataFrame, crawl: DataFrame, base_url: str = K.SEARCH_BA
 def result_links(specs: DataFrame, crawl: DataFrame, base_url: str = K.SEARCH_BASE_URL) -> DataFrame:
     """``spec_id, page, pos, link``: every teaser link of every result page."""
     lists = page_links(result_pages(specs, crawl, base_url), keys=["spec_id", "page"])
-    return lists.select("spec_id", "page", F.posexplode("links").alias("pos", "link")).withColumn(
-        "pos", F.col("pos").cast("int")
-    )
+    return lists.select("spec_id", "page", F.posexplode("links").alias("pos", "link"))
 
 
 def ordinary_links(links: DataFrame, marker: str = K.LIVE_MARKER) -> DataFrame:
@@ -51,8 +51,7 @@ def ordinary_links(links: DataFrame, marker: str = K.LIVE_MARKER) -> DataFrame:
 def article_fields_by_url(crawl: DataFrame, urls: DataFrame) -> DataFrame:
     """``url`` and extracted fields of the latest successful fetch of each
     wanted URL."""
-    pages = successful_page_per_url(crawl.join(urls.select("url").distinct(), "url", "left_semi"))
-    return extract_article_fields(pages, keys=["url"])
+    return extract_article_fields(successful_page_per_url(crawl, urls), keys=["url"])
 
 
 def link_fields(specs: DataFrame, crawl: DataFrame, links: DataFrame | None = None,
@@ -81,6 +80,38 @@ def harvest_articles(specs: DataFrame, crawl: DataFrame, store: StageStore | Non
     return saved.select((F.col("shard_row") - 1).alias("link_pos"), "links", "article", "title", "commentno", "time")
 
 
+#: Where other newspapers' pages usually have an article's parts.
+USUAL_PLACES = {
+    "title": Place("h1", inside=Place("article")), "article": Place("p", inside=Place("article"), take="all"),
+    "time": Place("time"), "commentno": Place(token="article-postingcount"),
+}
+
+
+def read_other_site(pages: DataFrame, places: dict[str, Place] = USUAL_PLACES, store: StageStore | None = None, shard: int = 1) -> DataFrame:
+    """Pages of any site (``page_id, url, html``) as raw article rows ``page_id,
+    article, title, commentno, time, links``; ``places`` says where each of the four
+    texts stands. 'NA' stands for an absent one. With a store they are saved as a raw
+    shard, whose rows are numbered by ``page_id``."""
+    rows = extract_fields(pages, ["page_id", "url"], places, K.MISSING_FIELD)
+    raw = rows.select(F.lit(shard).alias("shard"), F.col("page_id").alias("shard_row"), "article", "title", "commentno", "time", F.col("url").alias("links"))
+    return save(store, "other_site_shard", raw).select(F.col("shard_row").alias("page_id"), "article", "title", "commentno", "time", "links")
+
+
+def search_coverage(specs: DataFrame, crawl: DataFrame, store: StageStore | None = None) -> DataFrame:
+    """How far each search reached before its page limit cut it off: its distinct
+    ``articles``, those ``dated``, their ``first_date`` and ``last_date``, those dated
+    ``outside`` the days asked for, and ``gap_days`` from the first day asked for to the
+    earliest article from then on."""
+    links = route_live_links(save(store, "links", result_links(specs, crawl))).where(~F.col("is_live")).select("spec_id", F.col("link").alias("url")).distinct()
+    dates = article_fields_by_url(crawl, links).select("url", parse_timestamp("time").alias("date"))
+    found = specs.select("spec_id", "from_date", "to_date").join(links.join(dates, "url", "left"), "spec_id", "left")
+    day = F.to_date("date")
+    return found.groupBy("spec_id", "from_date", "to_date").agg(
+        F.count("url").alias("articles"), F.count("date").alias("dated"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.count_if((day < F.col("from_date")) | (day > F.col("to_date"))).alias("outside"),
+        F.date_diff(F.min(F.when(day >= F.col("from_date"), day)), "from_date").alias("gap_days"))
+
+
 def recrawl_queue(specs: DataFrame, crawl: DataFrame, store: StageStore | None = None) -> DataFrame:
     """Search pages and articles that the harvest needs but has no usable stored
     page for: ``kind``, ``url``, ``reason`` (``missing``: never fetched;

@@ -3,9 +3,10 @@ paragraphs.
 
 Plan: the body is exploded into lines and filtered in one codegen stage,
 paragraphs are deduplicated across the whole corpus with one aggregate
-shuffle on the squished text, numbered with a bucketed window (one shuffle
-on the article bucket), and filtered by topic last, because numbers are
-assigned before the topic filter.
+shuffle of their places by a digest of the squished text, numbered with a
+bucketed window (one shuffle on the article bucket), and joined to their articles,
+which carry the texts. The topic filter comes last, because numbers are assigned
+before it.
 """
 
 from __future__ import annotations

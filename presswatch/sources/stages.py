@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -98,3 +99,21 @@ def stage_checkpoint(df: DataFrame, path: str, reuse: bool = True,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     return reader.parquet(target)
+
+
+@dataclass(frozen=True)
+class GrowingTable:
+    """A saved table that only grows: rows once added are never written or numbered
+    again. Each addition is a version of its own below ``path``, and one cut short
+    doesn't count."""
+
+    spark: SparkSession
+    path: str
+
+    def read(self) -> DataFrame | None:
+        """All rows added so far; None before the first addition."""
+        parts = complete_versions(self.spark, self.path)
+        return self.spark.read.parquet(*parts) if parts else None
+
+    def add(self, rows: DataFrame) -> None:
+        rows.write.mode("errorifexists").parquet(new_version_path(self.path))

@@ -26,14 +26,38 @@ ARTICLE_PAGE = (
 )
 
 
+def links_below(root, url):
+    return [M.absolute_url(url, href) for href in M.texts_at(root, [M.result_links()])[0]]
+
+
+def first_texts(root, places, missing=None):
+    return {name: next(iter(texts), missing) for name, texts in zip(places, M.texts_at(root, list(places.values())))}
+
+
+def article_fields(root):
+    return first_texts(root, M.ARTICLE_FIELDS)
+
+
+def page_metadata(root):
+    return first_texts(root, M.PAGE_METADATA, "N/A")
+
+
+def body_paragraphs(root):
+    return M.texts_at(root, [M.BODY_PARAGRAPHS])[0]
+
+
+def class_texts(root, token):
+    return M.texts_at(root, [M.Place(token=token, take="all", plain=True)])[0]
+
+
 def test_links_exact_container_and_resolution():
     root = M.parse(RESULT_PAGE)
-    links = M.links_below(root, "https://news.example/search?query=x")
+    links = links_below(root, "https://news.example/search?query=x")
     assert links == ["https://news.example/s/1", "https://other.example/s/4?a=1&b=2", "https://news.example/s/1"]
 
 
 def test_article_fields_first_time_last_body():
-    fields = M.article_fields(M.parse(ARTICLE_PAGE))
+    fields = article_fields(M.parse(ARTICLE_PAGE))
     assert fields["time"] == "1. Jänner 2000, 00:00"
     assert fields["commentno"] == "1.234 Postings"
     assert fields["title"] == "Titel & Mehr"
@@ -41,24 +65,24 @@ def test_article_fields_first_time_last_body():
 
 
 def test_missing_page_and_elements():
-    assert M.article_fields(None) == {"commentno": None, "time": None, "article": None, "title": None}
+    assert article_fields(None) == {"commentno": None, "time": None, "article": None, "title": None}
     bare = M.parse("<html><body><p>nichts</p></body></html>")
-    assert M.article_fields(bare)["article"] is None
-    assert M.page_metadata(bare) == {"title": "N/A", "author": "N/A", "pubdate": "N/A"}
-    assert M.page_metadata(None)["title"] == "N/A"
+    assert article_fields(bare)["article"] is None
+    assert page_metadata(bare) == {"title": "N/A", "author": "N/A", "pubdate": "N/A"}
+    assert page_metadata(None)["title"] == "N/A"
 
 
 def test_body_paragraphs_of_first_body():
-    assert M.body_paragraphs(M.parse(ARTICLE_PAGE)) == ["kurz"]
+    assert body_paragraphs(M.parse(ARTICLE_PAGE)) == ["kurz"]
     page = '<div class="article-body"><p>a<p> b <p></p><div><p>c</div></div>'
-    assert M.body_paragraphs(M.parse(page)) == ["a", "b", "", "c"]
+    assert body_paragraphs(M.parse(page)) == ["a", "b", "", "c"]
 
 
 def test_metadata_and_classes():
     root = M.parse(ARTICLE_PAGE)
-    assert M.page_metadata(root) == {"title": "Titel & Mehr", "author": "Anna Autorin", "pubdate": "5. Jänner 2016, 09:07"}
-    assert M.class_texts(root, "ad") == ["Anzeige"]
-    assert M.class_texts(root, "article-body")[0] == "kurz"
+    assert page_metadata(root) == {"title": "Titel & Mehr", "author": "Anna Autorin", "pubdate": "5. Jänner 2016, 09:07"}
+    assert class_texts(root, "ad") == ["Anzeige"]
+    assert class_texts(root, "article-body")[0] == "kurz"
 
 
 def test_extraction_jobs_in_spark(spark):
@@ -82,20 +106,35 @@ def test_unclosed_paragraph_keeps_following_figure():
     page = ('<div class="article-body"><p>Erster.<p>Zweiter.<figure><img src="x.jpg">'
             '<figcaption>Foto: APA/Erfunden</figcaption></figure></div>')
     root = M.parse(page)
-    assert M.body_paragraphs(root) == ["Erster.", "Zweiter.Foto: APA/Erfunden"]
-    assert M.article_fields(root)["article"] == "Erster.\nZweiter.\nFoto: APA/Erfunden"
+    assert body_paragraphs(root) == ["Erster.", "Zweiter.Foto: APA/Erfunden"]
+    assert article_fields(root)["article"] == "Erster.\nZweiter.\nFoto: APA/Erfunden"
 
 
 def test_containers_keep_what_they_hold():
     page = M.parse('<p>intro<div class="article-body"><p>One<p>Two</div>')
-    assert M.body_paragraphs(page) == ["One", "Two"]
+    assert body_paragraphs(page) == ["One", "Two"]
     page = M.parse('<ul><li><div class="teaser-inner"><ul><li><a href="/a">a</a><li><a href="/b">b</a></ul><a href="/c">c</a></div></ul>')
-    assert M.links_below(page, "https://x.example/") == [f"https://x.example/{n}" for n in "abc"]
+    assert links_below(page, "https://x.example/") == [f"https://x.example/{n}" for n in "abc"]
 
 
 def test_no_page_ends_the_job():
     page = M.parse('<![ if IE]><div class="teaser-inner"><a href="http://[x/">x</a><a href="/y">y</a></div>')
-    assert M.links_below(page, "https://x.example/") == ["http://[x/", "https://x.example/y"]
+    assert links_below(page, "https://x.example/") == ["http://[x/", "https://x.example/y"]
     deep = M.parse('<div class="article-body">' + "<b>" * 5000 + "text</div>")
-    assert M.article_fields(deep)["article"] == "text"
-    assert M.article_fields(M.parse('<div class="article-body"><noscript>seen</noscript></div>'))["article"] == "seen"
+    assert article_fields(deep)["article"] == "text"
+    assert article_fields(M.parse('<div class="article-body"><noscript>seen</noscript></div>'))["article"] == "seen"
+
+
+def test_an_unclosed_paragraph_ends_at_the_next_one_inside_a_container():
+    root = M.parse('<div class="article-body"><p>one<div><p>two</p></div><p>three</div>')
+    assert body_paragraphs(root) == ["one", "two", "three"]
+    assert article_fields(root)["article"] == "one\ntwo\nthree"
+
+
+def test_places_pick_by_name_class_container_and_order():
+    root = M.parse('<h1>Paper</h1><ARTICLE class="story big"><div><h1>One</h1><h1>Two</h1><p>a<p> <p>b</div></article><p class="Big">c</p>')
+    inside = M.Place("article")
+    places = [M.Place("H1", inside=inside), M.Place("h1", inside=inside, take="last"), M.Place("p", inside=inside, take="all"),
+              M.Place("p", token="big"), M.Place(classes="story big", take="all", plain=True), M.Place(classes="big story"), M.Place("p", inside=M.Place("aside"))]
+    assert M.texts_at(root, places) == [["One"], ["Two"], ["a", "", "b"], [], ["OneTwoa b"], [], []]
+    assert M.texts_at(None, places) == [[]] * 7

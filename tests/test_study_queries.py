@@ -1,7 +1,9 @@
 """Queries about the study's corpus, on small rows made up for the tests."""
 
 import json
+import math
 import os
+import re
 
 import pandas as pd
 import pytest
@@ -9,8 +11,12 @@ from pyspark.sql import functions as F
 
 from presswatch import constants as K
 from presswatch import jobs
-from presswatch.plans import clean, evaluate, harvest, label, predict
+from presswatch.functions.markup import ARTICLE_FIELDS
+from presswatch.operators import annotation
+from presswatch.operators import segment as segment_ops
+from presswatch.plans import archive, attacks, clean, evaluate, harvest, label, predict, segment
 from presswatch.schemas import CRAWL_PAGES, HANDCODES, MODEL_REPLIES, RAW_ARTICLES, SEARCH_SPECS
+from presswatch.sources import crawl
 from presswatch.sources.shards import read_shard_files, write_raw_shards
 
 
@@ -28,17 +34,113 @@ def raw_rows(spark, shards):
     return spark.createDataFrame([(s, i, body, f"t{s}.{i}", "3", "1. März 2020, 10:00", "l") for s, bodies in shards.items() for i, body in enumerate(bodies, 1)], RAW_ARTICLES)
 
 
-def test_merged_shard_equals_cleaning_everything(spark):
+def test_merged_shard_equals_cleaning_everything(spark, scratch):
     raw = raw_rows(spark, {1: ["a", None, "b", "a"], 2: ["b", "c", "", "c", None]})
-    known = clean.clean_articles(clean.with_body_key(raw.where("shard = 1")), keep=("body",))
-    batch = raw.where("shard = 2")
-    merged = clean.merge_shard(known, batch)
-    columns = ["article_id", "id", "article", "title", "date", "comments"]
-    assert sorted(map(tuple, merged.select(columns).collect())) == sorted(map(tuple, clean.clean_articles(raw).select(columns).collect()))
-    assert {r.article_id: (r.is_new, r.batch_rows) for r in merged.collect()} == {1: (False, 0), 2: (False, 1), 3: (False, 1), 4: (True, 2), 5: (True, 1)}
-    again = clean.merge_shard(merged, batch)
-    assert again.count() == 5 and again.where("is_new").count() == 0
-    assert clean.merge_shard(known.limit(0), batch).where("is_new").count() == 4
+    store = archive.Archive.below(spark, scratch)
+    for _ in range(2):  # merging again adds nothing
+        merged = archive.merge_newest(store, raw)
+        columns = ["article_id", "id", "article", "title", "date", "comments"]
+        assert sorted(map(tuple, merged.select(columns).collect())) == sorted(map(tuple, clean.clean_articles(raw).select(columns).collect()))
+        assert {r.article_id: (r.is_new, r.batch_rows) for r in merged.collect()} == {1: (False, 0), 2: (False, 1), 3: (False, 1), 4: (True, 2), 5: (True, 1)}
+
+
+def test_a_later_merge_reads_only_the_new_shard(spark, scratch):
+    store = archive.Archive.below(spark, scratch)
+    archive.merge_newest(store, raw_rows(spark, {1: ["a", "b"], 2: ["c"]}))
+    # The old shards' texts are other ones now; only their row counts are looked at.
+    merged = archive.merge_newest(store, raw_rows(spark, {1: ["x", "y"], 2: ["z"], 3: ["c", "d"]}))
+    assert [(r.article_id, r.article, r.is_new) for r in merged.orderBy("article_id").collect()] == [(1, "a", False), (2, "b", False), (3, "c", False), (4, "d", True)]
+    with pytest.raises(ValueError, match="changed"):
+        archive.merge_newest(store, raw_rows(spark, {1: ["a"], 4: ["e"]}))
+
+
+def line(i):
+    return f"Die Justiz berichtet in einem langen Satz Nummer {i} über das Gericht."
+
+
+def test_an_extended_study_equals_one_over_all_shards(spark, scratch):
+    old = {1: [f"{line(1)}\n{line(2)}", None], 2: [f"{line(2)}\nkurz.\n{line(3)}"]}
+    new = [f"{line(1)}\n  {line(4)} \n{line(5)}", old[1][0], f"{line(5)}\n{line(6)}", f"{line(6)}"]
+    raw, harvest = raw_rows(spark, old), raw_rows(spark, {9: new}).withColumn("link_pos", F.col("shard_row") - 1)
+    store = archive.Archive.below(spark, scratch)
+    whole = segment.segment_paragraphs(clean.clean_articles(raw_rows(spark, old | {3: new})))[1].select(archive.PARAGRAPH)
+    expected = sorted(r[:5] for r in map(tuple, whole.collect()))
+    before = [r[:5] for r in map(tuple, segment.segment_paragraphs(clean.clean_articles(raw))[1].select(archive.PARAGRAPH).collect())]
+    for _ in range(2):
+        added = archive.extend_study(store, raw, harvest)
+        assert sorted(before + [r[:5] for r in map(tuple, added.collect())]) == expected
+    assert len(expected) == 6 and store.articles.read().count() == 6 and store.paragraphs.read().count() == 6
+
+
+def test_a_stopped_extension_is_finished_later(spark, scratch):
+    store = archive.Archive.below(spark, scratch)
+    store.add_articles(raw_rows(spark, {1: [line(1)]}))  # stopped before the paragraphs
+    store.add(raw_rows(spark, {1: [line(1)]}))
+    assert store.articles.read().count() == store.paragraphs.read().count() == 1
+
+
+def test_no_article_text_is_shuffled_for_dedup_and_numbering(spark):
+    articles = clean.clean_articles(raw_rows(spark, {1: [line(1)]}))
+    plan = segment_ops.number_paragraphs(segment_ops.first_places(articles))._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[: plan.index("sha2")]  # what happens once paragraphs are known by their digests
+    assert "Aggregate" in above and not re.search(r"\b(title|links|article|text)#", above)
+
+
+def test_html_joins_only_the_chosen_fetches(spark):
+    at = pd.Timestamp("2023-01-01").to_pydatetime()
+    pages = spark.createDataFrame([(1, "u", at, 200, "old"), (2, "u", at, 200, "new"), (3, "u", at, 503, None), (4, "v", at, 503, None)], CRAWL_PAGES)
+    found = crawl.latest_fetch_per_url(pages)
+    assert {(r.url, r.page_id, r.html, r.fetches) for r in found.collect()} == {("u", 2, "new", 3), ("v", 4, None, 1)}
+    looked_up = crawl.page_lookup(spark.createDataFrame([("u",), ("u",), ("w",)], "url string"), pages)
+    assert sorted((r.url, r.html) for r in looked_up.collect() if r.html) == [("u", "new")] * 2
+    for df in (found, looked_up):
+        aggregates = [row for row in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in row]
+        assert aggregates and not any("html" in re.sub(r"isnotnull\(html#\d+\)", "", row) for row in aggregates)
+
+
+def test_coding_status_of_each_task(spark):
+    tasks = spark.createDataFrame([(i, t, "x") for i, t in enumerate("abcdef")], "id_paragraph long, article string, texts string")
+    rows = [("b", "VfGH"), ("b", "VfGH"), ("b", ""), ("c", "Keine"), ("c", "Gericht"), ("d", None), ("e", "vfgh"), ("e", ""), ("f ", "VfGH")]
+    answers = spark.createDataFrame([(1, t, c, "k", pd.Timestamp("2023-01-01").to_pydatetime()) for t, c in rows], HANDCODES)
+    ledger, unmatched = annotation.coding_status(tasks.drop("texts"), answers)
+    assert sorted(map(tuple, ledger.collect())) == [
+        (0, 0, [], "open", None), (1, 3, ["VfGH"], "coded", "VfGH"), (2, 2, ["Gericht", "Keine"], "contradictory", None),
+        (3, 1, [], "blank", None), (4, 2, [], "invalid", None), (5, 0, [], "open", None)]
+    assert [r.texts for r in unmatched.collect()] == ["f "]
+
+
+def verdict_rows(spark, rows):
+    return spark.createDataFrame([(i, a, t, t.lower(), v) for i, (a, t, v) in enumerate(rows)], "id_paragraph long, article_id long, article string, article_small string, conflict int")
+
+
+def test_attack_vocabulary(spark):
+    found = {r.word: r for r in attacks.attack_vocabulary(verdict_rows(spark, [(1, "JUSTIZ Justiz-Krise 7", 1), (2, "Justiz", 0), (3, "Krise", None), (4, "ruhig", 0)])).collect()}
+    assert {w: (r.attacks, r.others) for w, r in found.items()} == {"justiz": (1, 1), "krise": (1, 0), "ruhig": (0, 1)}
+    assert found["krise"].log_odds == pytest.approx(math.log(1.5 / 0.5) - math.log(0.5 / 2.5))
+    assert attacks.attack_vocabulary(verdict_rows(spark, [(1, "x", None)])).count() == 0
+
+
+def test_topic_stem_yield(spark):
+    verdicts = verdict_rows(spark, [(1, "WKStA prüft", 1), (2, "Justiz", 1), (3, "Justiz und WKSTA", 0), (4, "Justiz", None)])
+    found = [tuple(r) for r in attacks.topic_stem_yield(verdicts, ("wksta", "ksta", "justiz", "bia")).collect()]
+    assert found == [("wksta", 2, 0, 2, 1, 0), ("ksta", 2, 0, 2, 1, 0), ("justiz", 3, 2, 2, 1, 1), ("bia", 0, 0, 0, 0, 0)]
+
+
+def test_reprinted_attacks(spark):
+    verdicts = verdict_rows(spark, [(1, "Angriff", 1), (3, "Zweiter", 1), (2, "nichts", 0)])
+    lines = spark.createDataFrame([(1, "Angriff"), (1, "Angriff"), (2, "Angriff"), (3, "Angriff"), (3, "Zweiter"), (2, "nichts")], "article_id long, text string")
+    day = lambda d: pd.Timestamp(f"2020-01-0{d}").to_pydatetime()
+    articles = spark.createDataFrame([(1, day(3)), (2, day(1)), (3, None)], "article_id long, date timestamp_ntz")
+    assert sorted(map(tuple, attacks.reprinted_attacks(verdicts, lines, articles).collect())) == [
+        (0, 1, "Angriff", 3, 1, day(1), day(3)), (1, 3, "Zweiter", 1, 0, None, None)]
+
+
+def test_pages_of_another_site(spark, scratch, sf001):
+    html = "<article><h1>Big &amp; small</h1><p>one<p><b> </b><p>two</article><time> </time><p>other"
+    pages = spark.createDataFrame([(1, "u", html), (2, "v", None)], "page_id long, url string, html string")
+    assert sorted(map(tuple, harvest.read_other_site(pages).collect())) == [(1, "one\ntwo", "Big & small", "NA", "", "u"), (2, "NA", "NA", "NA", "NA", "v")]
+    own = harvest.read_other_site(jobs._article_pages(spark, sf001), ARTICLE_FIELDS).select("page_id", "commentno", "time", "article", "title")
+    assert sorted(map(tuple, own.collect())) == sorted(map(tuple, jobs.fill_missing_fields(spark, sf001).collect()))
 
 
 def test_scraped_files_get_their_positions_from_the_list(spark, scratch):

@@ -22,8 +22,8 @@ from pyspark.sql.functions import arrow_udf
 from presswatch.llm.support import is_held_out, python_ready, sample_per_label
 
 MAX_ORDER = 3
-#: Texts learned per language, and the length up to which a text is used for learning.
-SAMPLE_PER_LANGUAGE, SAMPLE_CHARS = 400, 50_000
+#: Texts learned per language, and the tasks that count their contexts.
+SAMPLE_PER_LANGUAGE, LEARNING_TASKS = 400, 6
 UNDETERMINED = "und"
 #: Bytes scored at once; bounds the memory of a very long text.
 BLOCK = 1 << 19
@@ -79,19 +79,41 @@ def _sum_rows(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.ones(len(rows)) @ table.take(rows, axis=0)
 
 
-def fit_context_trees(texts: dict[str, list[str]]) -> ContextTrees | None:
-    """Trees from a bounded set of texts per language; None without texts."""
-    languages = tuple(sorted(texts))
+Counts = tuple[np.ndarray, np.ndarray]
+
+
+def _merged(parts: list[Counts]) -> Counts:
+    """Distinct byte strings, ascending, and how often they occur in all parts."""
+    grams, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+    return grams, np.bincount(at, np.concatenate([c for _, c in parts]), len(grams)).astype(np.int64)
+
+
+def context_counts(text: bytes) -> list[Counts]:
+    """For each order, the byte strings of a context and the byte after it, as numbers,
+    with their counts."""
+    data, parts = text.translate(_LOWER), [[(np.zeros(0, np.int64), np.zeros(0, np.int64))] for _ in range(MAX_ORDER + 1)]
+    for start in range(0, len(data), BLOCK):
+        for k in range(MAX_ORDER + 1):
+            lead = min(start, k)
+            part = np.frombuffer(data, np.uint8, min(BLOCK, len(data) - start) + lead, start - lead).astype(np.int64)
+            if len(part) > k:
+                parts[k].append(np.unique(sum(part[i : len(part) - k + i] << 8 * (k - i) for i in range(k + 1)), return_counts=True))
+    return [_merged(p) for p in parts]
+
+
+def fit_context_trees(counted: dict[str, list[Counts]]) -> ContextTrees | None:
+    """Trees from each language's counts by order; None without a language."""
+    languages = tuple(sorted(counted))
     if not languages:
         return None
-    data = {name: [np.frombuffer(t.encode("utf8", "replace").translate(_LOWER), np.uint8).astype(np.int64) for t in texts[name]] for name in languages}
     child, bits, escape = [], [], []
     grams = np.arange(256)
     uniform = np.full((257, len(languages)), 8.0)
     for k in range(MAX_ORDER + 1):
-        coded = {name: np.concatenate([sum(t[i : len(t) - k + i] << 8 * (k - i) for i in range(k + 1)) for t in data[name] if len(t) > k] or [np.zeros(0, np.int64)]) for name in languages}
-        longer = np.arange(256) if k == 0 else np.unique(np.concatenate(list(coded.values())))
-        counts = np.stack([np.bincount(np.searchsorted(longer, coded[name]), minlength=len(longer)) for name in languages], axis=1)
+        longer = np.arange(256) if k == 0 else np.unique(np.concatenate([counted[name][k][0] for name in languages]))
+        counts = np.zeros((len(longer), len(languages)), np.int64)
+        for i, name in enumerate(languages):
+            counts[np.searchsorted(longer, counted[name][k][0]), i] = counted[name][k][1]
         if k == 0:
             parent, n_parents, shorter = np.zeros(256, np.int64), 1, uniform[1:]
         else:
@@ -116,13 +138,28 @@ def fit_context_trees(texts: dict[str, list[str]]) -> ContextTrees | None:
 
 def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
                     per_language: int = SAMPLE_PER_LANGUAGE) -> ContextTrees | None:
-    """Fit on about ``per_language`` labelled texts of each language, held-out
-    rows and texts over ``SAMPLE_CHARS`` characters excepted."""
-    usable = docs.where(~is_held_out(doc_id) & (F.length(text) <= SAMPLE_CHARS)).select(doc_id, lang, text)
-    texts: dict[str, list[str]] = {}
-    for name, value in sample_per_label(usable, doc_id, lang, per_language).select(lang, text).collect():
-        texts.setdefault(name, []).append(value)
-    return fit_context_trees(texts)
+    """Fit on about ``per_language`` whole labelled texts of each language, held-out
+    rows excepted. Tasks count contexts, so no text reaches the driver."""
+    usable = python_ready(docs).where(~is_held_out(doc_id) & F.col(text).isNotNull()).select(F.col(doc_id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str, list[list[Counts]]] = {}
+        for batch in batches:
+            for name, value in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+                for order, new in zip(found.setdefault(name, [[] for _ in range(MAX_ORDER + 1)]), context_counts(value.as_py())):
+                    order.append(new)
+                    if len(order) == 100:
+                        order[:] = [_merged(order)]
+        for name, orders in found.items():
+            for k, (grams, counts) in enumerate(map(_merged, orders)):
+                yield pa.RecordBatch.from_pydict({"lang": [name], "k": pa.array([k], pa.int32()), "grams": [grams.tobytes()], "counts": [counts.tobytes()]})
+
+    # Few tasks, as each sends its own list of contexts.
+    sample = sample_per_label(usable, "id", "lang", per_language).select("lang", "text").repartition(LEARNING_TASKS)
+    counted: dict[str, list[list[Counts]]] = {}
+    for r in sample.mapInArrow(count, "lang string, k int, grams binary, counts binary").collect():
+        counted.setdefault(r.lang, [[] for _ in range(MAX_ORDER + 1)])[r.k].append((np.frombuffer(r.grams, np.int64), np.frombuffer(r.counts, np.int64)))
+    return fit_context_trees({name: [_merged(parts) for parts in orders] for name, orders in counted.items()})
 
 
 def identify_language(docs: DataFrame, trees: ContextTrees | None, text: str = "text") -> Column:

@@ -27,6 +27,11 @@ def _last(table: DataFrame | None, column: str) -> int:
     return 0 if table is None else table.agg(F.max(column)).first()[0] or 0
 
 
+def _content() -> list:
+    """Number of rows, and a sum that tells their contents apart."""
+    return [F.count("*").alias("rows"), F.sum(F.pmod(F.xxhash64("article", "title", "commentno", "time", "links"), F.lit(1 << 40))).alias("content")]
+
+
 @dataclass(frozen=True)
 class Archive:
     """``articles`` has the columns of ``clean_articles``, ``body`` (digest of the raw
@@ -79,7 +84,14 @@ class Archive:
         self.add_articles(batch)
         if paragraphs:
             self.add_paragraphs(shards)
-        self.shards.add(batch.groupBy("shard").agg(F.count("*").alias("rows")))
+        self.shards.add(batch.groupBy("shard").agg(*_content()))
+
+    def next_shard(self, rows: DataFrame, after: int) -> int:
+        """The number for a new shard with these ``rows``, above ``after`` and all shards
+        added so far; the same number again for a shard that was added already."""
+        content, added = tuple(rows.agg(*_content()).first()), self.shards.read()
+        later = [] if added is None else added.where(F.col("shard") > after).collect()  # a row per shard
+        return next((r.shard for r in later if (r["rows"], r["content"]) == content), max([after, *(r.shard for r in later)]) + 1)
 
 
 def merge_newest(archive: Archive, raw: DataFrame) -> DataFrame:
@@ -98,7 +110,7 @@ def extend_study(archive: Archive, raw: DataFrame, harvest: DataFrame, stems: tu
     the archive of ``raw`` as the next shard. With a store, the shard and the model
     requests for these paragraphs are saved."""
     archive.add(raw)
-    shard = _last(raw, "shard") + 1
+    shard = archive.next_shard(harvest, _last(raw, "shard"))
     rows = harvest.select(F.lit(shard).alias("shard"), (F.col("link_pos") + 1).alias("shard_row"), "article", "title", "commentno", "time", "links")
     archive.add(save(store, "new_shard", rows))
     new = keyword_filter(archive.paragraphs.read().where(F.col("shard") == shard), col="article", stems=stems).select(*PARAGRAPH)

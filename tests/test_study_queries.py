@@ -70,6 +70,8 @@ def test_an_extended_study_equals_one_over_all_shards(spark, scratch):
         added = archive.extend_study(store, raw, harvest)
         assert sorted(before + [r[:5] for r in map(tuple, added.collect())]) == expected
     assert len(expected) == 6 and store.articles.read().count() == 6 and store.paragraphs.read().count() == 6
+    later = archive.extend_study(store, raw, harvest.withColumn("article", F.concat("article", F.lit(f"\n{line(7)}"))))
+    assert [(r.id_paragraph, r.article) for r in later.collect()] == [(7, line(7))]
 
 
 def test_a_stopped_extension_is_finished_later(spark, scratch):

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -28,7 +29,7 @@ def rows():
     texts = [
         " ".join(base), " ".join(base), " ".join(base[:150] + ["x"] + base[150:]), None, "", " \n\t ", "one", "Two Words",
         " ".join(words(40, 3) + passage + words(40, 4)), " ".join(words(60, 5) + passage), " ".join(passage), " ".join(words(3000, 6)),
-        "same " * 200, "a | b # c\na | b # c\n" * 5, "Größe über ÜBER, naïve " * 20, " ".join(base[:49]), "x" * 5000,
+        "same " * 200, "a | b # c\na | b # c\n" * 5, "Größe über ÜBER, naïve " * 20, "GEMİSİ. Lİ, İ.", " ".join(base[:49]), "x" * 5000,
     ]
     return [(i * 3, t, "en", "k", "r", 1, 2, "m") for i, t in enumerate(texts)]
 
@@ -110,6 +111,7 @@ def test_packing_round_trip(docs, rows, empty):
         own = [p for p in pieces if p.doc_id == doc_id]
         assert sum((p.tokens for p in own), []) == whole.encode(text or "", add_special_tokens=False).ids + [0]
         assert [p.start for p in own] == [256 * k for k in range(len(own))]
+        assert all(p.checksum == zlib.crc32(np.array(p.tokens, "<u4").tobytes()) for p in own)
     by_sequence = {}
     for p in pieces:
         by_sequence.setdefault(p.sequence_id, []).append((p.offset, p.length))
@@ -187,6 +189,33 @@ def test_language_of_held_out_texts(spark):
     assert all(r.f.lang == "und" for r in found if r.doc_id >= 500)
 
 
+def test_code_lengths_match_a_plain_model_and_long_texts_are_learned(spark):
+    """Each byte costs the escapes of the contexts that haven't seen it, and its share where one has."""
+    long = {"en": "the thing that they think is here " * 3000, "de": "und der Zug ist nicht über die Brücke " * 3000}
+    docs = spark.createDataFrame([(i, t, name) for name, t in long.items() for i in range(5)], "doc_id long, text string, lang string")
+    trees = language.learn_languages(docs)
+    learned = [i for i in range(5) if zlib.crc32(str(i).encode()) % 5]
+
+    def plain(text, name):
+        data, bits = long[name].encode().lower(), 0.0
+        for at in range(len(text)):
+            for k in range(min(3, at), -1, -1):
+                context = text[at - k : at]
+                after = Counter(data[i + k] for i in range(len(data) - k) if data[i : i + k] == context)
+                n, kinds = len(learned) * sum(after.values()), len(after)
+                if after[text[at]]:
+                    bits += np.log2((n + kinds) / (len(learned) * after[text[at]]))
+                    break
+                bits += np.log2((n + kinds) / kinds) if n else 0.0
+            else:
+                bits += 8
+        return bits
+
+    for text in (b"the zug", b"Die q"):
+        assert trees.code_lengths(text) == pytest.approx([plain(text.lower(), name) for name in trees.languages], rel=1e-6)
+    assert language.learn_languages(docs.limit(0)) is None
+
+
 def test_benchmark_items_inside_long_documents(spark):
     item, long = words(40, 11, 5000), words(4000, 12, 5000)
     texts = [long[:2000] + item + long[2000:], item[:36] + ["x"] + item[37:], item[:20] + ["x"] + item[21:], long, item[:3], []]
@@ -196,9 +225,11 @@ def test_benchmark_items_inside_long_documents(spark):
     def shingles(w):
         return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
-    expected = {(i, k) for i, t in enumerate(texts) for k, w in ((1, item), (2, item[:3])) if len(shingles(t) & shingles(w)) >= 0.8 * len(shingles(w))}
+    expected = {(i, 1) for i, t in enumerate(texts) if len(shingles(t) & shingles(item)) >= 0.8 * len(shingles(item))}
+    expected |= {(i, 2) for i, t in enumerate(texts) if any(t[k : k + 3] == item[:3] for k in range(len(t)))}
     found = decontamination.contaminated_documents(docs, items).collect()
-    assert len(found) == len(expected) and {(r.doc_id, r.item_id) for r in found} == expected and (0, 1) in expected
+    assert len(found) == len(expected) and {(r.doc_id, r.item_id) for r in found} == expected and {(0, 1), (0, 2)} <= expected
+    assert decontamination.contaminated_documents(docs.limit(0), items).count() == decontamination.contaminated_documents(docs, items.limit(0)).count() == 0
 
 
 def test_surrogates_are_consistent_and_distinct(spark):
@@ -229,6 +260,12 @@ def test_licenses(spark, empty):
     assert licenses.licenses_in(empty).count() == 0
 
 
+def test_licenses_of_a_text_with_very_many(spark):
+    text = "mit license, apache license version 2 " * 50_000
+    found = licenses.licenses_in(spark.createDataFrame([(1, text)], "doc_id long, text string")).select(F.size("detections").alias("n"), F.size("base").alias("b"), F.expr("array_distinct(detections.label)").alias("labels"))
+    assert [(r.n, r.b, sorted(r.labels)) for r in found.collect()] == [(100_000, 50_000, ["apache-2", "mit"])]
+
+
 def sample_match(pattern, draw):
     """A text that ``pattern`` matches, with random choices at every option."""
     def group(m):
@@ -303,3 +340,18 @@ def test_bare_names_get_the_surrogates_of_the_full_ones(spark):
     assert new[1] == f"Dr. {anna} {weber} spoke. {anna} laughed, {weber}'s car"
     assert new[2] == f"Mr {smith}'s dog and Mr {smith}" and new[3] == f"Da brachte Frau {weber} Kaffee." and new[4] == texts[4]
     assert re.fullmatch(r"Mr \w+'s hat, Frau Dr\. \w+ \w+", new[5]) and not re.search("Brien|Zeynep|Demir", new[5])
+
+
+def test_many_names_and_addresses_get_distinct_surrogates_of_their_script(spark, empty):
+    # Names and addresses are made up for this test.
+    code = lambda i, letters: "".join(letters[i // len(letters) ** k % len(letters)] for k in range(4))
+    latin = [f"Mr {code(i, 'abcdeiklmnorstu').capitalize()}q Za{code(i, 'abcdeiklmnorstu')}" for i in range(8000)]
+    cyrillic = [f"Господин Я{code(i, 'абвгдеиклмнор')} Ю{code(i, 'абвгдеиклмнор')}" for i in range(2000)]
+    addresses = " ".join(f"x{i}@y.com," for i in range(20_000))
+    docs = spark.createDataFrame(list(enumerate(latin + cyrillic + [addresses])), "doc_id long, text string")
+    new = [r.text for r in pii.with_surrogates(docs, "test key").orderBy("doc_id").collect()]
+    for k in (1, 2):
+        assert len({t.split()[k] for t in new[:8000]}) == 8000 and len({t.split()[k] for t in new[8000:10_000]}) == 2000
+    assert all(re.fullmatch(r"Господин [А-Яа-я-]+ [А-Яа-я]+", t) for t in new[8000:10_000])
+    assert len(set(new[-1].split())) == 20_000 and not set(new[-1].split()) & set(addresses.split())
+    assert pii.with_surrogates(empty, "test key").count() == 0

@@ -4,13 +4,14 @@ Items are divided by size. An item's signature is the smallest hashes of its
 shingles, as many as the largest item of its size class may miss, and one more.
 A document that holds the wanted share of an item's shingles can't avoid all of
 them, so looking a document's shingles up among the signatures finds every
-candidate, however long the document is. Exact containment of the shingles then
-decides.
+candidate, however long the document is. Hashes are ranked by how many documents
+hold them first, so a phrase that stands everywhere is in no signature unless
+its item has little else. Exact containment of the shingles then decides.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from presswatch.llm.support import join_by_size, saved
 
@@ -38,6 +39,20 @@ def _shingles() -> Column:
     return F.array_distinct(_each_shingle(lambda i: F.array_join(F.slice("words", i + 1, SHINGLE_WORDS), " ")))
 
 
+def candidate_pairs(read: DataFrame, known: DataFrame, containment: float = MIN_CONTAINMENT) -> DataFrame:
+    """Distinct ``doc_id``, ``item_id`` where the document holds a shingle of the
+    item's signature. ``read`` has ``doc_id`` and ``hash``, a row for each shingle;
+    ``known`` has ``item_id``, ``item_row`` (one number for each row) and ``hashes``."""
+    size_class = F.pow(F.lit(2), F.ceil(F.log2(F.size("hashes"))))  # the largest size of the item's class
+    missable = F.floor((1 - containment) * size_class + 1e-9)
+    wanted = known.select("item_id", "item_row", missable.alias("missable"), F.explode("hashes").alias("hash"))
+    hits = saved(join_by_size(read, saved(wanted.select("hash").distinct()), "hash", "inner").distinct())
+    spread = hits.groupBy("hash").agg(F.floor(F.log2(F.count("*"))).alias("spread"))
+    ranked = wanted.join(spread, "hash", "left").withColumn("rank", F.row_number().over(Window.partitionBy("item_row").orderBy("spread", "hash")))
+    signatures = saved(ranked.where("rank <= missable + 1").select("item_id", "hash").distinct())
+    return join_by_size(hits, signatures, "hash", "inner").select("doc_id", "item_id").distinct()
+
+
 def contaminated_documents(docs: DataFrame, items: DataFrame, text: str = "text", doc_id: str = "doc_id", item_text: str = "text",
                            item_id: str = "item_id", containment: float = MIN_CONTAINMENT) -> DataFrame:
     """One row per document and test item of which it holds at least the share
@@ -49,15 +64,13 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, text: str = "text"
     an id are left out, equal rows give one, and an empty table gives none.
     """
     known = items.select(F.col(item_id).alias("item_id"), _words(item_text).alias("words")).where("item_id is not null and size(words) > 0")
-    known = saved(known.select("item_id", F.size("words").alias("n"), _shingles().alias("item"), F.array_sort(F.array_distinct(_shingle_hashes())).alias("hashes")).distinct())
-    size_class = F.pow(F.lit(2), F.ceil(F.log2(F.size("hashes"))))  # the largest size of the item's class
-    missable = F.floor((1 - containment) * size_class + 1e-9).cast("int")
-    signatures = saved(known.select("item_id", F.explode(F.slice("hashes", F.lit(1), missable + 1)).alias("hash")))
+    known = known.select("item_id", F.size("words").alias("n"), _shingles().alias("item"), F.array_distinct(_shingle_hashes()).alias("hashes")).distinct()
+    known = saved(known.withColumn("item_row", F.monotonically_increasing_id()))
 
     read = docs.select(F.col(doc_id).alias("doc_id"), _words(text).alias("words")).where("doc_id is not null")
     short = [r.n for r in known.where(F.col("n") < SHINGLE_WORDS).select("n").distinct().collect()]
     hashes = read.select("doc_id", F.explode(F.concat(_shingle_hashes(), *map(_shingle_hashes, sorted(short)))).alias("hash"))
-    pairs = saved(join_by_size(hashes, signatures, "hash", "inner").select("doc_id", "item_id").distinct())
+    pairs = saved(candidate_pairs(hashes, known, containment))
 
     spaced = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")) if short else F.lit(None).cast("string")
     found = join_by_size(read, pairs, "doc_id", "inner").select("doc_id", "item_id", spaced.alias("spaced"), _shingles().alias("document"))

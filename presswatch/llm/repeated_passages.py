@@ -125,6 +125,13 @@ def _likely_windows(docs: DataFrame, repeated: np.ndarray, length: int) -> DataF
     return docs.select("doc_id", "text").mapInArrow(find, "one long, two long, doc_id long, start long")
 
 
+def _first_holders(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The smallest document of each key that several documents hold. Saved before
+    it is joined, so that the join can leave a very common key where it is, or split it."""
+    ends = rows.groupBy(*key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return ends.where("first < last").drop("last")
+
+
 def _merged(starts: str):
     @arrow_udf("array<long>")
     def merge(lists: pa.Array) -> pa.Array:
@@ -172,13 +179,13 @@ def without_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
     docs = python_ready(docs).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     marked = saved(docs.where("doc_id is not null").select("doc_id", _sketched(length).alias("s")).select("doc_id", "s.*"))
     # Of texts equal word for word, only the first needs a closer look.
-    firsts = marked.where(F.col("n_words") >= length).groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    copies = saved(marked.join(firsts.select("digest", "first"), "digest").where("doc_id > first").select("doc_id", "n_words").distinct())
+    firsts = saved(_first_holders(marked.where(F.col("n_words") >= length), ["digest"]))
+    copies = saved(join_by_size(marked.select("digest", "doc_id", "n_words"), firsts, "digest", "inner").where("doc_id > first").select("doc_id", "n_words").distinct())
     cells = marked.join(copies.select("doc_id"), "doc_id", "left_anti").select(F.explode("cells").alias("cell"))
     repeated = _repeated_cells(cells)
     likely = saved(_likely_windows(join_by_size(docs.where("doc_id is not null"), copies.select("doc_id"), "doc_id", "left_anti"), repeated, length))
-    shared = likely.groupBy("one", "two").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = likely.join(shared.select("one", "two", "first"), ["one", "two"]).where("doc_id > first")
+    shared = saved(_first_holders(likely, ["one", "two"]))
+    later = join_by_size(likely, shared, ["one", "two"], "inner").where("doc_id > first")
     runs = later.groupBy("doc_id").agg(F.collect_list("start").alias("starts")).select("doc_id", _merged("starts").alias("runs"))
     whole = copies.select("doc_id", F.array(F.lit(0).cast("long"), F.col("n_words") - length).alias("runs"))
     removed = saved(runs.union(whole))

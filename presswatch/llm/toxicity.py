@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from presswatch.llm.support import is_held_out, python_ready, sample_per_label, word_blocks
+from presswatch.llm.support import is_held_out, python_ready, sample_per_label, saved, strings, word_blocks
 
-#: Texts learned per label, and the length up to which a text is used for learning.
-SAMPLE_PER_LABEL, SAMPLE_CHARS = 2000, 30_000
+#: Texts learned per label, and the tasks that read them.
+SAMPLE_PER_LABEL, LEARNING_TASKS = 2000, 6
 #: Weight of the prior as a share of what was counted; cost of every token, which keeps segments short.
 PRIOR_SHARE, TOKEN_COST = 0.05, 0.5
 #: Shortest word start that stands for words never seen, and texts it must occur in.
@@ -92,42 +92,71 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * evidence + self.shift, -500, 500))))
 
 
-def fit_toxicity(texts: list[tuple[str, int]]) -> ToxicityModel | None:
-    """Model from texts labelled 1 (toxic) or 0; None unless both occur."""
-    counts = Counter(), Counter()
-    for text, label in texts:
-        # Once per text, so that a text that repeats itself weighs no more.
-        counts[label].update({f for token in set(_LETTERS.findall(text.lower())) for f in features(token)})
-    n = [c.total() for c in counts]
-    if not all(n):
-        return None
-    log_odds = {}
-    for f in counts[0] | counts[1]:
-        bad, good = counts[1][f], counts[0][f]
-        if bad + good >= (STEM_TEXTS if f[-1] == "*" else 2):
+def texts_per_feature(sample: DataFrame) -> dict[str, tuple[int, int]]:
+    """How many harmless and how many toxic texts hold each feature that two texts
+    or more hold. The empty text stands for the sum over all features."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter(), Counter()
+        for batch in batches:
+            for label, text in zip(batch.column(0).to_pylist(), strings(batch.column(1))):
+                # Once per text, so that a text that repeats itself weighs no more.
+                own = {f for token in set(_LETTERS.findall(text.lower())) for f in features(token)}
+                found[label].update(own)
+                found[label][""] += len(own)
+        names = list(found[0] | found[1])
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([c[f] for f in names], pa.int64()) for c in found)], ["feature", "good", "bad"])
+
+    parts = sample.select("label", "text").mapInArrow(count, "feature string, good long, bad long")
+    counts = parts.groupBy("feature").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).where("good + bad > 1")
+    return {r.feature: (r.good, r.bad) for r in counts.collect()}
+
+
+def token_log_odds(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
+    """Log-odds of toxic against harmless texts for each feature, shrunk by two
+    standard deviations towards zero."""
+    n, log_odds = counts[""], {}
+    for f, (good, bad) in counts.items():
+        if f and bad + good >= (STEM_TEXTS if f[-1] == "*" else 2):
             prior = PRIOR_SHARE * (bad + good)
             shares = [(k + prior * m / sum(n)) / (m * (1 + PRIOR_SHARE)) for k, m in ((bad, n[1]), (good, n[0]))]
             odds = math.log(shares[0] / (1 - shares[0])) - math.log(shares[1] / (1 - shares[1]))
             spread = math.sqrt(sum(1 / (k + prior * m / sum(n)) for k, m in ((bad, n[1]), (good, n[0]))))
             log_odds[f] = math.copysign(max(0.0, abs(odds) - 2 * spread), odds)
-    model = ToxicityModel(log_odds)
-    coded = [(t.encode("utf8", "replace"), y) for t, y in texts]
-    harmless = [s for t, y in coded if not y and len(s := model.word_scores(t))]
-    model.decay = _decay(np.concatenate(harmless)) if harmless else 1.0
-    tops = [model.decay * max((s[2] for s in maximal_segments(x)), default=0.0) - np.log(len(x)) for x in harmless]
-    model.size = float(np.exp(np.mean(tops) - np.euler_gamma)) if tops else 1.0
-    evidence, labels = np.array([model.passages(t)[1] for t, _ in coded]), np.array([y for _, y in coded], float)
-    model.slope, model.shift = _logistic(evidence, labels)
-    model.known = {}
-    return model
+    return log_odds
+
 
+def fit_chance(harmless: DataFrame, model: ToxicityModel) -> tuple[float, float]:
+    """``decay`` and ``size`` of the extreme-value law that the best segments of
+    harmless texts follow. Tasks send each text's length and best score, and how
+    often each word score occurs."""
+    shared = harmless.sparkSession.sparkContext.broadcast(model)
 
-def _decay(scores: np.ndarray) -> float:
-    """The positive rate at which the mean of exp(rate * score) is 1."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tops, lengths, times = [], [], Counter()
+        for batch in batches:
+            for value in batch.column(0).cast(pa.binary()):
+                if len(scores := shared.value.word_scores(value.as_py())):
+                    tops.append(max((s[2] for s in maximal_segments(scores)), default=0.0))
+                    lengths.append(len(scores))
+                    times.update(dict(zip(*(x.tolist() for x in np.unique(scores, return_counts=True)))))
+        yield pa.RecordBatch.from_pydict({"tops": [np.array(tops, float)], "lengths": [np.array(lengths, float)], "scores": [np.array(list(times), float)], "times": [np.array(list(times.values()), float)]})
+
+    parts = harmless.select("text").mapInArrow(measure, "tops array<double>, lengths array<double>, scores array<double>, times array<double>").collect()
+    tops, lengths, scores, times = (np.array([x for part in parts for x in part[i]]) for i in range(4))
+    if not len(tops):
+        return 1.0, 1.0
+    decay = _decay(scores, times)
+    return decay, float(np.exp(np.mean(decay * tops - np.log(lengths)) - np.euler_gamma))
+
+
+def _decay(scores: np.ndarray, times: np.ndarray) -> float:
+    """The positive rate at which the mean of exp(rate * score) is 1, when each
+    score occurs so many times."""
     low, high = 1e-3, 20.0
     for _ in range(60):
         middle = (low + high) / 2
-        low, high = (middle, high) if np.exp(np.minimum(middle * scores, 600)).mean() < 1 else (low, middle)
+        low, high = (middle, high) if np.average(np.exp(np.minimum(middle * scores, 600)), weights=times) < 1 else (low, middle)
     return low
 
 
@@ -143,12 +172,28 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", label: str = "toxic",
                    per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel | None:
-    """Fit on about ``per_label`` texts of each label, held-out rows and texts
-    over ``SAMPLE_CHARS`` characters excepted."""
-    marked = labels.where(F.col(label).isin(0, 1) & ~is_held_out(doc_id)).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("y"))
-    usable = docs.where(F.length(text) <= SAMPLE_CHARS).select(F.col(doc_id).alias("id"), F.col(text).alias("t"))
-    chosen = sample_per_label(marked, "id", "y", per_label)
-    return fit_toxicity([(r.t, r.y) for r in usable.join(F.broadcast(chosen), "id").orderBy("id").collect()])
+    """Fit on about ``per_label`` whole texts of each label, held-out rows excepted;
+    None unless both labels occur. Tasks count and score the texts, so no text
+    reaches the driver, however long it is."""
+    marked = labels.where(F.col(label).isin(0, 1) & ~is_held_out(doc_id)).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
+    chosen = sample_per_label(marked, "id", "label", per_label)
+    texts = python_ready(docs).where(F.col(text).isNotNull()).select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    sample = saved(texts.join(F.broadcast(chosen), "id").select("label", "text").repartition(LEARNING_TASKS))
+    counts = texts_per_feature(sample)
+    if not all(counts.get("", (0, 0))):
+        return None
+    model = ToxicityModel(token_log_odds(counts))
+    model.decay, model.size = fit_chance(sample.where("label = 0"), model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @arrow_udf("double")
+    def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([shared.value.passages(x.as_py())[1] for x in batch.cast(pa.binary())], pa.float64())
+
+    found = np.array(sorted(map(tuple, sample.select(evidence("text"), "label").collect())), float)
+    model.slope, model.shift = _logistic(found[:, 0], found[:, 1])
+    return model
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text") -> Column:

@@ -126,24 +126,48 @@ def test_fullest_sequence_closes_first():
     assert [bins.place(n) for n in (6, 7, 8, 4, 3)] == [(0, 0), (1, 0), (2, 0), (0, 6), (3, 0)]
 
 
+def fewest_tokens(word, scores, byte_score):
+    """Tokens of the likeliest of all segmentations, found by trying them all."""
+    def ways(rest):
+        if not rest:
+            yield 0.0, 0
+        for n in range(1, len(rest) + 1):
+            size = len(rest[0].encode())
+            options = [(scores[rest[:n]], 1)] if rest[:n] in scores else []
+            for score, tokens in options + ([(size * byte_score, size)] if n == 1 else []):
+                for after, more in ways(rest[n:]):
+                    yield score + after, tokens + more
+
+    best = max(score for score, _ in ways(word))
+    return min(n for score, n in ways(word) if score > best - 1e-9)
+
+
 def test_token_counts_match_separate_segmentation(docs, rows):
     scores = token_counts.unigram_scores(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY))
     together = token_counts.TokenCounter(scores)
     for text in ["thing things think", "über naïve 日本 thin the", "a" * 60]:
         alone = [token_counts.TokenCounter(scores).count(w.encode())[1] for w in text.split()]
         assert together.count(text.encode()) == (len(alone), sum(alone))
+    for word in ["thinking", "unbelievable", "über", "日本x", "zzzzq"]:
+        assert together.count(word.encode()) == (1, fewest_tokens("▁" + word, scores, together.byte_score))
     found = docs.select("doc_id", token_counts.token_counts(docs, os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)).alias("c")).collect()
     assert {r.doc_id: r.c.n_words for r in found} == {r[0]: len((r[1] or "").split()) for r in rows}
 
 
-def test_segments_are_maximal():
-    draw = random.Random(3)
-    for _ in range(50):
-        scores = np.array([draw.choice([-2.0, -1.0, 1.0, 2.5]) for _ in range(30)])
-        found = toxicity.maximal_segments(scores)
-        best = max((scores[i:j].sum() for i in range(30) for j in range(i + 1, 31)), default=0)
-        assert max((s for _, _, s in found), default=0) == pytest.approx(max(best, 0))
-        assert all(a[1] <= b[0] for a, b in zip(found, found[1:]))
+def best_segments(scores, start=0):
+    """The best segment, and likewise those left and right of it."""
+    spans = [(scores[i:j].sum(), i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
+    best, i, j = max(spans, default=(0, 0, 0))
+    if best <= 0:
+        return []
+    return best_segments(scores[:i], start) + [(start + i, start + j, pytest.approx(best))] + best_segments(scores[j:], start + j)
+
+
+def test_segments_are_all_maximal_ones():
+    draw = np.random.default_rng(3)
+    for n in [0, 1, 2] + [30] * 60:
+        scores = draw.normal(-0.2, 1, n)
+        assert toxicity.maximal_segments(scores) == best_segments(scores)
 
 
 def test_toxicity_learns_held_out_texts(spark):
@@ -157,6 +181,16 @@ def test_toxicity_learns_held_out_texts(spark):
     assert docs.select(toxicity.toxicity(docs, toxicity.learn_toxicity(docs, labels.limit(0))).alias("t")).where("t.score > 0").count() == 0
 
 
+def test_toxicity_learns_from_long_texts(spark):
+    def text(i, n):
+        return " ".join(w.translate(str.maketrans("0123456789", "abcdefghij")) for w in words(n, i)) + (" vilest" if i % 2 else "")
+
+    docs = spark.createDataFrame([(i, text(i, 12_000)) for i in range(60)], "doc_id long, text string")
+    model = toxicity.learn_toxicity(docs, spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int"))
+    assert model is not None and model.log_odds["vilest"] > 0
+    assert toxicity.learn_toxicity(docs.limit(0), spark.createDataFrame([(1, 1)], "doc_id long, toxic int")) is None
+
+
 def test_quality_counts_match_definitions(docs, rows):
     found = {r.doc_id: r for r in quality.judged_documents(docs, None).collect()}
     for doc_id, text, *_ in rows:
@@ -232,6 +266,18 @@ def test_benchmark_items_inside_long_documents(spark):
     assert decontamination.contaminated_documents(docs.limit(0), items).count() == decontamination.contaminated_documents(docs, items.limit(0)).count() == 0
 
 
+def test_a_phrase_in_every_text_and_item_makes_no_candidates(spark):
+    phrase = "which of the following is the best answer to this question"
+    texts = [f"{phrase} {' '.join(words(60, i, 10**6))}" for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(i, t) for i, t in enumerate(texts) if i % 10 == 0], "item_id long, text string")
+    shingled = lambda df: df.withColumn("words", F.split("text", " ")).withColumn("hashes", F.array_distinct(decontamination._shingle_hashes()))
+    known = shingled(items).select("item_id", F.col("item_id").alias("item_row"), "hashes")
+    pairs = decontamination.candidate_pairs(shingled(docs).select("doc_id", F.explode("hashes").alias("hash")), known)
+    assert sorted(map(tuple, pairs.collect())) == [(i, i) for i in range(0, 300, 10)]
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.contaminated_documents(docs, items).collect()) == [(i, i) for i in range(0, 300, 10)]
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # Names, addresses and numbers are made up for this test.
     texts = ["Mr. John Smith wrote to a.b@mail.com and A.B@mail.com from 10.2.3.4.", "Mr. Smith: +1 (415) 555-0101, +1-415-555-0101.", "Frau Anna Müller", "Clean text, 12 3.5", None, ""]

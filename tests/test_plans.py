@@ -9,6 +9,7 @@ import uuid
 import pytest
 
 from presswatch import jobs
+from presswatch.plans.clean import clean_articles
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "PythonMapInArrow")
 
@@ -51,6 +52,14 @@ def test_native_chain_has_no_python(spark, sf001):
         assert not any(n in plan for n in PYTHON_NODES), name
 
 
+def test_articles_are_numbered_without_their_texts(spark, sf001):
+    """Rows of a shard are numbered in one task, which must not sort texts."""
+    windows = [d for d in node_details(formatted(clean_articles(jobs._raw(spark, sf001)))) if d.startswith("Sort") and "_bucket" in d]
+    assert windows
+    for d in windows:
+        assert not re.search(r"\b(article|title|links)#", d), d
+
+
 def test_single_partition_exchanges_carry_only_bucket_counts(spark, sf001):
     plan = formatted(jobs._final_plan(spark, sf001))
     singles = [d for d in node_details(plan) if d.startswith("Exchange") and "SinglePartition" in d]

@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from presswatch.operators import ordering
 from presswatch.operators import segment as S
+from presswatch.plans import clean
 
 LONG = "Dies ist ein recht langer Satz über das Gericht, der mehr als fünfzig Zeichen hat."
 
@@ -73,3 +74,14 @@ def test_keep_first_independent_of_partitioning(spark):
     assert a == b and len(a) == 2001
     hot = [r for r in a if r.article == "hot"][0]
     assert (hot.shard, hot.shard_row) == (0, 3000 - 2988)
+
+
+def test_numbered_articles_keep_first_rows_in_order(spark):
+    """Made-up rows: a body repeats, places repeat with other bodies, places and bodies are null."""
+    rows = [(1, 2, "b", "x"), (1, 1, "a", "z"), (1, 1, "a", "y"), (1, 3, "a", "w"), (2, 1, "d", "x"), (2, 1, "c", "x"),
+            (None, 5, None, "n"), (2, 9, None, "m"), (2, 8, "b", "v")]
+    df = spark.createDataFrame(rows, "shard int, shard_row long, article string, title string")
+    for parts in (1, 5):
+        found = clean.numbered_articles(df.repartition(parts)).select("article_id", "shard", "shard_row", "article", "title", "id")
+        assert sorted(map(tuple, found.collect())) == [
+            (1, None, 5, None, "n", "1"), (2, 1, 1, "a", "y", "2"), (3, 1, 2, "b", "x", "3"), (4, 2, 1, "c", "x", "4"), (5, 2, 1, "d", "x", "5")]

@@ -60,6 +60,21 @@ def test_write_raw_shards_round_trip(spark, scratch):
         df.collect(), key=lambda r: (r.shard, r.shard_row))
 
 
+def test_feather_scan_reads_single_batches(spark, scratch):
+    """A file with many record batches is never held whole by one task."""
+    files = os.path.join(scratch, "out", "files")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    try:
+        df = spark.range(95).selectExpr("1 as shard", "id as shard_row", "string(id) as article", "'t' as title", "'1' as commentno", "'NA' as time", "'l' as links")
+        shards.write_raw_shards(df.coalesce(1), os.path.dirname(files))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    back = shards.feather_scan(spark, files)
+    assert sorted(r.shard_row for r in back.collect()) == list(range(95))
+    assert back.groupBy(F.spark_partition_id()).count().count() > 1
+    assert "content" not in back._jdf.queryExecution().toString()
+
+
 def test_scan_raw_shards_quarantine(spark):
     # Made-up shard rows: an exact copy, a position clash and a missing position.
     df = spark.createDataFrame([

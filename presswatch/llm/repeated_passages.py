@@ -6,6 +6,10 @@ of how many documents hold each anchor therefore never underestimates how many
 hold a window. Each task sketches its own documents, the sketches are added up,
 and a second pass groups exactly those windows that the sketch calls repeated.
 A small sketch lets more windows through, but never loses one.
+
+Windows are shuffled once: each group finds its first document where it lies.
+Only groups of very many documents, which one task shouldn't hold, are found by
+an aggregate and joined.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.functions import arrow_udf
 from xxhash import xxh3_128, xxh3_128_digest
 
@@ -23,6 +27,8 @@ from presswatch.llm.support import join_by_size, python_ready, saved, word_block
 WINDOW_WORDS = 50
 #: The sketch: rows of 2**SKETCH_BITS cells each. Its last form, one bit a cell, is 32 MB.
 SKETCH_ROWS, SKETCH_BITS = 2, 27
+#: Windows whose anchor more documents hold than this count as common.
+COMMON_DOCS = 1000
 REMEMBERED_WORDS = 500_000
 #: Odd multipliers of the two rolling hashes, and of the sketch's rows.
 _ROLL = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -98,31 +104,48 @@ def _sketched(length: int):
     return sketch(F.col("text"))
 
 
-def _repeated_cells(cells: DataFrame) -> np.ndarray:
-    """One bit for each cell of the sketch that counted more than one document."""
+def _repeated_cells(cells: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """One bit for each cell of the sketch that counted more than one document,
+    and the sorted cells that counted more than ``COMMON_DOCS``."""
     repeated = cells.groupBy("cell").count().where("count > 1")
-    maps = repeated.groupBy((F.col("cell") / _BITMAP).cast("int").alias("k")).agg(F.bitmap_construct_agg(F.col("cell").cast("long") % _BITMAP).alias("bits"))
-    found = np.zeros(SKETCH_ROWS << SKETCH_BITS - 3, np.uint8)
+    maps = repeated.groupBy((F.col("cell") / _BITMAP).cast("int").alias("k")).agg(
+        F.bitmap_construct_agg(F.col("cell").cast("long") % _BITMAP).alias("bits"),
+        F.collect_list(F.when(F.col("count") > COMMON_DOCS, F.col("cell"))).alias("common"))
+    found, common = np.zeros(SKETCH_ROWS << SKETCH_BITS - 3, np.uint8), []
     for row in maps.toLocalIterator():
         found[row.k * _BITMAP // 8 :][: _BITMAP // 8] = np.frombuffer(row.bits, np.uint8)
-    return found
+        common += row.common
+    return found, np.sort(np.array(common, np.int64))
 
 
-def _likely_windows(docs: DataFrame, repeated: np.ndarray, length: int) -> DataFrame:
-    """The windows that the sketch calls repeated: two hashes, document, start."""
-    shared = docs.sparkSession.sparkContext.broadcast(repeated)
+def _likely_windows(docs: DataFrame, repeated: np.ndarray, common: np.ndarray, length: int) -> DataFrame:
+    """The windows that the sketch calls repeated: two hashes, document, start, and
+    whether they are common. Equal windows are all common, or none is."""
+    shared = docs.sparkSession.sparkContext.broadcast((repeated, np.append(common, SKETCH_ROWS << SKETCH_BITS)))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
+        bits, often = shared.value
         for batch in batches:
             for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
                 for at, one, two, anchors in windows(value.as_py() or b"", length):
                     cells = _cells(anchors)
                     likely = np.flatnonzero((bits[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).all(axis=0))
                     if len(likely):
-                        yield pa.RecordBatch.from_arrays([pa.array(one[likely].view(np.int64)), pa.array(two[likely].view(np.int64)), pa.array(np.full(len(likely), doc_id)), pa.array(likely + at)], ["one", "two", "doc_id", "start"])
+                        cells = cells[:, likely]
+                        in_many = (often[np.searchsorted(often, cells)] == cells).all(axis=0)
+                        yield pa.RecordBatch.from_arrays([pa.array(one[likely].view(np.int64)), pa.array(two[likely].view(np.int64)), pa.array(np.full(len(likely), doc_id)), pa.array(likely + at), pa.array(in_many)], ["one", "two", "doc_id", "start", "common"])
+
+    return docs.select("doc_id", "text").mapInArrow(find, "one long, two long, doc_id long, start long, common boolean")
+
 
-    return docs.select("doc_id", "text").mapInArrow(find, "one long, two long, doc_id long, start long")
+def _later_windows(likely: DataFrame) -> DataFrame:
+    """``doc_id, start`` of each window that a document with a smaller id holds too."""
+    # A common window is grouped with those of its own document only, and looked up below.
+    group = Window.partitionBy("one", "two", F.when(F.col("common"), F.col("doc_id")))
+    found = saved(likely.withColumn("first", F.min("doc_id").over(group)).where("common or first < doc_id"))
+    common = found.where("common").drop("first")
+    later = join_by_size(common, saved(_first_holders(common, ["one", "two"])), ["one", "two"], "inner").where("first < doc_id")
+    return found.where("not common").select("doc_id", "start").union(later.select("doc_id", "start"))
 
 
 def _first_holders(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -181,12 +204,10 @@ def without_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
     # Of texts equal word for word, only the first needs a closer look.
     firsts = saved(_first_holders(marked.where(F.col("n_words") >= length), ["digest"]))
     copies = saved(join_by_size(marked.select("digest", "doc_id", "n_words"), firsts, "digest", "inner").where("doc_id > first").select("doc_id", "n_words").distinct())
-    cells = marked.join(copies.select("doc_id"), "doc_id", "left_anti").select(F.explode("cells").alias("cell"))
-    repeated = _repeated_cells(cells)
-    likely = saved(_likely_windows(join_by_size(docs.where("doc_id is not null"), copies.select("doc_id"), "doc_id", "left_anti"), repeated, length))
-    shared = saved(_first_holders(likely, ["one", "two"]))
-    later = join_by_size(likely, shared, ["one", "two"], "inner").where("doc_id > first")
-    runs = later.groupBy("doc_id").agg(F.collect_list("start").alias("starts")).select("doc_id", _merged("starts").alias("runs"))
+    cells = join_by_size(marked, copies.select("doc_id"), "doc_id", "left_anti").select(F.explode("cells").alias("cell"))
+    repeated, common = _repeated_cells(cells)
+    closer = join_by_size(docs.where("doc_id is not null"), copies.select("doc_id"), "doc_id", "left_anti")
+    runs = _later_windows(_likely_windows(closer, repeated, common, length)).groupBy("doc_id").agg(F.collect_list("start").alias("starts")).select("doc_id", _merged("starts").alias("runs"))
     whole = copies.select("doc_id", F.array(F.lit(0).cast("long"), F.col("n_words") - length).alias("runs"))
     removed = saved(runs.union(whole))
     joined = join_by_size(docs, removed, "doc_id", "left", F.size("runs"))

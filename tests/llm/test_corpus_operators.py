@@ -101,6 +101,22 @@ def test_repeated_passages_match_brute_force(docs, rows, empty):
     assert repeated_passages.without_repeated_passages(empty).count() == 0
 
 
+def test_only_common_passages_are_joined(docs, monkeypatch):
+    join, joined = repeated_passages.join_by_size, []
+
+    def counted(big, small, on, *rest):
+        if on == ["one", "two"]:
+            joined.append(big.count())
+        return join(big, small, on, *rest)
+
+    monkeypatch.setattr(repeated_passages, "join_by_size", counted)
+    found = sorted(map(tuple, repeated_passages.without_repeated_passages(docs).collect()), key=str)
+    assert sum(joined) == 0 < sum(row[2] for row in found)
+    monkeypatch.setattr(repeated_passages, "COMMON_DOCS", 1)
+    assert sorted(map(tuple, repeated_passages.without_repeated_passages(docs).collect()), key=str) == found
+    assert sum(joined) > 0
+
+
 def test_packing_round_trip(docs, rows, empty):
     from tokenizers import Tokenizer
 

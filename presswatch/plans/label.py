@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from presswatch import constants as K
 from presswatch.functions.labels import extract_response_text, parse_verdict
+from presswatch.functions.text import lowercase_text
 from presswatch.operators.inference import chat_request
 from presswatch.operators.labelling import (
     attach_model_replies,
@@ -36,7 +37,11 @@ FINAL_COLUMNS = ["id", "article_id", "article", "title", "links", "date", "comme
 
 def paragraph_verdicts(topic: DataFrame, replies: DataFrame, strict: bool = False) -> DataFrame:
     """Topic paragraphs with ``reply_id``, ``response_gpt`` and ``conflict``."""
-    return attach_model_replies(topic, replies).withColumn("conflict", parse_verdict("response_gpt", strict))
+    # The lower-case copy is made again after the join, which would shuffle each text twice.
+    verdicts = attach_model_replies(topic.drop("article_small"), replies).withColumn("conflict", parse_verdict("response_gpt", strict))
+    if "article_small" in topic.columns:
+        verdicts = verdicts.withColumn("article_small", lowercase_text("article"))
+    return verdicts.select(*topic.columns, "reply_id", "response_gpt", "conflict")
 
 
 def flag_articles(articles: DataFrame, verdicts: DataFrame, nulls: str = "propagate") -> DataFrame:

@@ -52,6 +52,16 @@ def test_native_chain_has_no_python(spark, sf001):
         assert not any(n in plan for n in PYTHON_NODES), name
 
 
+def test_paragraphs_join_their_replies_without_a_lower_case_copy(spark, sf001):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as for tables too large to broadcast
+    exchanges = [d for d in node_details(formatted(jobs._verdicts(spark, sf001))) if d.startswith("Exchange")]
+    spark.conf.set(limit, before)
+    assert any(re.search(r"\barticle#", d) for d in exchanges)
+    assert not any("article_small#" in d for d in exchanges)
+
+
 def test_articles_are_numbered_without_their_texts(spark, sf001):
     """Rows of a shard are numbered in one task, which must not sort texts."""
     windows = [d for d in node_details(formatted(clean_articles(jobs._raw(spark, sf001)))) if d.startswith("Sort") and "_bucket" in d]

@@ -8,7 +8,7 @@ whole-stage-codegen pipeline.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presswatch import constants as K
@@ -56,15 +56,18 @@ def dedup_paragraphs(df: DataFrame, col: str = "text", order: tuple[str, ...] =
 
 
 def keyword_filter(df: DataFrame, col: str = "text", stems: tuple[str, ...] = K.TOPIC_STEMS,
-                   out: str = "article_small") -> DataFrame:
+                   out: str = "article_small", mark: str | None = None) -> DataFrame:
     """Keep rows whose lower-cased text contains a stem; the lower-case copy
-    is kept as ``out``."""
+    is kept as ``out``. Rows without their texts have the answer in ``mark``."""
+    if mark:
+        return df.where(F.col(mark))
     return df.withColumn(out, lowercase_text(col)).where(contains_any(out, stems))
 
 
-def cue_filter(df: DataFrame, col: str = "article", cues: tuple[str, ...] = K.CUE_STEMS) -> DataFrame:
-    """Keep rows whose original-case text contains a cue."""
-    return df.where(contains_any(col, cues))
+def cue_filter(df: DataFrame, col: str = "article", cues: tuple[str, ...] = K.CUE_STEMS, mark: str | None = None) -> DataFrame:
+    """Keep rows whose original-case text contains a cue. Rows without their
+    texts have the answer in ``mark``."""
+    return df.where(F.col(mark) if mark else contains_any(col, cues))
 
 
 def filtered_lines(articles: DataFrame) -> DataFrame:
@@ -73,12 +76,21 @@ def filtered_lines(articles: DataFrame) -> DataFrame:
     return squish(min_length_filter(drop_headlines(drop_noise_lines(lines))))
 
 
-def first_places(articles: DataFrame) -> DataFrame:
-    """``article_id, pos, digest`` of the first occurrence of each paragraph text.
-    Texts are compared by their SHA-256, so no text is shuffled."""
-    lines = filtered_lines(articles.select("article_id", "article"))
-    return (lines.select(F.unhex(F.sha2("text", 256)).alias("digest"), "article_id", "pos").groupBy("digest")
-            .agg(F.min(F.struct("article_id", "pos")).alias("first")).select("first.article_id", "first.pos", "digest"))
+def text_digest(col: str) -> Column:
+    """SHA-256 of a text, NULL for NULL: equal for equal texts, so it stands for
+    a text that is only compared."""
+    return F.unhex(F.sha2(col, 256))
+
+
+def first_places(articles: DataFrame, keep: tuple[str, ...] = (), marks: dict[str, Column] | None = None) -> DataFrame:
+    """``article_id, pos, digest`` of the first occurrence of each paragraph text,
+    with the article columns named by ``keep`` and the ``marks``, which are worked
+    out from ``text`` and its lower-case copy ``text_small``. Texts are compared by
+    their SHA-256, so no text is shuffled."""
+    lines = filtered_lines(articles.select("article_id", "article", *keep)).withColumn("text_small", lowercase_text("text"))
+    first = ["article_id", "pos", *keep, *(marks or {})]
+    places = lines.select(text_digest("text").alias("digest"), "article_id", "pos", *keep, *(mark.alias(name) for name, mark in (marks or {}).items()))
+    return places.groupBy("digest").agg(F.min(F.struct(*first)).alias("first")).select(*(f"first.{c}" for c in first), "digest")
 
 
 def paragraphs_at(articles: DataFrame, numbered: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -14,13 +14,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from presswatch import constants as K
-from presswatch.operators.segment import keyword_filter, segment
+from presswatch.functions.text import contains_any
+from presswatch.operators.ordering import number_paragraphs
+from presswatch.operators.segment import first_places, keyword_filter, segment
 from presswatch.plans.stages import StageStore, save
 
 
 def segment_paragraphs(articles: DataFrame, stems: tuple[str, ...] = K.TOPIC_STEMS,
-                       store: StageStore | None = None) -> tuple[DataFrame, DataFrame]:
-    """``(paragraphs, topic)``; with a store both are saved."""
+                       store: StageStore | None = None, texts: bool = True) -> tuple[DataFrame, DataFrame]:
+    """``(paragraphs, topic)``; with a store both are saved. Without ``texts``
+    both are rows of :func:`paragraph_places`, which are saved once."""
+    if not texts:
+        places = paragraph_places(articles, stems, store=store)
+        return places, keyword_filter(places, mark="is_topic")
     paragraphs, topic = segment(articles, stems)
     if store is None:
         return paragraphs, topic
@@ -29,6 +35,17 @@ def segment_paragraphs(articles: DataFrame, stems: tuple[str, ...] = K.TOPIC_STE
     return paragraphs, topic
 
 
+def paragraph_places(articles: DataFrame, stems: tuple[str, ...] = K.TOPIC_STEMS, cues: tuple[str, ...] = K.CUE_STEMS,
+                     store: StageStore | None = None) -> DataFrame:
+    """The rows of ``paragraphs`` without their texts: number, place, ``id`` and
+    ``date`` of the article, ``digest`` of the text, and whether the topic filter
+    (``is_topic``) and the cue filter (``has_cue``) keep it.
+
+    The filters look at each line where its article is read, so no text is shuffled."""
+    marks = {"is_topic": contains_any("text_small", stems), "has_cue": contains_any("text", cues)}
+    return save(store, "paragraph_places", number_paragraphs(first_places(articles, keep=("id", "date"), marks=marks)))
+
+
 def _any_contains(expr: str, stems: tuple[str, ...]) -> str:
     return "(" + " OR ".join(f"contains({expr}, '{s}')" for s in stems) + ")"
 

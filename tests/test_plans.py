@@ -3,13 +3,19 @@ moved to one partition, and scans read only the columns a job needs."""
 
 import contextlib
 import io
+import json
+import os
 import re
 import uuid
+from datetime import datetime
 
 import pytest
 
 from presswatch import jobs
+from presswatch.operators.segment import cue_filter
 from presswatch.plans.clean import clean_articles
+from presswatch.plans.segment import paragraph_places, segment_paragraphs
+from presswatch.schemas import TABLES
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "PythonMapInArrow")
 
@@ -70,6 +76,59 @@ def test_articles_are_numbered_without_their_texts(spark, sf001):
         assert not re.search(r"\b(article|title|links)#", d), d
 
 
+def study(spark, folder) -> str:
+    """A study of three different articles, made up for the tests: the first has
+    a copy and two reviews, the last no text."""
+    attack, topic, other = (f"{start} wird in einem langen Satz mit vielen Worten beschrieben." for start in (
+        "Ein Angriff auf das Gericht", "Die Arbeit der Justiz", "Das Wetter im ganzen Land"))
+    first = f"{attack}\n{other}\nKurz."
+    bodies = [first, f"{topic}\n{attack}", first, None]
+    asked = datetime(2023, 1, 1)
+    answers = {attack: "2) Yes", topic: "2) No"}
+    tables = {
+        "raw_articles": [(1, i, body, "t", "3", "1. März 2020, 10:00", "l") for i, body in enumerate(bodies)],
+        "model_replies": [(i, text, "m", asked, json.dumps({"choices": [{"message": {"content": said}}]})) for i, (text, said) in enumerate(answers.items())],
+        "reviews": [(i, first, "no", "r", asked) for i in range(2)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, TABLES[name]).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_counting_stages_moves_no_text_after_cleaning(spark, scratch):
+    """Only the articles are saved with their texts, and paragraphs are deduplicated,
+    numbered and filtered without them."""
+    folder = study(spark, scratch)
+    assert {r.stage: r.n for r in jobs.stage_counts(spark, folder).collect()} == {
+        "raw_rows": 4, "articles": 3, "lines": 6, "filtered_lines": 4, "paragraphs": 3, "topic_paragraphs": 2, "cue_paragraphs": 1,
+        "queued": 1, "final_rows": 4}
+    with_text = []
+    for base, _, files in os.walk(jobs._store(spark).root.removeprefix("file:")):
+        if "_SUCCESS" in files and dict(spark.read.parquet(base).dtypes).get("article") == "string":
+            with_text.append(os.path.basename(os.path.dirname(base)))
+    assert with_text == ["articles"]
+    plan = formatted(paragraph_places(jobs._articles(spark, folder)))
+    exchanges = [d for d in node_details(plan) if d.startswith("Exchange")]
+    assert exchanges
+    for d in exchanges:
+        assert not re.search(r"\b(article|line|text|text_small)#", d), d
+
+
+def test_paragraph_places_are_those_of_the_paragraphs(spark, scratch):
+    """Numbers, places and both filters agree with the paragraphs that carry texts."""
+    articles = jobs._articles(spark, study(spark, scratch))
+    paragraphs, topic = segment_paragraphs(articles)
+    places, topic_places = segment_paragraphs(articles, texts=False)
+    columns = ["id_paragraph", "id", "article_id", "pos", "date"]
+
+    def rows(df):
+        return sorted(map(str, df.select(columns).collect()))
+
+    assert rows(places) == rows(paragraphs)
+    assert rows(topic_places) == rows(topic)
+    assert rows(cue_filter(topic_places, mark="has_cue")) == rows(cue_filter(topic)) != []
+
+
 def test_single_partition_exchanges_carry_only_bucket_counts(spark, sf001):
     plan = formatted(jobs._final_plan(spark, sf001))
     singles = [d for d in node_details(plan) if d.startswith("Exchange") and "SinglePartition" in d]
